@@ -100,7 +100,7 @@ def snapshot_by_timestamp(history: DataFrame, rows: DataFrame, key: str, updated
     untouched = history.join(reopened.select("scd_id"), "scd_id", "left_anti")
     chain = reopened.drop("valid_to").unionByName(new_rows.select(*reopened.drop("valid_to").columns))
     chain = chain.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from")))
-    return untouched.unionByName(chain.select(*history.columns))
+    return untouched.select(*history.columns).unionByName(chain.select(*history.columns))
 
 
 def current_versions(history: DataFrame, columns: list[str]) -> DataFrame:

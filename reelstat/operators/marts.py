@@ -16,7 +16,6 @@ from reelstat.functions.casts import timestamp_literal
 from reelstat.functions.duration import DURATION_BUCKETS
 from reelstat.functions.numeric import pct, ratio
 from reelstat.operators.ranking import global_row_number
-from reelstat.operators.silver import distinct_videos
 
 
 def _count_if(cond: Column) -> Column:
@@ -44,18 +43,17 @@ def _channel_fields(channels: DataFrame) -> DataFrame:
     )
 
 
-def channel_overview(channels: DataFrame, videos: DataFrame, per_channel: bool = False) -> DataFrame:
+def channel_overview(channels: DataFrame, distinct: DataFrame, membership: DataFrame | None = None) -> DataFrame:
     """Channel KPIs plus three averages over distinct videos (means of per-video ratios).
 
-    By default every channel carries the averages over all videos, computed once as a
-    scalar subquery. ``per_channel=True`` averages over each channel's own videos.
+    ``distinct`` has one row per video. Without ``membership`` every channel carries the
+    averages over all videos, computed once as a scalar subquery. With ``membership``
+    (distinct ``(video_id, channel_id)`` pairs) each channel averages over its own videos.
     """
     base = _channel_fields(channels)
-    if not per_channel:
-        overall = distinct_videos(videos)
-        return base.select("*", *[overall.select(agg).scalar().alias(name) for name, agg in _video_averages()])
-    pairs = videos.select("channel_id", "video_id", "duration_seconds", "like_count", "view_count",
-                          "comment_count").where(F.col("channel_id").isNotNull()).distinct()
+    if membership is None:
+        return base.select("*", *[distinct.select(agg).scalar().alias(name) for name, agg in _video_averages()])
+    pairs = membership.join(distinct, "video_id")
     per = pairs.groupBy("channel_id").agg(*[agg.alias(name) for name, agg in _video_averages()])
     return base.join(per, "channel_id", "left")
 
@@ -65,14 +63,14 @@ def _order(col: str, nulls: str) -> Column:
     return c.desc_nulls_first() if nulls == "first" else c.desc_nulls_last()
 
 
-def video_rankings(videos: DataFrame, nulls: str = "first", fill_counts: bool = True) -> DataFrame:
+def video_rankings(distinct: DataFrame, nulls: str = "first", fill_counts: bool = True) -> DataFrame:
     """Rank every titled video by views, like rate, comment rate and recency.
 
     Ranks are computed from the original counters (NULL sorts ``nulls``), ties broken by
     ``video_id``; counters are output with NULL as 0 when ``fill_counts``. Each rank is a
     distributed global row number, so no step holds all videos in one task.
     """
-    rows = distinct_videos(videos).where(F.col("video_title").isNotNull()).select(
+    rows = distinct.where(F.col("video_title").isNotNull()).select(
         "video_id", "video_title", "video_desc",
         F.to_date("video_published_at").alias("published_date"),
         "video_published_at", "duration_seconds", "view_count", "like_count", "comment_count",
@@ -107,19 +105,20 @@ def upload_heatmap(videos: DataFrame) -> DataFrame:
     ).agg(F.countDistinct("video_id").alias("videos_count"))
 
 
-def duration_distribution(videos: DataFrame) -> DataFrame:
-    """Video count and mean duration per bucket, in bucket order."""
+def duration_distribution(distinct: DataFrame) -> DataFrame:
+    """Video count and mean duration per bucket, in bucket order; one input row per video."""
     order = F.array_position(F.array(*[F.lit(b) for b in DURATION_BUCKETS]), F.col("duration_bucket"))
-    return (distinct_videos(videos)
+    return (distinct
             .groupBy("duration_bucket")
             .agg(F.count(F.lit(1)).alias("videos_count"),
                  F.avg("duration_seconds").alias("avg_duration_sec"))
             .orderBy(order))
 
 
-def content_mix(videos: DataFrame) -> DataFrame:
-    """Count, views and mean like and comment rates per content type, largest count first."""
-    return (distinct_videos(videos)
+def content_mix(distinct: DataFrame) -> DataFrame:
+    """Count, views and mean like and comment rates per content type, largest count first;
+    one input row per video."""
+    return (distinct
             .groupBy("video_type")
             .agg(F.count(F.lit(1)).alias("videos_count"),
                  F.sum("view_count").alias("total_views"),
@@ -128,15 +127,18 @@ def content_mix(videos: DataFrame) -> DataFrame:
             .orderBy(F.desc("videos_count"), F.asc("video_type")))
 
 
-def playlist_performance(playlists: DataFrame, videos: DataFrame, nulls: str = "first") -> DataFrame:
+def playlist_performance(playlists: DataFrame, videos: DataFrame, distinct: DataFrame,
+                         nulls: str = "first") -> DataFrame:
     """Declared size, detected distinct videos and the top video of every playlist.
 
     The top video is the playlist's first distinct video by views descending (NULL first by
     default, so a private video wins), ties by ``video_id``. It is picked by a ``min`` over
     a sort-key struct, an aggregate with a map-side partial step, so a huge playlist is
-    reduced before the shuffle instead of being sorted in one task.
+    reduced before the shuffle instead of being sorted in one task. ``distinct`` supplies
+    each video's title and views once, so only narrow pairs are deduplicated.
     """
-    members = videos.select("playlist_id", "video_id", "video_title", "view_count").distinct()
+    members = videos.select("playlist_id", "video_id").distinct().join(
+        distinct.select("video_id", "video_title", "view_count"), "video_id")
     views = F.col("view_count")
     null_rank = views.isNotNull() if nulls == "first" else views.isNull()
     best = F.min(F.struct(null_rank.alias("n"), (F.lit(0) - views).alias("v"),
@@ -206,18 +208,19 @@ def comment_timeline(comments: DataFrame) -> DataFrame:
     ).orderBy(F.desc("comment_date"))
 
 
-def top_commented_videos(videos: DataFrame, comments: DataFrame, as_of: dt.datetime,
+def top_commented_videos(videos: DataFrame, comments: DataFrame, distinct: DataFrame, as_of: dt.datetime,
                          dedupe_videos: bool = False) -> DataFrame:
     """Comment metrics for every video that is in a playlist and has comments.
 
     Joining comments to per-entry rows multiplies reply and sentiment sums by the video's
     number of playlist entries ``k``. Both sides are aggregated per video first and those
     four sums are multiplied by ``k`` (or by 1 with ``dedupe_videos``); distinct counts,
-    means and rates do not depend on ``k``.
+    means and rates do not depend on ``k``. ``k`` is counted on the narrow video IDs and the
+    video's own columns come from ``distinct`` (one row per video).
     """
-    per_video = videos.groupBy(
-        "video_id", "video_title", "video_published_at", "view_count", "like_count", "comment_count"
-    ).agg(F.count(F.lit(1)).alias("_k"))
+    per_video = videos.groupBy("video_id").agg(F.count(F.lit(1)).alias("_k")).join(
+        distinct.select("video_id", "video_title", "video_published_at", "view_count", "like_count",
+                        "comment_count"), "video_id")
     per_comment = comments.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.countDistinct("comment_id").alias("total_comments"),

@@ -63,17 +63,10 @@ def silver_videos(items: DataFrame, playlists: DataFrame, stats: DataFrame,
         owners = playlists.select("playlist_id", "channel_id")
         entries = entries.join(owners, "playlist_id", "left").withColumn(
             "video_thumbnail_url", F.lit(None).cast("string"))
-    facts = stats.select("video_id", "video_title", "video_desc", "video_published_at", "view_count",
-                         "like_count", "comment_count", "duration_seconds", "live_scheduled_start")
-    joined = entries.join(facts, "video_id", "left")
-    as_of_date = F.to_date(timestamp_literal(as_of))
-    seconds = F.col("duration_seconds")
+    joined = entries.join(_facts(stats), "video_id", "left")
     return joined.select(
-        "playlist_item_id", "playlist_id", "channel_id", "video_id", "video_title", "video_desc",
-        "video_published_at", "view_count", "like_count", "comment_count", "duration_seconds",
-        F.datediff(as_of_date, F.to_date("video_published_at")).alias("video_age_days"),
-        video_type(F.col("live_scheduled_start"), seconds).alias("video_type"),
-        duration_bucket(seconds).alias("duration_bucket"),
+        "playlist_item_id", "playlist_id", "channel_id", "video_id",
+        *_video_level(as_of),
         "video_added_to_playlist_at",
         F.col("video_position_in_playlist").cast("int" if not wide else "bigint")
         .alias("video_position_in_playlist"),
@@ -81,6 +74,36 @@ def silver_videos(items: DataFrame, playlists: DataFrame, stats: DataFrame,
     )
 
 
+def _facts(stats: DataFrame) -> DataFrame:
+    return stats.select("video_id", "video_title", "video_desc", "video_published_at", "view_count",
+                        "like_count", "comment_count", "duration_seconds", "live_scheduled_start")
+
+
+def _video_level(as_of: dt.datetime) -> list:
+    """The video-level columns, computed after the join to the statistics so that a video
+    without statistics gets its type and bucket from the missing duration."""
+    as_of_date = F.to_date(timestamp_literal(as_of))
+    seconds = F.col("duration_seconds")
+    return [
+        "video_title", "video_desc", "video_published_at", "view_count", "like_count", "comment_count",
+        "duration_seconds",
+        F.datediff(as_of_date, F.to_date("video_published_at")).alias("video_age_days"),
+        video_type(F.col("live_scheduled_start"), seconds).alias("video_type"),
+        duration_bucket(seconds).alias("duration_bucket"),
+    ]
+
+
+def videos_in_playlists(items: DataFrame, stats: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """One row per distinct video of the playlist entries, with its video-level columns.
+
+    Equal to :func:`distinct_videos` of the enriched entries, because statistics are unique
+    per video, but cheaper: only the narrow video IDs are deduplicated, and each video
+    meets its statistics row once instead of once per entry.
+    """
+    ids = items.select("video_id").distinct()
+    return ids.join(_facts(stats), "video_id", "left").select("video_id", *_video_level(as_of))
+
+
 def distinct_videos(videos: DataFrame) -> DataFrame:
     """One row per ``video_id`` with the video-level columns of the enriched entries.
 

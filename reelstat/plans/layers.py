@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.operators import bronze, silver
+from reelstat.operators import audience, bronze, silver
 from reelstat.sources.tables import read_extract, read_table
 
 # Reporting date of the daily refresh, used when none is given.
@@ -70,4 +70,9 @@ class Layers:
 
     @cached_property
     def distinct_videos(self) -> DataFrame:
-        return silver.distinct_videos(self.silver_videos)
+        return silver.videos_in_playlists(self.bronze_playlist_items, self.bronze_video_stats, self.as_of)
+
+    @cached_property
+    def channel_videos(self) -> DataFrame:
+        """Distinct ``(video_id, channel_id)``: the channels whose playlists list each video."""
+        return audience.channel_membership(self.bronze_playlist_items, self.bronze_playlists)

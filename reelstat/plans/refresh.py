@@ -39,18 +39,24 @@ BUILD: list[tuple[str, Builder]] = [
     ("silver_videos", lambda t, a: silver.silver_videos(t["bronze_playlist_items"], t["bronze_playlists"],
                                                         t["bronze_video_stats"], a)),
     ("silver_comments", lambda t, a: silver.silver_comments(t["bronze_comments"])),
-    ("channel_overview", lambda t, a: marts.channel_overview(t["silver_channels"], t["silver_videos"])),
-    ("video_rankings", lambda t, a: marts.video_rankings(t["silver_videos"])),
+    ("distinct_videos", lambda t, a: silver.videos_in_playlists(t["bronze_playlist_items"],
+                                                                t["bronze_video_stats"], a)),
+    ("channel_overview", lambda t, a: marts.channel_overview(t["silver_channels"], t["distinct_videos"])),
+    ("video_rankings", lambda t, a: marts.video_rankings(t["distinct_videos"])),
     ("upload_heatmap", lambda t, a: marts.upload_heatmap(t["silver_videos"])),
-    ("duration_distribution", lambda t, a: marts.duration_distribution(t["silver_videos"])),
-    ("content_mix", lambda t, a: marts.content_mix(t["silver_videos"])),
-    ("playlist_performance", lambda t, a: marts.playlist_performance(t["silver_playlists"], t["silver_videos"])),
+    ("duration_distribution", lambda t, a: marts.duration_distribution(t["distinct_videos"])),
+    ("content_mix", lambda t, a: marts.content_mix(t["distinct_videos"])),
+    ("playlist_performance", lambda t, a: marts.playlist_performance(t["silver_playlists"], t["silver_videos"],
+                                                                     t["distinct_videos"])),
     ("comment_sentiment", lambda t, a: marts.comment_sentiment(t["silver_comments"])),
     ("comment_timeline", lambda t, a: marts.comment_timeline(t["silver_comments"])),
-    ("top_commented_videos", lambda t, a: marts.top_commented_videos(t["silver_videos"], t["silver_comments"], a)),
+    ("top_commented_videos", lambda t, a: marts.top_commented_videos(t["silver_videos"], t["silver_comments"],
+                                                                     t["distinct_videos"], a)),
     ("top_commenters", lambda t, a: marts.top_commenters(t["silver_comments"])),
 ]
-TABLES = [name for name, _ in BUILD]
+# Stored for reuse by several reports, but not one of the reported tables.
+INTERMEDIATE = {"distinct_videos"}
+TABLES = [name for name, _ in BUILD if name not in INTERMEDIATE]
 RAW = ["channels", "playlists", "playlist_items", "video_stats", "video_comments"]
 
 
@@ -63,6 +69,8 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], out: str, as_of: dt.
     for name, build in BUILD:
         path = versioned.commit_once(build(stored, as_of), f"{out}/{name}", marker)
         stored[name] = point_table(spark, namespace, name, path)
+        if name in INTERMEDIATE:
+            continue
         counts.append(stored[name].agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     tables = {name: stored[name] for name in TABLES}

@@ -67,23 +67,23 @@ def distinct_videos(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT
 def channel_overview(spark: SparkSession, root: str) -> DataFrame:
     """Channel KPIs with averages over all distinct videos."""
     lay = Layers(spark, root)
-    return marts.channel_overview(lay.silver_channels, lay.silver_videos)
+    return marts.channel_overview(lay.silver_channels, lay.distinct_videos)
 
 
 def channel_overview_per_channel(spark: SparkSession, root: str) -> DataFrame:
     """Channel KPIs with averages over each channel's own videos."""
     lay = Layers(spark, root)
-    return marts.channel_overview(lay.silver_channels, lay.silver_videos, per_channel=True)
+    return marts.channel_overview(lay.silver_channels, lay.distinct_videos, lay.channel_videos)
 
 
 def video_rankings(spark: SparkSession, root: str) -> DataFrame:
     """Four global rankings of titled videos, NULL measures first."""
-    return marts.video_rankings(Layers(spark, root).silver_videos)
+    return marts.video_rankings(Layers(spark, root).distinct_videos)
 
 
 def video_rankings_nulls_last(spark: SparkSession, root: str) -> DataFrame:
     """Four global rankings of titled videos, NULL measures last."""
-    return marts.video_rankings(Layers(spark, root).silver_videos, nulls="last")
+    return marts.video_rankings(Layers(spark, root).distinct_videos, nulls="last")
 
 
 def upload_heatmap(spark: SparkSession, root: str) -> DataFrame:
@@ -93,24 +93,25 @@ def upload_heatmap(spark: SparkSession, root: str) -> DataFrame:
 
 def duration_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Videos and mean duration per duration bucket."""
-    return marts.duration_distribution(Layers(spark, root).silver_videos)
+    return marts.duration_distribution(Layers(spark, root).distinct_videos)
 
 
 def content_mix(spark: SparkSession, root: str) -> DataFrame:
     """Count, views and engagement rates per content type."""
-    return marts.content_mix(Layers(spark, root).silver_videos)
+    return marts.content_mix(Layers(spark, root).distinct_videos)
 
 
 def playlist_performance(spark: SparkSession, root: str) -> DataFrame:
     """Playlist sizes and top video, a video without views winning."""
     lay = Layers(spark, root)
-    return marts.playlist_performance(lay.silver_playlists, lay.silver_videos)
+    return marts.playlist_performance(lay.silver_playlists, lay.silver_videos, lay.distinct_videos)
 
 
 def playlist_performance_nulls_last(spark: SparkSession, root: str) -> DataFrame:
     """Playlist sizes and top video, a video without views never winning."""
     lay = Layers(spark, root)
-    return marts.playlist_performance(lay.silver_playlists, lay.silver_videos, nulls="last")
+    return marts.playlist_performance(lay.silver_playlists, lay.silver_videos, lay.distinct_videos,
+                                      nulls="last")
 
 
 def comment_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -126,14 +127,15 @@ def comment_timeline(spark: SparkSession, root: str) -> DataFrame:
 def top_commented_videos(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Comment metrics per commented video, with the fan-out over playlist entries."""
     lay = Layers(spark, root, as_of)
-    return marts.top_commented_videos(lay.silver_videos, lay.silver_comments, as_of)
+    return marts.top_commented_videos(lay.silver_videos, lay.silver_comments, lay.distinct_videos, as_of)
 
 
 def top_commented_videos_dedup(spark: SparkSession, root: str,
                                as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Comment metrics per commented video, each comment counted once."""
     lay = Layers(spark, root, as_of)
-    return marts.top_commented_videos(lay.silver_videos, lay.silver_comments, as_of, dedupe_videos=True)
+    return marts.top_commented_videos(lay.silver_videos, lay.silver_comments, lay.distinct_videos, as_of,
+                                      dedupe_videos=True)
 
 
 def top_commenters(spark: SparkSession, root: str) -> DataFrame:

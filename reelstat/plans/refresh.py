@@ -83,17 +83,18 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], out: str, as_of: dt.
     return summary, report
 
 
-def _raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def read_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The five raw extracts of a crawl folder, by name."""
     return {name: read_extract(spark, root, name) for name in RAW}
 
 
 def daily_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Rebuild every table from the raw extracts of ``root`` into a fresh folder; row counts."""
-    summary, _ = refresh(spark, _raw(spark, root), run_dir(spark, "refresh"), as_of)
+    summary, _ = refresh(spark, read_raw(spark, root), run_dir(spark, "refresh"), as_of)
     return summary
 
 
 def quality_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """All declared checks over the tables of a fresh refresh: failures per check."""
-    _, report = refresh(spark, _raw(spark, root), run_dir(spark, "quality"), as_of)
+    _, report = refresh(spark, read_raw(spark, root), run_dir(spark, "quality"), as_of)
     return report

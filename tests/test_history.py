@@ -83,7 +83,7 @@ def test_crawl_ingest_restart_leaves_tables_as_after_one_run(spark, sf01):
 
 def test_refresh_rerun_gives_identical_tables(spark, sf001):
     out = tempfile.mkdtemp(prefix="refresh-")
-    raw = refresh._raw(spark, sf001)
+    raw = refresh.read_raw(spark, sf001)
     counts_1, report_1 = refresh.refresh(spark, raw, out, T1, namespace="refresh_test")
     counts_2, report_2 = refresh.refresh(spark, raw, out, T1, namespace="refresh_test")
     assert _rows(counts_1) == _rows(counts_2)

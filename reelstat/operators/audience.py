@@ -179,3 +179,20 @@ def comment_timeline_approx(comments: DataFrame, rsd: float = 0.01) -> DataFrame
         "neutral_count", pct(F.col("positive_count"), F.col("daily_comments"), 2).alias("positive_rate"),
         "avg_comment_length", "avg_emojis", "avg_engagement_score",
     ).orderBy(F.desc("comment_date"))
+
+
+def comment_refetch_report(comments: DataFrame) -> DataFrame:
+    """Per video: comment rows landed, distinct comments, exact repeat rows, and comments
+    fetched again in a changed version (another like count, reply count or update time)."""
+    versions = comments.groupBy("video_id", "comment_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.countDistinct(F.struct("like_count", "reply_count", "updated_at")).alias("_versions"))
+    exact = comments.groupBy(*comments.columns).agg(F.count(F.lit(1)).alias("_n")) \
+        .groupBy("video_id").agg(F.sum(F.col("_n") - 1).cast("bigint").alias("exact_repeats"))
+    per = versions.groupBy("video_id").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("comments"),
+        F.count_if(F.col("_versions") > 1).cast("bigint").alias("refetched_changed"))
+    return per.join(exact, "video_id", "left").select(
+        "video_id", "rows", "comments", F.coalesce("exact_repeats", F.lit(0).cast("bigint")).alias("exact_repeats"),
+        "refetched_changed")

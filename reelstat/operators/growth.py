@@ -56,3 +56,32 @@ def channel_daily_views(daily: DataFrame, membership: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("videos"),
         F.sum("view_count").alias("total_views"),
         F.coalesce(F.sum("views_gained"), F.lit(0).cast("bigint")).alias("views_gained"))
+
+
+# Age bands, in days since publication, for the engagement-decay report.
+AGE_BANDS = [(0, 7, "0-7d"), (8, 30, "8-30d"), (31, 90, "31-90d"), (91, 365, "91-365d")]
+OLDEST_BAND = "365d+"
+
+
+def engagement_decay(daily: DataFrame, videos: DataFrame) -> DataFrame:
+    """Mean daily view and comment gain by content type and video age at the reading.
+
+    ``daily`` is :func:`video_daily_growth`; ``videos`` one row per video with its type and
+    publication time. Gains are spread over the days since the previous reading, so a gap
+    in the crawls does not inflate a day.
+    """
+    age = F.datediff(F.col("reading_date"), F.to_date("video_published_at"))
+    band = None
+    for lo, hi, label in AGE_BANDS:
+        cond = (age >= lo) & (age <= hi)
+        band = F.when(cond, label) if band is None else band.when(cond, label)
+    band = band.otherwise(OLDEST_BAND)
+    rows = daily.where(F.col("views_gained").isNotNull()).join(
+        videos.where(F.col("video_published_at").isNotNull()).select("video_id", "video_type", "video_published_at"),
+        "video_id").where(age >= 0)
+    per_day = F.col("days_since_prev").cast("double")
+    return rows.groupBy("video_type", band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.countDistinct("video_id").alias("videos"),
+        F.avg(F.col("views_gained") / per_day).alias("avg_views_per_day"),
+        F.avg(F.col("comments_gained") / per_day).alias("avg_comments_per_day"))

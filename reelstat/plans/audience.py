@@ -100,3 +100,8 @@ def playlist_count_drift(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("distinct_videos", F.lit(0).cast("bigint")).alias("distinct_videos"))
     return joined.where(F.col("item_count_declared").isNull()
                         | (F.col("item_count_declared") != F.col("entries_found")))
+
+
+def comment_refetch_report(spark: SparkSession, root: str) -> DataFrame:
+    """How often each video's comments were landed twice, exactly or in a changed version."""
+    return audience.comment_refetch_report(Layers(spark, root).bronze_comments)

@@ -153,3 +153,9 @@ def channel_daily_views(spark: SparkSession, root: str) -> DataFrame:
     lay = Layers(spark, root)
     membership = audience.channel_membership(lay.raw("playlist_items"), lay.raw("playlists"))
     return growth.channel_daily_views(growth.video_daily_growth(lay.table("video_history")), membership)
+
+
+def video_engagement_decay(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily view and comment gain by content type and age of the video."""
+    lay = Layers(spark, root)
+    return growth.engagement_decay(growth.video_daily_growth(lay.table("video_history")), lay.distinct_videos)

@@ -32,6 +32,20 @@ CRAWL_LOG_SCHEMA = ("crawl_id string, entity_type string, entity_id string, last
 API_PAGES_SCHEMA = "request_key string, page_no int, payload string, resource string, fetched_at timestamp_ntz"
 
 
+# Tables whose rows carry long text that every job parses or scans with regular expressions.
+TEXT_HEAVY = {"video_comments", "api_pages"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than the session has cores.
+
+    A small file with one row group is read by one task, which then runs all per-row text
+    work alone. Large inputs arrive in many splits and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def extract_schema(name: str) -> str:
     """DDL schema of a text extract: every column a nullable string."""
     return ", ".join(f"`{c}` string" for c in EXTRACT_COLUMNS[name])
@@ -43,7 +57,8 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table of a crawl folder."""
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if name in TEXT_HEAVY else df
 
 
 def read_extract(spark: SparkSession, root: str, name: str) -> DataFrame:

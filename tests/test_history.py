@@ -96,3 +96,18 @@ def test_refresh_rerun_gives_identical_tables(spark, sf001):
     repeated = comments.groupBy("comment_id").count().where("count > 1").count()
     assert failures[("video_comments", "comment_id", "unique")] == repeated
     assert all(r.passed == (r.failures == 0) for r in report)
+
+
+def test_snapshot_by_timestamp_advances_across_runs(spark):
+    empty = spark.createDataFrame([], "k string, v bigint, updated_at timestamp_ntz, scd_id string, "
+                                      "valid_from timestamp_ntz, valid_to timestamp_ntz")
+    t1, t2, t3 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 3)
+    run_1 = spark.createDataFrame([("a", 1, t1), ("a", 5, t1), ("b", 2, t1), ("c", 0, None)],
+                                  "k string, v bigint, updated_at timestamp_ntz")
+    h1 = history.snapshot_by_timestamp(empty, run_1, "k", "updated_at", ["v"], ["v"])
+    assert sorted((r.k, r.v, r.valid_to) for r in h1.collect()) == [("a", 5, None), ("b", 2, None)]
+    run_2 = spark.createDataFrame([("a", 7, t3), ("a", 6, t2), ("b", 9, t1)], "k string, v bigint, updated_at timestamp_ntz")
+    h2 = history.snapshot_by_timestamp(h1, run_2, "k", "updated_at", ["v"], ["v"])
+    got = sorted((r.k, r.v, r.valid_from, r.valid_to) for r in h2.collect())
+    assert got == [("a", 5, t1, t2), ("a", 6, t2, t3), ("a", 7, t3, None), ("b", 2, t1, None)]
+    assert _rows(history.snapshot_by_timestamp(h2, run_2, "k", "updated_at", ["v"], ["v"])) == _rows(h2)

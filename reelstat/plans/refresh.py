@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,16 @@ from reelstat.sources.workspace import run_dir
 
 Builder = Callable[[dict, dt.datetime], DataFrame]
 
+# Tables of one layer depend only on earlier layers, so their writes run as concurrent
+# Spark jobs; small jobs then share the cluster instead of running one after another.
+LAYERS = [
+    ["bronze_channels", "bronze_playlists", "bronze_playlist_items", "bronze_video_stats", "bronze_comments"],
+    ["silver_channels", "silver_playlists", "silver_videos", "silver_comments", "distinct_videos"],
+    ["channel_overview", "video_rankings", "upload_heatmap", "duration_distribution", "content_mix",
+     "playlist_performance", "comment_sentiment", "comment_timeline", "top_commented_videos", "top_commenters"],
+]
+CONCURRENT_JOBS = 4
+
 # Every built table, in build order, with how it is made from the raw extracts ("raw_*")
 # and the tables built before it.
 BUILD: list[tuple[str, Builder]] = [
@@ -65,14 +76,18 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], out: str, as_of: dt.
     """Build, store and publish every table; return ``(row counts, check report)``."""
     marker = run_id or as_of.strftime("%Y%m%d_%H%M%S")
     stored: dict[str, DataFrame] = {f"raw_{k}": v for k, v in raw.items()}
-    counts = []
-    for name, build in BUILD:
-        path = versioned.commit_once(build(stored, as_of), f"{out}/{name}", marker)
-        stored[name] = point_table(spark, namespace, name, path)
-        if name in INTERMEDIATE:
-            continue
-        counts.append(stored[name].agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
+    builders = dict(BUILD)
+    for layer in LAYERS:
+        def write(name: str) -> str:
+            return versioned.commit_once(builders[name](stored, as_of), f"{out}/{name}", marker)
+
+        with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+            paths = dict(zip(layer, pool.map(write, layer)))
+        for name in layer:  # publish each table only once its write has committed
+            stored[name] = point_table(spark, namespace, name, paths[name])
+    counts = [stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
+                                                                             "row_count")
+              for name, _ in BUILD if name not in INTERMEDIATE]
     tables = {name: stored[name] for name in TABLES}
     tables["video_comments"] = raw["video_comments"]
     report_path = versioned.commit_once(checks.quality_report(tables), f"{out}/quality_report", marker)

@@ -310,3 +310,18 @@ GROUP BY author_name, author_channel_id
 HAVING count(DISTINCT comment_id) >= 2
 ORDER BY total_comments DESC, author_name ASC NULLS FIRST, author_channel_id ASC NULLS FIRST
 LIMIT 100"""
+
+# Row counts of the nineteen tables of the daily refresh, in build order.
+DAILY_REFRESH_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql}) t"
+    for name, sql in [
+        ("bronze_channels", BRONZE_CHANNELS_SQL), ("bronze_playlists", BRONZE_PLAYLISTS_SQL),
+        ("bronze_playlist_items", BRONZE_PLAYLIST_ITEMS_SQL), ("bronze_video_stats", BRONZE_VIDEO_STATS_SQL),
+        ("bronze_comments", BRONZE_COMMENTS_SQL), ("silver_channels", SILVER_CHANNELS_SQL),
+        ("silver_playlists", SILVER_PLAYLISTS_SQL), ("silver_videos", SILVER_VIDEOS_SQL),
+        ("silver_comments", SILVER_COMMENTS_SQL), ("channel_overview", CHANNEL_OVERVIEW_SQL),
+        ("video_rankings", VIDEO_RANKINGS_SQL), ("upload_heatmap", UPLOAD_HEATMAP_SQL),
+        ("duration_distribution", DURATION_DISTRIBUTION_SQL), ("content_mix", CONTENT_MIX_SQL),
+        ("playlist_performance", PLAYLIST_PERFORMANCE_SQL), ("comment_sentiment", COMMENT_SENTIMENT_SQL),
+        ("comment_timeline", COMMENT_TIMELINE_SQL), ("top_commented_videos", TOP_COMMENTED_VIDEOS_SQL),
+        ("top_commenters", TOP_COMMENTERS_SQL)])

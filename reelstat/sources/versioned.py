@@ -49,6 +49,12 @@ def current_path(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/{listing[-1][2]}" if listing else None
 
 
+def current_marker(spark: SparkSession, root: str) -> str | None:
+    """The run marker of the latest committed version ('' when it has none), None without versions."""
+    listing = _listing(spark, root, committed=True)
+    return listing[-1][1] if listing else None
+
+
 def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
     """The latest committed version, or an empty frame of ``schema`` (None without one)."""
     path = current_path(spark, root)

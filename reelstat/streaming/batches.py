@@ -48,9 +48,14 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex}")
 
 
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The union of every committed batch's output (empty with ``schema`` when none)."""
-    paths = [p for _, p in sorted(_committed(spark, root).items())]
+def last_batch(spark: SparkSession, root: str) -> int:
+    """The highest committed batch ID under ``root``, or -1."""
+    return max(_committed(spark, root), default=-1)
+
+
+def read_batches(spark: SparkSession, root: str, schema: str, after: int = -1) -> DataFrame:
+    """The union of the committed batch outputs with IDs above ``after`` (empty with ``schema``)."""
+    paths = [p for b, p in sorted(_committed(spark, root).items()) if b > after]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -19,7 +19,7 @@ from reelstat.operators import bronze, silver
 from reelstat.sources import pages as P
 from reelstat.sources import versioned
 from reelstat.sources.tables import API_PAGES_SCHEMA, CRAWL_LOG_SCHEMA, VIDEO_HISTORY_SCHEMA, extract_schema
-from reelstat.streaming.batches import read_batches, run_to_end, table_stream, write_batch
+from reelstat.streaming.batches import last_batch, read_batches, run_to_end, table_stream, write_batch
 
 COMMENT_COLUMNS = ["comment_id", "video_id", "author_name", "author_channel_id", "comment_text",
                    "like_count", "published_at", "updated_at", "reply_count"]
@@ -57,15 +57,22 @@ def stream_current_comments(spark: SparkSession, root: str, out: str, max_files:
     """Maintain the current comment table from the comment extract read as a stream.
 
     The stream keeps the best version per comment in its state store; every micro-batch
-    writes the comments it changed, and the stored table is the best version per comment
-    over those changes, committed when the stream has caught up.
+    writes the comments it changed. When the stream has caught up, the changes of batches
+    not yet merged are upserted into the stored table, and the new version is tagged with
+    the last batch merged, so each change is merged once and a rerun merges nothing new.
     """
     stream = table_stream(spark, root, "video_comments", extract_schema("video_comments"), max_files)
     state = latest_comments(typed_comments(stream))
-    changes = f"{out}/changes"
+    changes, store = f"{out}/changes", f"{out}/current"
     run_to_end(state, f"{out}/checkpoint", lambda df, bid: write_batch(df, changes, bid), "update")
-    current = latest_comments(read_batches(spark, changes, COMMENT_SCHEMA))
-    return spark.read.parquet(versioned.commit(current, f"{out}/current"))
+    merged_up_to = versioned.current_marker(spark, store)
+    done = int(merged_up_to[1:]) if merged_up_to else -1
+    newest = last_batch(spark, changes)
+    if newest > done or merged_up_to is None:
+        current = versioned.read_current(spark, store, COMMENT_SCHEMA)
+        fresh = read_batches(spark, changes, COMMENT_SCHEMA, after=done)
+        versioned.commit_once(latest_comments(current.unionByName(fresh)), store, f"b{newest}")
+    return spark.read.parquet(versioned.current_path(spark, store))
 
 
 _PARTS = "comment_date timestamp_ntz, " + ", ".join(
@@ -93,30 +100,47 @@ def _pairs(comments: DataFrame) -> DataFrame:
         F.to_date("published_at").cast("timestamp_ntz").alias("comment_date"), "author_name", "video_id")
     return dated.select("comment_date", F.lit("author").alias("kind"), F.col("author_name").alias("value")) \
         .unionByName(dated.select("comment_date", F.lit("video").alias("kind"), F.col("video_id").alias("value"))) \
-        .where(F.col("value").isNotNull()).distinct()
+        .where(F.col("value").isNotNull())
+
+
+def count_first_sightings(stream: DataFrame, keys: list[str], group: list[str], out: str, checkpoint: str) -> None:
+    """Count, per ``group``, the ``keys`` tuples the stream has not seen before.
+
+    The stream's state store remembers every tuple seen, so each micro-batch emits only new
+    ones; the per-batch counts add up to exact distinct counts, kept up to date without
+    rescanning earlier batches.
+    """
+    fresh = stream.dropDuplicates(keys)
+    run_to_end(fresh, checkpoint,
+               lambda df, bid: write_batch(df.groupBy(*group).agg(F.count(F.lit(1)).alias("n")), out, bid))
 
 
 def stream_comment_timeline(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:
     """The daily comment timeline, maintained from the comment extract read as a stream.
 
-    Each micro-batch enriches its rows as the comment table does and stores per-day partial
-    sums plus its distinct (day, commenter) and (day, video) pairs; the timeline adds the
-    partial sums and counts the distinct pairs, so late rows update their day.
+    One stream enriches each micro-batch as the comment table does and stores per-day
+    partial sums; a second keeps the (day, commenter) and (day, video) pairs it has seen in
+    its state and stores how many new ones each batch brought. The timeline adds both up,
+    so late rows update their day.
     """
-    stream = table_stream(spark, root, "video_comments", extract_schema("video_comments"), max_files)
+    schema = extract_schema("video_comments")
+    stream = table_stream(spark, root, "video_comments", schema, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         enriched = silver.silver_comments(bronze.bronze_comments(batch))
         write_batch(_timeline_parts(enriched), f"{out}/parts", batch_id)
-        write_batch(_pairs(enriched), f"{out}/pairs", batch_id)
 
     run_to_end(stream, f"{out}/checkpoint", handle)
+    pairs = _pairs(silver.silver_comments(bronze.bronze_comments(
+        table_stream(spark, root, "video_comments", schema, max_files))))
+    count_first_sightings(pairs, ["comment_date", "kind", "value"], ["comment_date", "kind"],
+                          f"{out}/reach", f"{out}/reach_checkpoint")
     parts = read_batches(spark, f"{out}/parts", _PARTS)
-    pairs = read_batches(spark, f"{out}/pairs", "comment_date timestamp_ntz, kind string, value string").distinct()
+    sightings = read_batches(spark, f"{out}/reach", "comment_date timestamp_ntz, kind string, n bigint")
     sums = parts.groupBy("comment_date").agg(*[F.sum(c).alias(c) for c in parts.columns if c != "comment_date"])
-    reach = pairs.groupBy("comment_date").agg(
-        F.count_if(F.col("kind") == "author").cast("bigint").alias("unique_commenters"),
-        F.count_if(F.col("kind") == "video").cast("bigint").alias("videos_with_comments"))
+    reach = sightings.groupBy("comment_date").agg(
+        F.sum(F.when(F.col("kind") == "author", F.col("n"))).cast("bigint").alias("unique_commenters"),
+        F.sum(F.when(F.col("kind") == "video", F.col("n"))).cast("bigint").alias("videos_with_comments"))
 
     def mean(total: str, n: str):
         return F.when(F.col(n) > 0, F.col(total).cast("double") / F.col(n))
@@ -160,22 +184,23 @@ def stream_latest_readings(spark: SparkSession, root: str, out: str, max_files:
 
 def stream_crawl_status(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:
     """Running totals per entity type and status from the run log read as a stream."""
-    stream = table_stream(spark, root, "crawl_metadata", CRAWL_LOG_SCHEMA, max_files)
     keys = ["entity_type", "status"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("runs"), F.sum("items_crawled").alias("items"),
             F.max("last_crawl_at").alias("last_crawl_at")), f"{out}/parts", batch_id)
-        write_batch(batch.select(*keys, "entity_id").distinct(), f"{out}/entities", batch_id)
 
-    run_to_end(stream, f"{out}/checkpoint", handle)
+    run_to_end(table_stream(spark, root, "crawl_metadata", CRAWL_LOG_SCHEMA, max_files), f"{out}/checkpoint", handle)
+    count_first_sightings(table_stream(spark, root, "crawl_metadata", CRAWL_LOG_SCHEMA, max_files)
+                          .select(*keys, "entity_id"), [*keys, "entity_id"], keys,
+                          f"{out}/entities", f"{out}/entities_checkpoint")
     parts = read_batches(spark, f"{out}/parts", "entity_type string, status string, runs bigint, items bigint, "
                                                  "last_crawl_at timestamp_ntz")
-    entities = read_batches(spark, f"{out}/entities", "entity_type string, status string, entity_id string")
+    entities = read_batches(spark, f"{out}/entities", "entity_type string, status string, n bigint")
     totals = parts.groupBy(*keys).agg(F.sum("runs").alias("runs"), F.sum("items").alias("items"),
                                       F.max("last_crawl_at").alias("last_crawl_at"))
-    reach = entities.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("entities"))
+    reach = entities.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("entities"))
     return totals.join(reach, keys, "left").select(
         *keys, "runs", "items", F.coalesce("entities", F.lit(0).cast("bigint")).alias("entities"), "last_crawl_at")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.functions.casts import timestamp_literal
-from reelstat.functions.numeric import pct
+from reelstat.functions.numeric import exact_mean, pct
 
 
 def channel_membership(items: DataFrame, playlists: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def comment_timeline_approx(comments: DataFrame, rsd: float = 0.01) -> DataFrame
         F.count_if(F.col("sentiment") == "NEUTRAL").cast("bigint").alias("neutral_count"),
         F.avg("comment_length").alias("avg_comment_length"),
         F.avg("emoji_count").alias("avg_emojis"),
-        F.avg("engagement_score").alias("avg_engagement_score"),
+        exact_mean(F.col("engagement_score")).alias("avg_engagement_score"),
     )
     return daily.select(
         "comment_date", "daily_comments", "unique_commenters", "videos_with_comments",

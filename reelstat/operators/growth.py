@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.casts import timestamp_literal
+from reelstat.functions.numeric import exact_mean
 from reelstat.operators.history import distinct_readings
 
 
@@ -83,5 +84,5 @@ def engagement_decay(daily: DataFrame, videos: DataFrame) -> DataFrame:
     return rows.groupBy("video_type", band.alias("age_band")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.countDistinct("video_id").alias("videos"),
-        F.avg(F.col("views_gained") / per_day).alias("avg_views_per_day"),
-        F.avg(F.col("comments_gained") / per_day).alias("avg_comments_per_day"))
+        exact_mean(F.col("views_gained") / per_day).alias("avg_views_per_day"),
+        exact_mean(F.col("comments_gained") / per_day).alias("avg_comments_per_day"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.casts import timestamp_literal
 from reelstat.functions.duration import DURATION_BUCKETS
-from reelstat.functions.numeric import pct, ratio
+from reelstat.functions.numeric import exact_mean, pct, ratio
 from reelstat.operators.ranking import global_row_number
 
 
@@ -25,8 +25,8 @@ def _count_if(cond: Column) -> Column:
 def _video_averages() -> list[tuple[str, Column]]:
     return [
         ("avg_video_length_sec", F.avg("duration_seconds")),
-        ("avg_like_per_view", F.avg(ratio(F.col("like_count"), F.col("view_count")))),
-        ("avg_comment_per_view", F.avg(ratio(F.col("comment_count"), F.col("view_count")))),
+        ("avg_like_per_view", exact_mean(ratio(F.col("like_count"), F.col("view_count")))),
+        ("avg_comment_per_view", exact_mean(ratio(F.col("comment_count"), F.col("view_count")))),
     ]
 
 
@@ -122,8 +122,8 @@ def content_mix(distinct: DataFrame) -> DataFrame:
             .groupBy("video_type")
             .agg(F.count(F.lit(1)).alias("videos_count"),
                  F.sum("view_count").alias("total_views"),
-                 F.avg(ratio(F.col("like_count"), F.col("view_count"))).alias("avg_like_per_view"),
-                 F.avg(ratio(F.col("comment_count"), F.col("view_count"))).alias("avg_comment_per_view"))
+                 exact_mean(ratio(F.col("like_count"), F.col("view_count"))).alias("avg_like_per_view"),
+                 exact_mean(ratio(F.col("comment_count"), F.col("view_count"))).alias("avg_comment_per_view"))
             .orderBy(F.desc("videos_count"), F.asc("video_type")))
 
 
@@ -168,7 +168,7 @@ def comment_sentiment(comments: DataFrame) -> DataFrame:
         F.max("comment_length").alias("max_length"),
         F.min("comment_length").alias("min_length"),
         F.avg("emoji_count").alias("avg_emojis"),
-        F.avg("engagement_score").alias("avg_engagement_score"),
+        exact_mean(F.col("engagement_score")).alias("avg_engagement_score"),
         F.max("engagement_score").alias("max_engagement_score"),
     )
     # At most three rows, so the window over all of them is trivially small.
@@ -198,7 +198,7 @@ def comment_timeline(comments: DataFrame) -> DataFrame:
         *_sentiment_counts(),
         F.avg("comment_length").alias("avg_comment_length"),
         F.avg("emoji_count").alias("avg_emojis"),
-        F.avg("engagement_score").alias("avg_engagement_score"),
+        exact_mean(F.col("engagement_score")).alias("avg_engagement_score"),
     )
     return daily.select(
         "comment_date", "daily_comments", "unique_commenters", "videos_with_comments",
@@ -227,7 +227,7 @@ def top_commented_videos(videos: DataFrame, comments: DataFrame, distinct: DataF
         F.avg("like_count").alias("avg_comment_likes"),
         F.sum("reply_count").alias("_replies"),
         F.avg("comment_length").alias("avg_comment_length"),
-        F.avg("engagement_score").alias("avg_engagement_score"),
+        exact_mean(F.col("engagement_score")).alias("avg_engagement_score"),
         *_sentiment_counts(),
     )
     k = F.lit(1).cast("bigint") if dedupe_videos else F.col("_k")
@@ -269,7 +269,7 @@ def top_commenters(comments: DataFrame, min_comments: int = 2, n: int = 100) ->
         _count_if(F.col("sentiment") == "NEUTRAL").alias("neutral_comments"),
         F.min("published_at").alias("first_comment_at"),
         F.max("published_at").alias("last_comment_at"),
-        F.avg("engagement_score").alias("avg_engagement_score"),
+        exact_mean(F.col("engagement_score")).alias("avg_engagement_score"),
     )
     return per.where(F.col("total_comments") >= min_comments).select(
         "author_name", "author_channel_id", "total_comments", "videos_commented",

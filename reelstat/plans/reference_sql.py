@@ -21,6 +21,17 @@ def pct_sql(a: str, b: str, digits: int) -> str:
             f" / {float(10 ** digits)} END)")
 
 
+def round_significant_sql(x: str, digits: int = 11) -> str:
+    """Round half up to ``digits`` significant digits, band by band."""
+    bands = " ".join(f"WHEN abs({x}) < {10.0 ** (k + 1)!r} THEN round({x}, {digits - 1 - k})" for k in range(-12, 19))
+    return f"(CASE {bands} ELSE {x} END)"
+
+
+def exact_mean_sql(x: str) -> str:
+    """Mean of a fractional expression from a fixed-point sum, to 11 significant digits."""
+    return f"CAST({round_significant_sql(f'(SUM(CAST({x} AS DECIMAL(38, 18))) / COUNT({x}))')} AS DOUBLE)"
+
+
 def _ratio(a: str, b: str) -> str:
     return f"(CASE WHEN {b} <> 0 THEN CAST({a} AS DOUBLE) / {b} END)"
 
@@ -143,8 +154,8 @@ _CHANNEL_FIELDS = """c.channel_id, c.title AS channel_title, c.customurl AS chan
        c.channel_thumbnail_url"""
 
 _AVERAGES = f"""avg(duration_seconds) AS avg_video_length_sec,
-       avg({_ratio('like_count', 'view_count')}) AS avg_like_per_view,
-       avg({_ratio('comment_count', 'view_count')}) AS avg_comment_per_view"""
+       {exact_mean_sql(_ratio('like_count', 'view_count'))} AS avg_like_per_view,
+       {exact_mean_sql(_ratio('comment_count', 'view_count'))} AS avg_comment_per_view"""
 
 CHANNEL_OVERVIEW_SQL = f"""
 WITH a AS (SELECT {_AVERAGES} FROM ({DISTINCT_VIDEOS_SQL}) d)
@@ -196,8 +207,8 @@ ORDER BY list_position(['0-1m', '1-5m', '5-15m', '15-30m', '30-60m', '60m+'], du
 
 CONTENT_MIX_SQL = f"""
 SELECT video_type, count(*) AS videos_count, CAST(sum(view_count) AS BIGINT) AS total_views,
-       avg({_ratio('like_count', 'view_count')}) AS avg_like_per_view,
-       avg({_ratio('comment_count', 'view_count')}) AS avg_comment_per_view
+       {exact_mean_sql(_ratio('like_count', 'view_count'))} AS avg_like_per_view,
+       {exact_mean_sql(_ratio('comment_count', 'view_count'))} AS avg_comment_per_view
 FROM ({DISTINCT_VIDEOS_SQL}) d
 GROUP BY video_type
 ORDER BY videos_count DESC, video_type"""
@@ -228,14 +239,14 @@ WITH g AS (
          avg(reply_count) AS avg_replies, CAST(sum(reply_count) AS BIGINT) AS total_replies,
          avg(comment_length) AS avg_length, max(comment_length) AS max_length,
          min(comment_length) AS min_length, avg(emoji_count) AS avg_emojis,
-         avg(engagement_score) AS avg_engagement_score, max(engagement_score) AS max_engagement_score
+         {exact_mean_sql('engagement_score')} AS avg_engagement_score, max(engagement_score) AS max_engagement_score
   FROM ({SILVER_COMMENTS_SQL}) c GROUP BY sentiment)
 SELECT sentiment, comment_count, {pct_sql('comment_count', 'sum(comment_count) OVER ()', 2)} AS percentage,
        avg_likes, total_likes, max_likes, avg_replies, total_replies, avg_length, max_length,
        min_length, avg_emojis, avg_engagement_score, max_engagement_score
 FROM g ORDER BY comment_count DESC, sentiment"""
 
-_TIMELINE_BODY = """count(*) AS daily_comments,
+_TIMELINE_BODY = f"""count(*) AS daily_comments,
          count(DISTINCT author_name) AS unique_commenters,
          count(DISTINCT video_id) AS videos_with_comments,
          avg(like_count) AS avg_likes, CAST(sum(like_count) AS BIGINT) AS total_likes,
@@ -244,7 +255,7 @@ _TIMELINE_BODY = """count(*) AS daily_comments,
          count(*) FILTER (WHERE sentiment = 'NEGATIVE') AS negative_count,
          count(*) FILTER (WHERE sentiment = 'NEUTRAL') AS neutral_count,
          avg(comment_length) AS avg_comment_length, avg(emoji_count) AS avg_emojis,
-         avg(engagement_score) AS avg_engagement_score"""
+         {exact_mean_sql('engagement_score')} AS avg_engagement_score"""
 
 COMMENT_TIMELINE_SQL = f"""
 WITH g AS (
@@ -268,7 +279,7 @@ g AS (
   SELECT video_id, video_title, video_published_at, view_count, video_likes, api_comment_count,
          count(DISTINCT comment_id) AS total_comments, avg(like_count) AS avg_comment_likes,
          CAST(sum(reply_count) AS BIGINT) AS total_replies, avg(comment_length) AS avg_comment_length,
-         avg(engagement_score) AS avg_engagement_score,
+         {exact_mean_sql('engagement_score')} AS avg_engagement_score,
          count(*) FILTER (WHERE sentiment = 'POSITIVE') AS positive_comments,
          count(*) FILTER (WHERE sentiment = 'NEGATIVE') AS negative_comments,
          count(*) FILTER (WHERE sentiment = 'NEUTRAL') AS neutral_comments,
@@ -304,7 +315,7 @@ SELECT author_name, author_channel_id,
        min(published_at) AS first_comment_at, max(published_at) AS last_comment_at,
        CAST(date_diff('day', CAST(min(published_at) AS DATE), CAST(max(published_at) AS DATE)) AS INTEGER)
            AS active_days,
-       avg(engagement_score) AS avg_engagement_score
+       {exact_mean_sql('engagement_score')} AS avg_engagement_score
 FROM ({SILVER_COMMENTS_SQL}) c
 GROUP BY author_name, author_channel_id
 HAVING count(DISTINCT comment_id) >= 2

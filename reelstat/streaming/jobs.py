@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.casts import lenient_timestamp
-from reelstat.functions.numeric import pct
+from reelstat.functions.numeric import exact_sum, pct, round_significant
 from reelstat.operators import bronze, silver
 from reelstat.sources import pages as P
 from reelstat.sources import versioned
@@ -78,7 +78,7 @@ def stream_current_comments(spark: SparkSession, root: str, out: str, max_files:
 _PARTS = "comment_date timestamp_ntz, " + ", ".join(
     f"{c} bigint" for c in ["n", "likes", "n_likes", "replies", "n_replies", "positive", "negative",
                              "neutral", "length", "n_length", "emojis", "n_emojis", "n_engagement"]
-) + ", engagement double"
+) + ", engagement decimal(38,18)"
 
 
 def _timeline_parts(comments: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def _timeline_parts(comments: DataFrame) -> DataFrame:
         F.count_if(F.col("sentiment") == "NEUTRAL").cast("bigint").alias("neutral"),
         F.sum("comment_length").cast("bigint").alias("length"), F.count("comment_length").alias("n_length"),
         F.sum("emoji_count").cast("bigint").alias("emojis"), F.count("emoji_count").alias("n_emojis"),
-        F.count("engagement_score").alias("n_engagement"), F.sum("engagement_score").alias("engagement"))
+        F.count("engagement_score").alias("n_engagement"), exact_sum(F.col("engagement_score")).alias("engagement"))
 
 
 def _pairs(comments: DataFrame) -> DataFrame:
@@ -157,7 +157,8 @@ def stream_comment_timeline(spark: SparkSession, root: str, out: str, max_files:
         pct(F.col("positive"), F.col("n"), 2).alias("positive_rate"),
         mean("length", "n_length").alias("avg_comment_length"),
         mean("emojis", "n_emojis").alias("avg_emojis"),
-        mean("engagement", "n_engagement").alias("avg_engagement_score"),
+        F.when(F.col("n_engagement") > 0, round_significant(F.col("engagement") / F.col("n_engagement")))
+        .cast("double").alias("avg_engagement_score"),
     ).orderBy(F.desc("comment_date"))
 
 

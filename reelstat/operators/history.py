@@ -213,13 +213,25 @@ def crawl_log_rows(channels: DataFrame, channel_videos: DataFrame, comments: Dat
             F.struct(F.lit("comments").alias("entity_type"),
                      F.coalesce("comments", F.lit(0)).cast("bigint").alias("items_crawled")))))
     rows = rows.where((F.col("entity_type") == "videos") | (F.col("items_crawled") > 0))
-    return rows.select(
-        F.concat_ws("_", "entity_type", "channel_id", stamp(run_at)).alias("crawl_id"),
-        "entity_type", F.col("channel_id").alias("entity_id"),
-        run_at.alias("last_crawl_at"), "items_crawled",
-        F.lit("SUCCESS").alias("status"), F.lit(None).cast("string").alias("error_message"),
-        run_at.alias("updated_at"),
-    )
+    return crawl_log(rows.withColumnRenamed("channel_id", "entity_id"), as_of)
+
+
+def video_history(stats: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The readings one crawl appends to the counter log (see :func:`history_readings`)."""
+    return history_readings(stats, as_of)
+
+
+def crawl_log(runs: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Run-log rows for ``runs`` (entity_type, entity_id, items_crawled and optionally status
+    and error_message); the status defaults to ``SUCCESS`` and both times are ``as_of``."""
+    run_at = timestamp_literal(as_of)
+    status = F.coalesce(F.col("status"), F.lit("SUCCESS")) if "status" in runs.columns else F.lit("SUCCESS")
+    error = F.col("error_message") if "error_message" in runs.columns else F.lit(None).cast("string")
+    return runs.select(
+        F.concat_ws("_", "entity_type", "entity_id", stamp(run_at)).alias("crawl_id"),
+        "entity_type", "entity_id", run_at.alias("last_crawl_at"),
+        F.col("items_crawled").cast("bigint").alias("items_crawled"),
+        status.alias("status"), error.alias("error_message"), run_at.alias("updated_at"))
 
 
 def last_crawl(log: DataFrame) -> DataFrame:

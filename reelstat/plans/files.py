@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.sources import seeds
-from reelstat.sources.tables import EXTRACT_COLUMNS, read_extract
+from reelstat.sources.tables import read_extract
 from reelstat.sources.workspace import run_dir
 
 
@@ -13,7 +13,7 @@ def write_seed(spark: SparkSession, root: str) -> DataFrame:
     """Write the video statistics extract as quoted CSV and read the written files back."""
     folder = f"{run_dir(spark, 'seeds')}/video_stats"
     seeds.write_seed(read_extract(spark, root, "video_stats"), folder)
-    return seeds.read_seed(spark, seeds.current_seed(spark, folder), EXTRACT_COLUMNS["video_stats"])
+    return seeds.read_seed(spark, seeds.current_seed(spark, folder), "video_stats")
 
 
 def publish(spark: SparkSession, root: str, namespace: str = "published") -> DataFrame:

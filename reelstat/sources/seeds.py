@@ -14,12 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.sources import versioned
+from reelstat.sources.tables import EXTRACT_COLUMNS
 
 _CSV = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
-def read_seed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read headed, fully quoted CSV; every column is text and both ``''`` and NULL read as NULL."""
+def read_seed(spark: SparkSession, path: str, entity: str | list[str]) -> DataFrame:
+    """Read headed, fully quoted CSV; every column is text and both ``''`` and NULL read as NULL.
+
+    ``entity`` names a raw extract (its declared columns are selected) or lists the columns.
+    A declared column missing from the header reads as NULL; extra columns are ignored.
+    """
+    columns = EXTRACT_COLUMNS[entity] if isinstance(entity, str) else entity
     raw = (spark.read.options(**_CSV).option("multiLine", "true").option("mode", "FAILFAST")
            .option("inferSchema", "false").option("ignoreLeadingWhiteSpace", "false")
            .option("ignoreTrailingWhiteSpace", "false").csv(path))

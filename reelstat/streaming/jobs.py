@@ -10,6 +10,8 @@ discards state. Results do not depend on how the input was split into batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,15 +65,26 @@ def stream_current_comments(spark: SparkSession, root: str, out: str, max_files:
     """
     stream = table_stream(spark, root, "video_comments", extract_schema("video_comments"), max_files)
     state = latest_comments(typed_comments(stream))
-    changes, store = f"{out}/changes", f"{out}/current"
+    changes = f"{out}/changes"
     run_to_end(state, f"{out}/checkpoint", lambda df, bid: write_batch(df, changes, bid), "update")
+    return merge_changes(spark, changes, f"{out}/current", COMMENT_SCHEMA, latest_comments)
+
+
+def merge_changes(spark: SparkSession, changes: str, store: str, schema: str,
+                  reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Fold the batch outputs not merged yet into the stored table and return the table.
+
+    ``reduce`` keeps one row per key of the union of the stored table and the new changes.
+    The committed version is tagged with the last batch it includes, so every change is
+    merged exactly once, and a rerun with nothing new returns the stored table as it is.
+    """
     merged_up_to = versioned.current_marker(spark, store)
     done = int(merged_up_to[1:]) if merged_up_to else -1
     newest = last_batch(spark, changes)
     if newest > done or merged_up_to is None:
-        current = versioned.read_current(spark, store, COMMENT_SCHEMA)
-        fresh = read_batches(spark, changes, COMMENT_SCHEMA, after=done)
-        versioned.commit_once(latest_comments(current.unionByName(fresh)), store, f"b{newest}")
+        current = versioned.read_current(spark, store, schema)
+        fresh = read_batches(spark, changes, schema, after=done)
+        versioned.commit_once(reduce(current.unionByName(fresh)), store, f"b{newest}")
     return spark.read.parquet(versioned.current_path(spark, store))
 
 
@@ -180,7 +193,7 @@ def stream_latest_readings(spark: SparkSession, root: str, out: str, max_files:
     changes = f"{out}/changes"
     run_to_end(_latest_readings(stream), f"{out}/checkpoint", lambda df, bid: write_batch(df, changes, bid),
                "update")
-    return _latest_readings(read_batches(spark, changes, _LATEST_READING))
+    return merge_changes(spark, changes, f"{out}/current", _LATEST_READING, _latest_readings)
 
 
 def stream_crawl_status(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -210,9 +223,11 @@ def stream_extract_comments(spark: SparkSession, root: str, out: str, max_files:
                             max_per_video: int = 100) -> DataFrame:
     """Comments extracted from API pages as they land.
 
-    Each micro-batch stores its comment pages, setting unusable ones aside; the extract is
-    taken over the stored pages, so a later landing of a page replaces an earlier one and
-    the first ``max_per_video`` comments per video are chosen over all pages of the video.
+    Each micro-batch stores its comment pages, setting unusable ones aside. The stored
+    extract is then brought up to date for the videos whose pages arrived since it was last
+    committed: their comments are extracted again over all their stored pages (a later
+    landing replaces an earlier one, and the first ``max_per_video`` comments per video are
+    chosen over all pages of the video); other videos keep their rows.
     """
     stream = table_stream(spark, root, "api_pages", API_PAGES_SCHEMA, max_files)
 
@@ -222,4 +237,20 @@ def stream_extract_comments(spark: SparkSession, root: str, out: str, max_files:
         write_batch(threads, f"{out}/pages", batch_id)
 
     run_to_end(stream, f"{out}/checkpoint", handle)
-    return P.extract_comments(read_batches(spark, f"{out}/pages", API_PAGES_SCHEMA), max_per_video)
+    store = f"{out}/comments"
+    merged_up_to = versioned.current_marker(spark, store)
+    done = int(merged_up_to[1:]) if merged_up_to else -1
+    newest = last_batch(spark, f"{out}/pages")
+    if newest > done or merged_up_to is None:
+        touched = read_batches(spark, f"{out}/pages", API_PAGES_SCHEMA, after=done).select(
+            F.col("request_key").alias("video_id")).distinct()
+        pages = read_batches(spark, f"{out}/pages", API_PAGES_SCHEMA).join(
+            touched.withColumnRenamed("video_id", "request_key"), "request_key", "left_semi")
+        redone = P.extract_comments(pages, max_per_video)
+        kept = versioned.read_current(spark, store, _COMMENT_EXTRACT).join(touched, "video_id", "left_anti") \
+            .select(*redone.columns)
+        versioned.commit_once(kept.unionByName(redone), store, f"b{newest}")
+    return spark.read.parquet(versioned.current_path(spark, store))
+
+
+_COMMENT_EXTRACT = extract_schema("video_comments")

@@ -50,3 +50,21 @@ def test_streamed_page_extraction_equals_batch_extraction(spark, odd):
     got = jobs.stream_extract_comments(spark, landing, tempfile.mkdtemp(prefix="stream-"), max_files=1)
     want = pages.extract_comments(spark.read.parquet(f"{odd}/api_pages.parquet"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_streamed_extraction_catches_up_when_later_pages_land(spark, odd):
+    from pyspark.sql import functions as F
+
+    from reelstat.sources import pages
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    all_pages = spark.read.parquet(f"{odd}/api_pages.parquet")
+    out = tempfile.mkdtemp(prefix="stream-")
+    all_pages.where(F.col("page_no") == 0).write.mode("append").parquet(f"{landing}/api_pages.parquet")
+    first = jobs.stream_extract_comments(spark, landing, out)
+    want_first = pages.extract_comments(all_pages.where(F.col("page_no") == 0))
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, want_first.collect()))
+    all_pages.where(F.col("page_no") != 0).write.mode("append").parquet(f"{landing}/api_pages.parquet")
+    second = jobs.stream_extract_comments(spark, landing, out)
+    want = pages.extract_comments(all_pages)
+    assert sorted(map(tuple, second.collect())) == sorted(map(tuple, want.collect()))

@@ -68,3 +68,20 @@ def test_streamed_extraction_catches_up_when_later_pages_land(spark, odd):
     second = jobs.stream_extract_comments(spark, landing, out)
     want = pages.extract_comments(all_pages)
     assert sorted(map(tuple, second.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_comment_streams_apply_late_rows_after_a_restart(spark, odd):
+    from pyspark.sql import functions as F
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    comments = spark.read.parquet(f"{odd}/video_comments.parquet")
+    early = F.coalesce(F.col("published_at"), F.lit("")) < "2025-06"
+    table_out, timeline_out = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="stream-")
+    comments.where(early).write.mode("append").parquet(f"{landing}/video_comments.parquet")
+    jobs.stream_current_comments(spark, landing, table_out)
+    jobs.stream_comment_timeline(spark, landing, timeline_out)
+    # The rest arrives later, older rows included; both jobs resume from their checkpoints.
+    comments.where(~early).write.mode("append").parquet(f"{landing}/video_comments.parquet")
+    con = duckdb_over(odd)
+    assert_same(jobs.stream_current_comments(spark, landing, table_out), con, isql.COMMENTS_UPSERT_SQL)
+    assert_same(jobs.stream_comment_timeline(spark, landing, timeline_out), con, isql.COMMENT_TIMELINE_STREAM_SQL)

@@ -52,7 +52,9 @@ def channel_overview(channels: DataFrame, distinct: DataFrame, membership: DataF
     """
     base = _channel_fields(channels)
     if membership is None:
-        return base.select("*", *[distinct.select(agg).scalar().alias(name) for name, agg in _video_averages()])
+        # One scalar subquery for all three averages; it is planned once and reused.
+        overall = distinct.select(F.struct(*[agg.alias(name) for name, agg in _video_averages()])).scalar()
+        return base.select("*", *[overall.getField(name).alias(name) for name, _ in _video_averages()])
     pairs = membership.join(distinct, "video_id")
     per = pairs.groupBy("channel_id").agg(*[agg.alias(name) for name, agg in _video_averages()])
     return base.join(per, "channel_id", "left")

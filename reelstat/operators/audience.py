@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.casts import timestamp_literal
@@ -56,21 +56,24 @@ def channel_audience_overlap(comments: DataFrame, membership: DataFrame) -> Data
     """Commenters shared by each pair of channels, with both audience sizes.
 
     Commenters are first grouped by the exact set of channels they reached, so each
-    distinct set is expanded into its channel pairs once, weighted by its commenters;
-    the expansion is bounded by the number of channels, never by the number of comments.
+    distinct set is expanded into its channel pairs once, weighted by its commenters; the
+    expansion is bounded by the number of channels, never by the number of comments. The
+    pairs include each channel with itself, whose weight is the channel's audience, so both
+    audience sizes come from windows over at most one row per channel pair.
     """
     audience = _channel_audience(comments, membership)
     sets = audience.groupBy("commenter").agg(F.array_sort(F.collect_set("channel_id")).alias("channels"))
     weighted = sets.groupBy("channels").agg(F.count(F.lit(1)).alias("_w"))
     heads = weighted.select("_w", "channels", F.posexplode("channels").alias("_i", "channel_a"))
     flat = heads.select("_w", "channel_a", F.explode(
-        F.slice("channels", F.col("_i") + 2, F.size("channels"))).alias("channel_b"))
-    shared = flat.groupBy("channel_a", "channel_b").agg(
-        F.sum("_w").cast("bigint").alias("shared_commenters"))
-    sizes = audience.groupBy("channel_id").agg(F.count(F.lit(1)).alias("n"))
-    a = sizes.select(F.col("channel_id").alias("channel_a"), F.col("n").alias("audience_a"))
-    b = sizes.select(F.col("channel_id").alias("channel_b"), F.col("n").alias("audience_b"))
-    return shared.join(a, "channel_a").join(b, "channel_b").select(
+        F.slice("channels", F.col("_i") + 1, F.size("channels"))).alias("channel_b"))
+    pairs = flat.groupBy("channel_a", "channel_b").agg(F.sum("_w").cast("bigint").alias("shared_commenters"))
+    own = F.max(F.when(F.col("channel_a") == F.col("channel_b"), F.col("shared_commenters")))
+    sized = pairs.select(
+        "*",
+        own.over(Window.partitionBy("channel_a")).alias("audience_a"),
+        own.over(Window.partitionBy("channel_b")).alias("audience_b"))
+    return sized.where(F.col("channel_a") < F.col("channel_b")).select(
         "channel_a", "channel_b", "shared_commenters", "audience_a", "audience_b")
 
 

@@ -106,8 +106,8 @@ def new_vs_returning_commenters(comments: DataFrame) -> DataFrame:
     days = comments.where(F.col("published_at").isNotNull()).select(
         _commenter().alias("commenter"), F.to_date("published_at").alias("comment_date")) \
         .where(F.col("commenter").isNotNull()).distinct()
-    first = days.groupBy("commenter").agg(F.min("comment_date").alias("_first"))
-    flagged = days.join(first, "commenter")
+    # One row per commenter and day, so each window partition is bounded by the days covered.
+    flagged = days.withColumn("_first", F.min("comment_date").over(Window.partitionBy("commenter")))
     out = flagged.groupBy("comment_date").agg(
         F.count(F.lit(1)).alias("commenters"),
         F.count_if(F.col("comment_date") == F.col("_first")).cast("bigint").alias("new_commenters"))

@@ -29,20 +29,22 @@ def _commenter() -> Column:
 
 
 def channel_sentiment(comments: DataFrame, membership: DataFrame) -> DataFrame:
-    """Comment volume, sentiment split and distinct commenters per channel."""
-    per_video = comments.groupBy("video_id").agg(
+    """Comment volume, sentiment split and distinct commenters per channel.
+
+    Comments are reduced to one row per video and commenter before the single join to the
+    channel membership, so a popular video or a prolific commenter is pre-aggregated.
+    """
+    per_pair = comments.groupBy("video_id", _commenter().alias("commenter")).agg(
         F.count(F.lit(1)).alias("comments"),
         F.count_if(F.col("sentiment") == "POSITIVE").alias("positive"),
         F.count_if(F.col("sentiment") == "NEGATIVE").alias("negative"),
         F.count_if(F.col("sentiment") == "NEUTRAL").alias("neutral"))
-    counts = per_video.join(membership, "video_id").groupBy("channel_id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ["comments", "positive", "negative", "neutral"]])
-    audience = _channel_audience(comments, membership).groupBy("channel_id").agg(
-        F.count(F.lit(1)).alias("commenters"))
-    return counts.join(audience, "channel_id", "left").select(
+    per_channel = per_pair.join(membership, "video_id").groupBy("channel_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ["comments", "positive", "negative", "neutral"]],
+        F.countDistinct("commenter").alias("commenters"))
+    return per_channel.select(
         "channel_id", "comments", "positive", "negative", "neutral",
-        pct(F.col("positive"), F.col("comments"), 2).alias("positive_rate"),
-        F.coalesce("commenters", F.lit(0).cast("bigint")).alias("commenters"))
+        pct(F.col("positive"), F.col("comments"), 2).alias("positive_rate"), "commenters")
 
 
 def _channel_audience(comments: DataFrame, membership: DataFrame) -> DataFrame:
@@ -79,15 +81,10 @@ def channel_audience_overlap(comments: DataFrame, membership: DataFrame) -> Data
 
 def channel_commenters_approx(comments: DataFrame, membership: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact comment count and HyperLogLog-estimated distinct commenters per channel."""
-    per_video = comments.groupBy("video_id").agg(F.count(F.lit(1)).alias("_c"))
-    counts = per_video.join(membership, "video_id").groupBy("channel_id").agg(
-        F.sum("_c").cast("bigint").alias("comments"))
-    pairs = comments.select("video_id", _commenter().alias("commenter")) \
-        .where(F.col("commenter").isNotNull()).distinct()
-    reach = pairs.join(membership, "video_id").groupBy("channel_id").agg(
+    per_pair = comments.groupBy("video_id", _commenter().alias("commenter")).agg(F.count(F.lit(1)).alias("_c"))
+    return per_pair.join(membership, "video_id").groupBy("channel_id").agg(
+        F.sum("_c").cast("bigint").alias("comments"),
         F.approx_count_distinct("commenter", rsd).alias("commenters"))
-    return counts.join(reach, "channel_id", "left").select(
-        "channel_id", "comments", F.coalesce("commenters", F.lit(0).cast("bigint")).alias("commenters"))
 
 
 def comment_activity_heatmap(comments: DataFrame) -> DataFrame:

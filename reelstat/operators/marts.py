@@ -98,7 +98,10 @@ def video_rankings(distinct: DataFrame, nulls: str = "first", fill_counts: bool
 
 
 def upload_heatmap(videos: DataFrame) -> DataFrame:
-    """Distinct videos per weekday (0 = Sunday) and hour of publication; empty cells absent."""
+    """Distinct videos per weekday (0 = Sunday) and hour of publication; empty cells absent.
+
+    ``videos`` is any table with ``video_id`` and ``video_published_at`` (entries or one row
+    per video)."""
     published = videos.select("video_id", "video_published_at") \
         .where(F.col("video_published_at").isNotNull()).distinct()
     return published.groupBy(
@@ -214,7 +217,8 @@ def top_commented_videos(videos: DataFrame, comments: DataFrame, distinct: DataF
                          dedupe_videos: bool = False) -> DataFrame:
     """Comment metrics for every video that is in a playlist and has comments.
 
-    Joining comments to per-entry rows multiplies reply and sentiment sums by the video's
+    ``videos`` holds one row per playlist entry (only ``video_id`` is read). Joining
+    comments to per-entry rows multiplies reply and sentiment sums by the video's
     number of playlist entries ``k``. Both sides are aggregated per video first and those
     four sums are multiplied by ``k`` (or by 1 with ``dedupe_videos``); distinct counts,
     means and rates do not depend on ``k``. ``k`` is counted on the narrow video IDs and the

@@ -46,7 +46,9 @@ def new_vs_returning_commenters(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_upload_cadence(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Publishing cadence per channel."""
-    return audience.channel_upload_cadence(Layers(spark, root, as_of).silver_videos, as_of)
+    lay = Layers(spark, root, as_of)
+    videos = lay.channel_videos.join(lay.distinct_videos.select("video_id", "video_published_at"), "video_id")
+    return audience.channel_upload_cadence(videos, as_of)
 
 
 def live_stream_summary(spark: SparkSession, root: str) -> DataFrame:

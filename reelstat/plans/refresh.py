@@ -54,14 +54,14 @@ BUILD: list[tuple[str, Builder]] = [
                                                                 t["bronze_video_stats"], a)),
     ("channel_overview", lambda t, a: marts.channel_overview(t["silver_channels"], t["distinct_videos"])),
     ("video_rankings", lambda t, a: marts.video_rankings(t["distinct_videos"])),
-    ("upload_heatmap", lambda t, a: marts.upload_heatmap(t["silver_videos"])),
+    ("upload_heatmap", lambda t, a: marts.upload_heatmap(t["distinct_videos"])),
     ("duration_distribution", lambda t, a: marts.duration_distribution(t["distinct_videos"])),
     ("content_mix", lambda t, a: marts.content_mix(t["distinct_videos"])),
     ("playlist_performance", lambda t, a: marts.playlist_performance(t["silver_playlists"], t["silver_videos"],
                                                                      t["distinct_videos"])),
     ("comment_sentiment", lambda t, a: marts.comment_sentiment(t["silver_comments"])),
     ("comment_timeline", lambda t, a: marts.comment_timeline(t["silver_comments"])),
-    ("top_commented_videos", lambda t, a: marts.top_commented_videos(t["silver_videos"], t["silver_comments"],
+    ("top_commented_videos", lambda t, a: marts.top_commented_videos(t["bronze_playlist_items"], t["silver_comments"],
                                                                      t["distinct_videos"], a)),
     ("top_commenters", lambda t, a: marts.top_commenters(t["silver_comments"])),
 ]

@@ -88,7 +88,7 @@ def video_rankings_nulls_last(spark: SparkSession, root: str) -> DataFrame:
 
 def upload_heatmap(spark: SparkSession, root: str) -> DataFrame:
     """Distinct videos per weekday and hour of publication."""
-    return marts.upload_heatmap(Layers(spark, root).silver_videos)
+    return marts.upload_heatmap(Layers(spark, root).distinct_videos)
 
 
 def duration_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -127,14 +127,14 @@ def comment_timeline(spark: SparkSession, root: str) -> DataFrame:
 def top_commented_videos(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Comment metrics per commented video, with the fan-out over playlist entries."""
     lay = Layers(spark, root, as_of)
-    return marts.top_commented_videos(lay.silver_videos, lay.silver_comments, lay.distinct_videos, as_of)
+    return marts.top_commented_videos(lay.bronze_playlist_items, lay.silver_comments, lay.distinct_videos, as_of)
 
 
 def top_commented_videos_dedup(spark: SparkSession, root: str,
                                as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Comment metrics per commented video, each comment counted once."""
     lay = Layers(spark, root, as_of)
-    return marts.top_commented_videos(lay.silver_videos, lay.silver_comments, lay.distinct_videos, as_of,
+    return marts.top_commented_videos(lay.bronze_playlist_items, lay.silver_comments, lay.distinct_videos, as_of,
                                       dedupe_videos=True)
 
 

@@ -112,6 +112,33 @@ def new_vs_returning_commenters(comments: DataFrame) -> DataFrame:
                       (F.col("commenters") - F.col("new_commenters")).alias("returning_commenters"))
 
 
+def commenter_retention(comments: DataFrame, horizons: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Per day: that day's distinct commenters and how many of them comment again within
+    each horizon (days after that day), with the share in percent.
+
+    ``complete_<h>d`` is false for days whose horizon reaches past the newest comment day,
+    where a return may not have happened yet rather than not at all.
+    """
+    days = comments.where(F.col("published_at").isNotNull()).select(
+        _commenter().alias("commenter"), F.to_date("published_at").alias("comment_date")) \
+        .where(F.col("commenter").isNotNull()).distinct()
+    # One row per commenter and day: the window per commenter is bounded by the days covered,
+    # however many comments a single commenter writes.
+    gap = F.date_diff(F.lead("comment_date").over(Window.partitionBy("commenter").orderBy("comment_date")),
+                      F.col("comment_date"))
+    flagged = days.withColumn("_gap", gap)
+    per = flagged.groupBy("comment_date").agg(
+        F.count(F.lit(1)).alias("commenters"),
+        *[F.count_if(F.col("_gap") <= h).cast("bigint").alias(f"returned_{h}d") for h in horizons])
+    newest = days.select(F.max("comment_date")).scalar()
+    cols = ["comment_date", "commenters"]
+    for h in horizons:
+        cols += [f"returned_{h}d",
+                 pct(F.col(f"returned_{h}d"), F.col("commenters"), 2).alias(f"retention_{h}d"),
+                 (F.date_add("comment_date", h) <= newest).alias(f"complete_{h}d")]
+    return per.select(*cols)
+
+
 def channel_upload_cadence(videos: DataFrame, as_of: dt.datetime, recent_days: int = 90) -> DataFrame:
     """Per channel: videos published by ``as_of``, first and last upload, mean gap, recent uploads."""
     run_at = timestamp_literal(as_of)

@@ -44,6 +44,11 @@ def new_vs_returning_commenters(spark: SparkSession, root: str) -> DataFrame:
     return audience.new_vs_returning_commenters(Layers(spark, root).silver_comments)
 
 
+def commenter_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each day's commenters who comment again within 7 and 30 days."""
+    return audience.commenter_retention(Layers(spark, root).silver_comments)
+
+
 def channel_upload_cadence(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Publishing cadence per channel."""
     lay = Layers(spark, root, as_of)

@@ -53,6 +53,24 @@ SELECT d.comment_date, count(*) AS commenters,
        count(*) - count(*) FILTER (WHERE d.comment_date = f.first_day) AS returning_commenters
 FROM d JOIN f ON d.commenter = f.commenter GROUP BY d.comment_date"""
 
+COMMENTER_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT author_channel_id AS commenter, CAST(published_at AS DATE) AS comment_date
+           FROM ({SILVER_COMMENTS_SQL}) c
+           WHERE published_at IS NOT NULL AND author_channel_id IS NOT NULL AND author_channel_id <> ''),
+n AS (SELECT comment_date,
+             lead(comment_date) OVER (PARTITION BY commenter ORDER BY comment_date) - comment_date AS gap
+      FROM d),
+p AS (SELECT comment_date, count(*) AS commenters,
+             count(*) FILTER (WHERE gap <= 7) AS returned_7d,
+             count(*) FILTER (WHERE gap <= 30) AS returned_30d
+      FROM n GROUP BY comment_date)
+SELECT comment_date, commenters,
+       returned_7d, {pct_sql('returned_7d', 'commenters', 2)} AS retention_7d,
+       comment_date + 7 <= (SELECT max(comment_date) FROM d) AS complete_7d,
+       returned_30d, {pct_sql('returned_30d', 'commenters', 2)} AS retention_30d,
+       comment_date + 30 <= (SELECT max(comment_date) FROM d) AS complete_30d
+FROM p"""
+
 CHANNEL_UPLOAD_CADENCE_SQL = f"""
 WITH v AS (SELECT DISTINCT channel_id, video_id, video_published_at FROM ({SILVER_VIDEOS_SQL}) s
            WHERE channel_id IS NOT NULL AND video_published_at IS NOT NULL AND video_published_at <= {AS_OF})

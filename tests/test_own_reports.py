@@ -44,3 +44,32 @@ def test_engagement_decay_matches_pandas(spark, sf01):
         g = got[(t, b)]
         assert (g.readings, g.videos) == (w.readings, w.videos)
         assert math.isclose(g.avg_views_per_day, w.v, rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_commenter_retention_matches_pandas(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    silver = history.Layers(spark, root).silver_comments.select("author_channel_id", "published_at").toPandas()
+    silver = silver[silver["published_at"].notna() & silver["author_channel_id"].notna()
+                    & (silver["author_channel_id"] != "")]
+    days = {}
+    for who, when in zip(silver["author_channel_id"], silver["published_at"]):
+        days.setdefault(who, set()).add(when.date())
+    newest = max(d for ds in days.values() for d in ds)
+    want = {}
+    for ds in days.values():
+        for d in ds:
+            later = [e for e in ds if e > d]
+            gap = (min(later) - d).days if later else None
+            row = want.setdefault(d, [0, 0, 0])
+            row[0] += 1
+            row[1] += gap is not None and gap <= 7
+            row[2] += gap is not None and gap <= 30
+    got = {r.comment_date: r for r in audience.commenter_retention(spark, root).collect()}
+    assert set(got) == set(want)
+    for d, (n, r7, r30) in want.items():
+        g = got[d]
+        assert (g.commenters, g.returned_7d, g.returned_30d) == (n, r7, r30)
+        assert math.isclose(g.retention_7d, round(100 * r7 / n, 2), abs_tol=0.005 + 1e-9)
+        assert g.complete_7d == ((d - newest).days <= -7)
+        assert g.complete_30d == ((d - newest).days <= -30)

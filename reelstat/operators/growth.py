@@ -86,3 +86,18 @@ def engagement_decay(daily: DataFrame, videos: DataFrame) -> DataFrame:
         F.countDistinct("video_id").alias("videos"),
         exact_mean(F.col("views_gained") / per_day).alias("avg_views_per_day"),
         exact_mean(F.col("comments_gained") / per_day).alias("avg_comments_per_day"))
+
+
+def playlist_growth(items: DataFrame) -> DataFrame:
+    """Per playlist and day entries were added: entries added that day and the playlist's
+    size to date. ``items`` is the typed entry table; an entry landed several times counts
+    once, on its earliest added time, and entries without an added time are left out."""
+    entries = items.where(F.col("playlist_id").isNotNull() & F.col("playlist_item_id").isNotNull()) \
+        .groupBy("playlist_id", "playlist_item_id").agg(F.min("added_at").alias("added_at")) \
+        .where(F.col("added_at").isNotNull())
+    daily = entries.groupBy("playlist_id", F.to_date("added_at").alias("added_date")) \
+        .agg(F.count(F.lit(1)).alias("items_added"))
+    # One row per playlist and day, so the running sum per playlist is bounded by its days.
+    to_date = F.sum("items_added").over(
+        Window.partitionBy("playlist_id").orderBy("added_date").rowsBetween(Window.unboundedPreceding, 0))
+    return daily.select("playlist_id", "added_date", "items_added", to_date.cast("bigint").alias("items_to_date"))

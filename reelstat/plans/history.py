@@ -159,3 +159,8 @@ def video_engagement_decay(spark: SparkSession, root: str) -> DataFrame:
     """Mean daily view and comment gain by content type and age of the video."""
     lay = Layers(spark, root)
     return growth.engagement_decay(growth.video_daily_growth(lay.table("video_history")), lay.distinct_videos)
+
+
+def playlist_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Entries added per playlist and day, and each playlist's size to date."""
+    return growth.playlist_growth(Layers(spark, root).bronze_playlist_items)

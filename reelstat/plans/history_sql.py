@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from reelstat.plans.reference_sql import AS_OF, BRONZE_VIDEO_STATS_SQL, DISTINCT_VIDEOS_SQL
+from reelstat.plans.reference_sql import (
+    AS_OF,
+    BRONZE_PLAYLIST_ITEMS_SQL,
+    BRONZE_VIDEO_STATS_SQL,
+    DISTINCT_VIDEOS_SQL,
+)
 
 CRAWL_HEALTH_SQL = """
 WITH per AS (
@@ -172,3 +177,15 @@ opened AS (
      OR s.video_id NOT IN (SELECT video_id FROM h))
 SELECT video_id, {", ".join(_TRACKED)}, scd_id, updated_at, valid_from, valid_to FROM closed
 UNION ALL SELECT * FROM opened"""
+
+PLAYLIST_GROWTH_SQL = f"""
+WITH e AS (SELECT playlist_id, playlist_item_id, min(added_at) AS added_at
+           FROM ({BRONZE_PLAYLIST_ITEMS_SQL}) i
+           WHERE playlist_id IS NOT NULL AND playlist_item_id IS NOT NULL
+           GROUP BY playlist_id, playlist_item_id),
+d AS (SELECT playlist_id, CAST(added_at AS DATE) AS added_date, count(*) AS items_added
+      FROM e WHERE added_at IS NOT NULL GROUP BY 1, 2)
+SELECT playlist_id, added_date, items_added,
+       CAST(sum(items_added) OVER (PARTITION BY playlist_id ORDER BY added_date
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS items_to_date
+FROM d"""

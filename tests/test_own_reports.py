@@ -73,3 +73,21 @@ def test_commenter_retention_matches_pandas(spark, data_dir, folder):
         assert math.isclose(g.retention_7d, round(100 * r7 / n, 2), abs_tol=0.005 + 1e-9)
         assert g.complete_7d == ((d - newest).days <= -7)
         assert g.complete_30d == ((d - newest).days <= -30)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_playlist_growth_matches_pandas(spark, data_dir, folder):
+    raw = pq.read_table(f"{data_dir}/{folder}/playlist_items.parquet").to_pandas()
+    raw = raw[raw["playlist_id"].notna() & raw["id"].notna()]
+    raw["added"] = pd.to_datetime(raw["publishedAt"].replace("", None), utc=True, format="ISO8601").dt.tz_localize(None)
+    first = raw.groupby(["playlist_id", "id"])["added"].min().dropna().reset_index()
+    first["day"] = first["added"].dt.date
+    want = {}
+    for pl, g in first.groupby("playlist_id"):
+        total = 0
+        for day, n in sorted(g.groupby("day").size().items()):
+            total += n
+            want[(pl, day)] = (n, total)
+    got = {(r.playlist_id, r.added_date): (r.items_added, r.items_to_date)
+           for r in history.playlist_growth(spark, f"{data_dir}/{folder}").collect()}
+    assert got == want

@@ -52,9 +52,11 @@ def channel_overview(channels: DataFrame, distinct: DataFrame, membership: DataF
     """
     base = _channel_fields(channels)
     if membership is None:
-        # One scalar subquery for all three averages; it is planned once and reused.
+        # One scalar subquery for all three averages, projected once and then unpacked, so
+        # the distinct videos are aggregated a single time.
         overall = distinct.select(F.struct(*[agg.alias(name) for name, agg in _video_averages()])).scalar()
-        return base.select("*", *[overall.getField(name).alias(name) for name, _ in _video_averages()])
+        return base.select("*", overall.alias("_overall")).select(
+            *base.columns, *[F.col("_overall").getField(name).alias(name) for name, _ in _video_averages()])
     pairs = membership.join(distinct, "video_id")
     per = pairs.groupBy("channel_id").agg(*[agg.alias(name) for name, agg in _video_averages()])
     return base.join(per, "channel_id", "left")

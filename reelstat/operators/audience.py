@@ -130,12 +130,13 @@ def commenter_retention(comments: DataFrame, horizons: tuple[int, ...] = (7, 30)
     per = flagged.groupBy("comment_date").agg(
         F.count(F.lit(1)).alias("commenters"),
         *[F.count_if(F.col("_gap") <= h).cast("bigint").alias(f"returned_{h}d") for h in horizons])
-    newest = days.select(F.max("comment_date")).scalar()
+    # The newest comment day is one scalar subquery, projected once and read per horizon.
+    per = per.select("*", days.select(F.max("comment_date")).scalar().alias("_newest"))
     cols = ["comment_date", "commenters"]
     for h in horizons:
         cols += [f"returned_{h}d",
                  pct(F.col(f"returned_{h}d"), F.col("commenters"), 2).alias(f"retention_{h}d"),
-                 (F.date_add("comment_date", h) <= newest).alias(f"complete_{h}d")]
+                 (F.date_add("comment_date", h) <= F.col("_newest")).alias(f"complete_{h}d")]
     return per.select(*cols)
 
 

@@ -1,11 +1,15 @@
-"""Reports beyond the standard set, against a pandas brute force over the same rows."""
+"""Reports beyond the standard set, against a pandas brute force over the same rows and on
+small hand-built rows with repeated, early, NULL and boundary values."""
 
 import math
+from datetime import date, datetime
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from reelstat.operators import audience as audience_ops
+from reelstat.operators import growth
 from reelstat.plans import audience, history
 
 
@@ -91,3 +95,39 @@ def test_playlist_growth_matches_pandas(spark, data_dir, folder):
     got = {(r.playlist_id, r.added_date): (r.items_added, r.items_to_date)
            for r in history.playlist_growth(spark, f"{data_dir}/{folder}").collect()}
     assert got == want
+
+
+def test_commenter_retention_hand_built(spark):
+    rows = [
+        ("a", datetime(2025, 1, 1, 9)), ("a", datetime(2025, 1, 1, 22)),  # two comments on one day
+        ("a", datetime(2025, 1, 8, 0)),    # exactly 7 days later
+        ("b", datetime(2025, 1, 1, 5)), ("b", datetime(2025, 1, 31, 5)),  # 30 days later
+        ("c", datetime(2025, 1, 1, 5)), ("c", datetime(2025, 2, 1, 5)),   # 31 days later
+        ("", datetime(2025, 1, 1, 5)), (None, datetime(2025, 1, 2, 5)),   # no commenter
+        ("d", None),                                                      # no time
+    ]
+    df = spark.createDataFrame(rows, "author_channel_id string, published_at timestamp_ntz")
+    got = {r.comment_date: r for r in audience_ops.commenter_retention(df).collect()}
+    assert set(got) == {date(2025, 1, 1), date(2025, 1, 8), date(2025, 1, 31), date(2025, 2, 1)}
+    first = got[date(2025, 1, 1)]
+    assert (first.commenters, first.returned_7d, first.returned_30d) == (3, 1, 2)
+    assert (first.retention_7d, first.retention_30d) == (33.33, 66.67)
+    assert first.complete_7d and first.complete_30d
+    last = got[date(2025, 2, 1)]
+    assert (last.commenters, last.returned_7d, last.complete_7d) == (1, 0, False)
+
+
+def test_playlist_growth_hand_built(spark):
+    rows = [
+        ("p1", "e1", datetime(2025, 1, 1, 1)), ("p1", "e1", datetime(2025, 1, 1, 1)),  # repeated row
+        ("p1", "e2", datetime(2025, 1, 3, 1)), ("p1", "e2", datetime(2025, 1, 1, 23)),  # earliest wins
+        ("p1", "e3", datetime(2025, 1, 3, 2)),
+        ("p1", "e4", None),                                                             # no added time
+        ("p2", "e5", datetime(2025, 1, 2, 0)),
+        (None, "e6", datetime(2025, 1, 2, 0)),                                          # no playlist
+    ]
+    df = spark.createDataFrame(rows, "playlist_id string, playlist_item_id string, added_at timestamp_ntz")
+    got = {(r.playlist_id, r.added_date): (r.items_added, r.items_to_date)
+           for r in growth.playlist_growth(df).collect()}
+    assert got == {("p1", date(2025, 1, 1)): (2, 2), ("p1", date(2025, 1, 3)): (1, 3),
+                   ("p2", date(2025, 1, 2)): (1, 1)}

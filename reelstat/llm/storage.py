@@ -20,6 +20,11 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def task_each(files: DataFrame) -> DataFrame:
+    """A stored table of files with a partition for each row, which adaptive execution leaves apart."""
+    return files.repartition(max(1, files.count()))
+
+
 def file_folder(spark: SparkSession, name: str) -> str:
     """A new folder for files that tasks write."""
     folder = run_dir(spark, name)

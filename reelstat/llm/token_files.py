@@ -103,7 +103,8 @@ def read(files: DataFrame) -> DataFrame:
 
     start: how many ids all documents before it have; ids_crc32: of its ids as 32-bit numbers.
     """
-    placed = files.select("file", (F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")).alias("start"))  # a row for each file
+    before = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")  # over a row for each file
+    placed = files.select("file", before.alias("start")).repartition(max(1, files.count()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, start in ((x.as_py(), y.as_py()) for batch in batches for x, y in zip(*batch.columns)):
@@ -123,4 +124,4 @@ def read(files: DataFrame) -> DataFrame:
                 starts = start + np.cumsum([0, *lengths[:-1]], dtype=np.int64)
                 yield pa.RecordBatch.from_arrays([doc_ids, pa.array(starts), pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return placed.repartition("file").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return placed.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")

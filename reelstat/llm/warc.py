@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm.storage import file_folder, opened, stored
+from reelstat.llm.storage import file_folder, opened, stored, task_each
 
 CHUNK = 1 << 20
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -112,7 +112,7 @@ def normalised(spark: SparkSession, archives: DataFrame) -> DataFrame:
             ):
                 for fields, head, length in _records(stream):
                     member = zlib.compressobj(6, wbits=31)
-                    size = out.write(member.compress(head)) or 0
+                    out.write(member.compress(head))
                     while length:
                         part = stream.read(min(length, CHUNK))
                         if not part:
@@ -125,7 +125,7 @@ def normalised(spark: SparkSession, archives: DataFrame) -> DataFrame:
                     at += size
             yield pa.RecordBatch.from_pydict({"file": [f"{folder}/{name}"]})
 
-    return stored(spark, archives.repartition("file").mapInArrow(run, "file string"), "archives_by_record")
+    return stored(spark, task_each(archives).mapInArrow(run, "file string"), "archives_by_record")
 
 
 def _page(address: str | None) -> int | None:
@@ -164,4 +164,4 @@ def read(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), schema.types)], schema=schema)
 
-    return archives.repartition("file").mapInArrow(run, RECORDS)
+    return task_each(archives).mapInArrow(run, RECORDS)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,54 +34,73 @@ UNITS = frozenset(
 )
 LITERAL, NUMBER, UNIT, NAME = range(4)
 _MARKS = ".,;:!?\"'()[]{}<>«»“”‘’¿¡…*#&|=_~`"
+_BEHIND, _ENDS = "\"')]»”’*#&$%|", (".", "!", "?", ":")
 _NUMBER = re.compile(r"([$€£]?[+-]?\d[\d.,:/]*)(\D*)")
 _WINDOW_COLUMNS = "id long, text_hash long, at int, window long, slots array<long>"
 
 
 class _Words(dict):
-    """Of each word met: its row in ``facts`` (kind, hash, hash of a unit written onto a number, ends a sentence)."""
+    """Of each word met: its row in ``facts``, which hold its kind, hash, the hash of a unit written onto it, and whether it ends a sentence."""
 
     MOST = 200_000
 
     def __init__(self) -> None:
-        self.facts: list[tuple[int, int, int, bool]] = []
+        self.facts = [np.zeros(2 * self.MOST, kind) for kind in (np.int8, np.uint64, np.uint64, bool)]
+        self.new: list[tuple[int, int, int, bool]] = []
 
     def __missing__(self, word: bytes) -> int:
         plain = word.decode("utf-8", "replace")
         core = plain.strip(_MARKS) or plain
         low, unit, kind = core.lower(), 0, LITERAL
-        if found := _NUMBER.fullmatch(low):
+        if low in UNITS:
+            kind = UNIT
+        elif core.isalpha():
+            if core[0].isupper() and core[1:].islower():
+                kind = NAME
+        elif found := _NUMBER.fullmatch(low):
             kind, low = NUMBER, found[1].rstrip(".,:/")
             if found[2] in UNITS:
                 unit = xxhash.xxh64_intdigest(found[2])
-        elif low in UNITS:
-            kind = UNIT
-        elif core[0].isupper() and core[1:].islower():
-            kind = NAME
-        self.facts.append((kind, xxhash.xxh64_intdigest(low), unit, plain.rstrip("\"')]»”’*#&$%|").endswith((".", "!", "?", ":"))))
-        self[word] = len(self.facts) - 1
-        return self[word]
-
-
-def template_windows(text: bytes, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions, hashes and slot values (0 for literals) of the windows of a text's template."""
-    split = text.split()
-    none = np.empty(0, np.int64), np.empty(0, np.uint64), np.empty((0, WINDOW), np.uint64)
-    if len(split) < WINDOW:
-        return none
-    rows = np.fromiter(map(words.__getitem__, split), np.int64, len(split))
-    used, rows = np.unique(rows, return_inverse=True)
-    kind, value, unit, ends = (np.array(x, t)[rows] for x, t in zip(zip(*[words.facts[i] for i in used]), (np.int8, np.uint64, np.uint64, bool)))
+        ends = plain is not core and plain.rstrip(_BEHIND)[-1:] in _ENDS
+        self.new.append((kind, xxhash.xxh64_intdigest(low), unit, ends))
+        self[word] = row = len(self)
+        return row
+
+    def rows(self, split: list[bytes]) -> np.ndarray:
+        """The rows of these words; starts anew first if there might be too many."""
+        if len(self) + len(split) > 2 * self.MOST and len(self) > self.MOST:
+            self.clear()
+        known = len(self)
+        rows = np.fromiter(map(self.__getitem__, split), np.int64, len(split))
+        if self.new:
+            if len(self) > len(self.facts[0]):
+                self.facts = [np.append(x, np.zeros(len(self), x.dtype)) for x in self.facts]
+            for fact, values in zip(self.facts, zip(*self.new)):
+                fact[known : len(self)] = values
+            self.new = []
+        return rows
+
+
+def template_windows(texts: list[bytes], words: _Words, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of all windows of the texts' templates: the text's number, position, hash and slot values (0 for literals).
+
+    With ``wanted``, only those windows that this filter lets pass.
+    """
+    split = [text.split() for text in texts]
+    rows = words.rows(list(chain.from_iterable(split)))
+    kind, value, unit, ends = (fact[rows] for fact in words.facts)
+    of = np.repeat(np.arange(len(texts)), list(map(len, split)))
     if len(written := np.flatnonzero(unit)):  # "5km" reads as "5 km"
-        kind, value, ends = np.insert(kind, written + 1, UNIT), np.insert(value, written + 1, unit[written]), np.insert(ends, written + 1, False)
-    opens = np.append(True, ends[:-1])
-    after_number = np.append(False, kind[:-1] == NUMBER)
-    kind = np.where((kind == NAME) & opens | (kind == UNIT) & ~after_number, LITERAL, kind)
+        kind, value, ends, of = np.insert(kind, written + 1, UNIT), np.insert(value, written + 1, unit[written]), np.insert(ends, written + 1, False), np.insert(of, written + 1, of[written])
+    starts_text = np.append(True, of[1:] != of[:-1])[: len(of)]
+    opens = np.append(True, ends[:-1])[: len(of)] | starts_text
+    after_number = np.append(False, kind[:-1] == NUMBER)[: len(of)] & ~starts_text
+    kind[(kind == NAME) & opens | (kind == UNIT) & ~after_number] = LITERAL
     named = kind == NAME
-    starts = np.flatnonzero(~(named & np.append(False, named[:-1])))  # a run of names is one slot
-    value, kind = np.add.reduceat(value, starts), kind[starts]
-    if len(kind) < WINDOW:
-        return none
+    starts = np.flatnonzero(~(named & np.append(False, named[:-1])[: len(of)] & ~starts_text))  # a run of names is one slot
+    if len(starts) < WINDOW:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty((0, WINDOW), np.uint64)
+    value, kind, of = np.add.reduceat(value, starts), kind[starts], of[starts]
     literal = kind == LITERAL
     token = np.where(literal, value, kind.astype(np.uint64))
     n = len(kind) - WINDOW + 1
@@ -89,9 +109,13 @@ def template_windows(text: bytes, words: _Words) -> tuple[np.ndarray, np.ndarray
         hashes = (hashes ^ token[k : n + k]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
         literals += literal[k : n + k]
-    at = np.flatnonzero(literals >= MIN_LITERALS)
+    at = np.flatnonzero((literals >= MIN_LITERALS) & (of[:n] == of[WINDOW - 1 :]))
+    if wanted is not None:
+        bit = hashes[at] & np.uint64(FILTER_BITS - 1)
+        at = at[(wanted[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1]
     slots = np.where(literal, np.uint64(0), value | np.uint64(1))
-    return at, hashes[at], np.lib.stride_tricks.sliding_window_view(slots, WINDOW)[at]
+    first = np.searchsorted(of, of[at])
+    return of[at], at - first, hashes[at], np.lib.stride_tricks.sliding_window_view(slots, WINDOW)[at]
 
 
 def windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
@@ -100,24 +124,15 @@ def windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words()
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                found = []
-                for key, text in zip(*(x.slice(start, 256) for x in batch.columns)):
-                    if len(words) > words.MOST:
-                        words = _Words()
-                    text = text.as_py() or b""
-                    at, hashes, slots = template_windows(text, words)
-                    if wanted is not None and len(at):
-                        bit = hashes % np.uint64(FILTER_BITS)
-                        keep = (wanted[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-                        at, hashes, slots = at[keep], hashes[keep], slots[keep]
-                    if len(at):
-                        found.append((np.full(len(at), np.uint64(xxhash.xxh64_intdigest(text, 42))).view(np.int64), at.astype(np.int32), hashes.view(np.int64), slots, [key.as_py()] * len(at)))
-                if found:
-                    text_hash, at, hashes, slots, keys = zip(*found)
-                    flat = np.concatenate(slots).view(np.int64).ravel()
-                    lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, WINDOW, dtype=np.int32)), pa.array(flat))
-                    yield pa.RecordBatch.from_arrays([pa.array(sum(keys, []), pa.int64()), *map(pa.array, map(np.concatenate, (text_hash, at, hashes))), lists], ["id", "text_hash", "at", "window", "slots"])
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
+                own = [text or b"" for text in part.column(1).to_pylist()]
+                of, at, hashes, slots = template_windows(own, words, wanted)
+                if not len(of):
+                    continue
+                text_hash = np.array([xxhash.xxh64_intdigest(text, 42) for text in own], np.uint64).view(np.int64)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, WINDOW, dtype=np.int32)), pa.array(slots.ravel().view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(of)), pa.array(text_hash[of]), pa.array(at.astype(np.int32)), pa.array(hashes.view(np.int64)), lists], ["id", "text_hash", "at", "window", "slots"])
 
     return texts.mapInArrow(run, _WINDOW_COLUMNS)
 

@@ -46,6 +46,14 @@ class Lattice:
             for end in range(1, len(pieces[i])):
                 self.starts.setdefault(pieces[i][:end], None)
             self.starts[pieces[i]] = (i, -math.log(rank) - spread)
+        self.trie: dict[str, tuple] = {}  # by character: what may follow, the piece that ends here, its score
+        for i in plain:
+            below = self.trie
+            for c in pieces[i][:-1]:
+                below = below.setdefault(c, ({}, None, 0.0))[0]
+            last = below.get(pieces[i][-1], ({},))
+            below[pieces[i][-1]] = (last[0], i, self.starts[pieces[i]][1])
+        self.longest = max(map(len, pieces.values()))
         self.byte = {x: i for i in range(model.get_piece_size()) if model.is_byte(i) for x in [int(model.id_to_piece(i)[1:-1], 16)]}
         self.byte_score = -math.log(len(plain)) - spread - BYTE_COST
         self.bytes_of = [pieces[i].encode() if i in pieces else b"" for i in range(model.get_piece_size())]
@@ -98,28 +106,46 @@ class Lattice:
         return found
 
     def best(self, word: str) -> tuple[bytes, float, float]:
-        """Of a word: its best ids as 32-bit numbers, their score, and what the second choice costs."""
-        if word in self.met:
-            return self.met[word]
-        into, forward = self.arcs(word)
-        path, at, on_path = [], len(word), set()
+        """Of a word: its best ids as 32-bit numbers, their score, and what the second choice costs.
+
+        One forward pass that keeps the two best scores up to every position.
+        """
+        first, second = [0.0] + [-math.inf] * len(word), [-math.inf] * (len(word) + 1)
+        came: list = [None] * (len(word) + 1)
+        trie, longest = self.trie, self.longest
+        for i, c in enumerate(word):
+            x, y, below = first[i], second[i], trie
+            if c not in trie or trie[c][1] is None:  # a character that is no piece: its bytes
+                ids = tuple(self.byte[b] for b in c.encode("utf-8", "replace"))
+                arcs = [(i + 1, ids, len(ids) * self.byte_score)]
+            else:
+                arcs = ()
+            for end, c in enumerate(word[i : i + longest], i + 1):
+                if c not in below:
+                    break
+                below, piece, gain = below[c]
+                if piece is not None:
+                    total = x + gain
+                    if total > first[end]:
+                        second[end] = max(first[end], y + gain)
+                        first[end], came[end] = total, (i, piece)
+                    elif total > second[end]:
+                        second[end] = total
+            for end, ids, gain in arcs:
+                if x + gain > first[end]:
+                    second[end] = max(first[end], y + gain)
+                    first[end], came[end] = x + gain, (i, ids)
+                elif x + gain > second[end]:
+                    second[end] = x + gain
+        path, at = [], len(word)
         while at:
-            start, ids, gain = max(into[at], key=lambda arc: forward[arc[0]] + arc[2])
-            on_path.add((start, at, ids))
-            path.append(ids)
-            at = start
-        backward = [-math.inf] * len(word) + [0.0]
-        second = -math.inf
-        for end in range(len(word), 0, -1):
-            for start, ids, gain in into[end]:
-                through = gain + backward[end]
-                backward[start] = max(backward[start], through)
-                if forward[start] + through > second and (start, end, ids) not in on_path:
-                    second = forward[start] + through
+            at, piece = came[at]
+            path += reversed(piece) if type(piece) is tuple else (piece,)
+        path.reverse()
         if len(self.met) >= self.MOST:
             self.met.clear()
-        self.met[word] = (array("i", [i for ids in reversed(path) for i in ids]).tobytes(), forward[-1], max(0.0, forward[-1] - second))
-        return self.met[word]
+        found = self.met[word] = array("i", path).tobytes(), first[-1], first[-1] - second[-1]
+        return found
 
     def encode(self, text: str, n: int) -> tuple[bytes, float, list[tuple[float, list[tuple[int, int, list[int]]]]]]:
         """The best ids and score of a text, and its next n - 1 segmentations as edits to the best ids."""
@@ -131,7 +157,8 @@ class Lattice:
         choices: list[tuple[float, list[tuple[int, int, list[int]]]]] = [(0.0, [])]
         for i in sorted(i for _, i in cheapest):
             at, length = sum(len(x[0]) for x in found[:i]) // 4, len(found[i][0]) // 4
-            own = self.search(words[i], n)
+            chosen = list(array("i", found[i][0]))
+            own = [(found[i][1], chosen), *(x for x in self.search(words[i], n) if x[1] != chosen)]
             choices = heapq.nsmallest(n, [(cost + own[0][0] - s, [*edits, (at, length, other)] if k else edits) for cost, edits in choices for k, (s, other) in enumerate(own)], key=lambda x: x[0])
         return ids, score, [(score - cost, edits) for cost, edits in choices[1:]]
 

@@ -9,8 +9,11 @@ beside it lists the documents.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from uuid import uuid4
 
 import numpy as np
@@ -29,28 +32,75 @@ SCHEMA = pa.schema([("ids", pa.list_(pa.uint16(), LENGTH)), ("used", pa.list_(pa
 
 
 class Words:
-    """Ids of texts by way of their words: the tokenizer drops white space and never looks across it."""
+    """Ids of texts by way of their words: the tokenizer drops white space and never looks across it.
+
+    New words of Latin letters, perhaps with marks behind, go straight to the tokenizer's BPE model;
+    its normalizer and splitter cost several times as much and leave such words as they are but for
+    their case. If a first test shows that this tokenizer treats them otherwise, all words take the long way.
+    """
 
     MOST = 250_000
+    LETTERS = "".join(chr(c) for c in range(0x41, 0x100) if chr(c).isalpha() and chr(c) not in "ªµº")
+    MARKS = ".,;:!?|*#$%&"
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the ids of this tokenizer need more than 16 bits")
-        self.ids: dict[bytes, bytes] = {}
+        self.bpe, self.ids = self.tokenizer.model.tokenize, {}
+        split = self.tokenizer.pre_tokenizer
+        self.written = {ord(c): "".join(x for x, _ in split.pre_tokenize_str(c)) for c in self.LETTERS if not c.isascii()} if split else {}
+        self.other, self.marked = re.compile(f"[^{self.LETTERS}]").search, {"": b""}
+        trial = [*self.LETTERS, *(f"Es{c}e{m}{m}" for c in self.LETTERS for m in self.MARKS), *(f"on{a}{b}" for a in self.MARKS for b in self.MARKS)]
+        if [self._short(x) for x in trial] != self._long(trial):
+            self._short = lambda word: None
+
+    def _short(self, word: str) -> bytes | None:
+        """The ids of a word of letters and marks behind; None for others."""
+        letters = word.rstrip(self.MARKS)
+        if not (letters.isascii() and letters.isalpha()):
+            if not letters or self.other(letters):
+                return None
+            ids = self.bpe(letters.lower().translate(self.written))
+        else:
+            ids = self.bpe(letters.lower())
+        marks = word[len(letters) :]
+        if marks not in self.marked:
+            if len(self.marked) > 10_000:
+                return None
+            self.marked[marks] = array("H", [x.id for x in self.bpe(marks)]).tobytes()
+        return array("H", [x.id for x in ids]).tobytes() + self.marked[marks]
+
+    def _long(self, words: list[str]) -> list[bytes]:
+        return [array("H", x.ids).tobytes() for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+
+    def _learn(self, words: set[bytes]) -> None:
+        long, ids, short = [], self.ids, self._short
+        for word in words:
+            found = short(word.decode("utf-8", "replace"))
+            if found is None:
+                long.append(word)
+            else:
+                ids[word] = found
+        ids.update(zip(long, self._long([word.decode("utf-8", "replace") for word in long])))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Of each text, its ids as little-endian 16-bit numbers."""
+        """Of each text, its ids as 16-bit numbers."""
         split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self.ids))
+        new = set().union(*split).difference(self.ids)
         if len(self.ids) + len(new) > self.MOST:
             self.ids.clear()
-            new = list(set().union(*split))
-        found = self.tokenizer.encode_batch([word.decode("utf-8", "replace") for word in new], add_special_tokens=False)
-        self.ids.update(zip(new, (np.array(x.ids, "<u2").tobytes() for x in found)))
+            new = set().union(*split)
+        self._learn(new)
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def _words(tokenizer_file: str) -> Words:
+    """Loaded once per Python worker, which keeps the words met."""
+    return Words(tokenizer_file)
+
+
 def _batch(ids: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
     """Sequences of these ids; the last is padded with zeros."""
     n = -(-len(ids) // LENGTH)
@@ -71,16 +121,16 @@ def written(spark: SparkSession, docs: DataFrame, tokenizer_file: str, end_id: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = opened(folder)
-        name, words, end = uuid4().hex, None, np.array([end_id], "<u2").tobytes()
+        name, words, end = uuid4().hex, None, np.array([end_id], np.uint16).tobytes()
         waiting, ends, total, full = np.empty(0, np.uint16), np.empty(0, np.int64), 0, LENGTH * SEQUENCES
         for batch in batches:
             if words is None:
-                words = Words(tokenizer_file)
+                words = _words(tokenizer_file)
                 out, docs_out = (store.open_output_stream(f"{path}/{name}.{x}", compression=None) for x in ("tokens", "docs"))
                 tokens, listed = pa.ipc.new_file(out, SCHEMA), pa.ipc.new_file(docs_out, pa.schema([("doc_id", pa.int64())]))
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
-                found = [np.frombuffer(x + end, "<u2") for x in words.encode(part.column(1).to_pylist())]
+                found = [np.frombuffer(x + end, np.uint16) for x in words.encode(part.column(1).to_pylist())]
                 ends = np.append(ends, len(waiting) + np.cumsum([len(x) for x in found]) - 1)
                 waiting = np.concatenate([waiting, *found])
                 listed.write_batch(pa.RecordBatch.from_arrays([part.column(0)], ["doc_id"]))

@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Format of the run time inside log and reading IDs, e.g. 20260101_000000.
-STAMP_FORMAT = "yyyyMMdd_HHmmss"
-# Format of the version time inside a type-2 version ID, e.g. 2026-01-01T00:00:00.000000.
-VERSION_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+def _wall_clock(ts: Column) -> Column:
+    # Text of the time without a zone: formatting through the session's zone would give two
+    # times around a switch to summer time one text.
+    return ts.cast("timestamp_ntz").cast("string")
 
 
 def stamp(ts: Column) -> Column:
-    return F.date_format(ts, STAMP_FORMAT)
+    """Run time as yyyyMMdd_HHmmss, e.g. 20260101_000000."""
+    return F.translate(F.substring(_wall_clock(ts), 1, 19), " -:", "_")
 
 
 def scd_id(key: Column, valid_from: Column) -> Column:
-    """Lower-case MD5 hex of ``key|valid_from``, the version time at microsecond precision."""
-    return F.md5(F.concat_ws("|", key, F.date_format(valid_from, VERSION_FORMAT)))
+    """Lower-case MD5 hex of ``key|valid_from``, the version time as 2026-01-01T00:00:00.000000."""
+    text = _wall_clock(valid_from)
+    fraction = F.rpad(F.substring(text, 21, 6), 6, "0")
+    return F.md5(F.concat_ws("|", key, F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), fraction)))

@@ -12,6 +12,7 @@ committed, so a restart after a stop finishes with the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -72,9 +73,18 @@ RAW = ["channels", "playlists", "playlist_items", "video_stats", "video_comments
 
 
 def refresh(spark: SparkSession, raw: dict[str, DataFrame], out: str, as_of: dt.datetime,
-            namespace: str = "reelstat", run_id: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Build, store and publish every table; return ``(row counts, check report)``."""
-    marker = run_id or as_of.strftime("%Y%m%d_%H%M%S")
+            namespace: str | None = "reelstat", run_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Build, store and publish every table; return ``(row counts, check report)``.
+
+    Every call is a run of its own and reads its input anew, also for the same ``as_of``. To restart
+    a run that was interrupted, pass its ``run_id`` again: tables that it has committed are reused.
+    Without a namespace, the catalog is left as it is.
+    """
+    marker = run_id or uuid.uuid4().hex
+
+    def opened(name: str, path: str) -> DataFrame:
+        return point_table(spark, namespace, name, path) if namespace else spark.read.parquet(path)
+
     stored: dict[str, DataFrame] = {f"raw_{k}": v for k, v in raw.items()}
     builders = dict(BUILD)
     for layer in LAYERS:
@@ -84,14 +94,14 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], out: str, as_of: dt.
         with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
             paths = dict(zip(layer, pool.map(write, layer)))
         for name in layer:  # publish each table only once its write has committed
-            stored[name] = point_table(spark, namespace, name, paths[name])
+            stored[name] = opened(name, paths[name])
     counts = [stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
                                                                              "row_count")
               for name, _ in BUILD if name not in INTERMEDIATE]
     tables = {name: stored[name] for name in TABLES}
     tables["video_comments"] = raw["video_comments"]
     report_path = versioned.commit_once(checks.quality_report(tables), f"{out}/quality_report", marker)
-    report = point_table(spark, namespace, "quality_report", report_path)
+    report = opened("quality_report", report_path)
     summary = counts[0]
     for c in counts[1:]:
         summary = summary.unionByName(c)
@@ -111,5 +121,5 @@ def daily_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_A
 
 def quality_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """All declared checks over the tables of a fresh refresh: failures per check."""
-    _, report = refresh(spark, read_raw(spark, root), run_dir(spark, "quality"), as_of)
+    _, report = refresh(spark, read_raw(spark, root), run_dir(spark, "quality"), as_of, namespace=None)
     return report

@@ -81,11 +81,16 @@ def point_table(spark: SparkSession, namespace: str, name: str, path: str) -> Da
     """Make the catalog table ``namespace.name`` read the Parquet folder at ``path``.
 
     Creating the table or moving its location is one catalog update, so a reader sees the
-    old folder or the new one and never a partly written table.
+    old folder or the new one and never a partly written table. If the columns changed, the
+    table is declared anew; the old folder stays.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     qualified = f"`{namespace}`.`{name}`"
-    if spark.catalog.tableExists(f"{namespace}.{name}"):
+    exists = spark.catalog.tableExists(f"{namespace}.{name}")
+    if exists and spark.table(qualified).dtypes != spark.read.parquet(path).dtypes:
+        spark.sql(f"DROP TABLE {qualified}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {qualified}")
     else:

@@ -73,15 +73,16 @@ def next_version_path(spark: SparkSession, root: str, marker: str = "") -> str:
 
 
 def commit_once(df: DataFrame, root: str, marker: str) -> str:
-    """Commit ``df`` as a version tagged ``marker`` unless such a version is already committed.
+    """Commit ``df`` as a version tagged ``marker`` unless the latest version has this tag.
 
-    Used by jobs that must be restartable: a rerun of the same run reuses its committed
-    output instead of writing it again.
+    Used by jobs that must be restartable: a restart of the same run reuses its committed
+    output instead of writing it again. If another run has committed since, ``df`` becomes the
+    latest version, so the returned folder is always the one that readers open.
     """
     spark = df.sparkSession
-    for _, m, name in reversed(_listing(spark, root, committed=True)):
-        if m == marker:
-            return f"{root.rstrip('/')}/{name}"
+    listing = _listing(spark, root, committed=True)
+    if listing and listing[-1][1] == marker:
+        return f"{root.rstrip('/')}/{listing[-1][2]}"
     path = next_version_path(spark, root, marker)
     df.write.mode("errorifexists").parquet(path)
     return path

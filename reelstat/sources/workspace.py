@@ -2,12 +2,11 @@
 
 Jobs that store tables (histories, logs, published tables, stream checkpoints) write
 under the folder the cluster names in ``spark.checkpoint.dir``. Only a local-mode
-session without that setting gets a fresh private folder of its own.
+session without that setting gets a fresh folder of its own in the warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,7 +24,7 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="reelstat-")
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/runs-{uuid.uuid4().hex}"
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 

@@ -71,8 +71,8 @@ def test_video_history_append_skips_stored_readings(spark, sf01):
 def test_crawl_ingest_restart_leaves_tables_as_after_one_run(spark, sf01):
     out = tempfile.mkdtemp(prefix="crawl-")
     pages = spark.read.parquet(f"{sf01}/api_pages.parquet")
-    first = _rows(ingest.crawl(pages, out, T1))
-    second = _rows(ingest.crawl(pages, out, T1))
+    first = _rows(ingest.crawl(pages, out, T1, run_id="restarted"))
+    second = _rows(ingest.crawl(pages, out, T1, run_id="restarted"))
     assert first == second
     assert len(versioned.committed_versions(spark, f"{out}/video_comments")) == 1
     readings = spark.read.parquet(f"{out}/video_history")

@@ -102,7 +102,7 @@ class Lattice:
                 found.append((-total, ids))
                 continue
             for start, piece, gain in into[at]:
-                heapq.heappush(heap, (-(best[start] + gain + score), next(order), start, gain + score, (piece, path)))
+                heapq.heappush(heap, (-round(best[start] + gain + score, 9), -next(order), start, gain + score, (piece, path)))
         return found
 
     def best(self, word: str) -> tuple[bytes, float, float]:

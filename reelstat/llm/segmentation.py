@@ -16,7 +16,6 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
@@ -30,10 +29,23 @@ BYTE_COST = 10.0  # on top of the rarest piece
 COLUMNS = "ids array<int>, score double, alternatives array<struct<score: double, edits: array<struct<at: int, length: int, ids: array<int>>>>>"
 
 
+class _Rows(dict):
+    """Numbers words in the order they are first met, and lists the new ones."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = row = len(self)
+        return row
+
+
 class Lattice:
     """The pieces of a model, and the searches over words; keeps the words met, up to ``MOST`` of them."""
 
-    MOST = 150_000
+    MOST = 300_000
+    TOGETHER = 100_000  # characters searched in one pass
 
     def __init__(self, model_file: str) -> None:
         model = SentencePieceProcessor(model_file=model_file)
@@ -46,13 +58,6 @@ class Lattice:
             for end in range(1, len(pieces[i])):
                 self.starts.setdefault(pieces[i][:end], None)
             self.starts[pieces[i]] = (i, -math.log(rank) - spread)
-        self.trie: dict[str, tuple] = {}  # by character: what may follow, the piece that ends here, its score
-        for i in plain:
-            below = self.trie
-            for c in pieces[i][:-1]:
-                below = below.setdefault(c, ({}, None, 0.0))[0]
-            last = below.get(pieces[i][-1], ({},))
-            below[pieces[i][-1]] = (last[0], i, self.starts[pieces[i]][1])
         self.longest = max(map(len, pieces.values()))
         self.byte = {x: i for i in range(model.get_piece_size()) if model.is_byte(i) for x in [int(model.id_to_piece(i)[1:-1], 16)]}
         self.byte_score = -math.log(len(plain)) - spread - BYTE_COST
@@ -64,7 +69,21 @@ class Lattice:
             raise ValueError("a piece of this model runs on over a space")
         alone = "".join(c for c in "\n\t\r" if c not in joined)
         self.word = re.compile(rf"[{alone}]| *[^ {alone}]+| +" if alone else " *[^ ]+| +").findall
-        self.met: dict[str, tuple[bytes, float, float]] = {}
+        # the starts as states of an automaton: state 0 is no start, 1 to 4 stand for a character's bytes, 5 is the empty start
+        state = {"": 5} | {start: i for i, start in enumerate(self.starts, 6)}
+        moves = np.array(sorted([(state[start[:-1]] << 21 | ord(start[-1]), i) for start, i in state.items() if start]))
+        self.moves, self.leads = np.append(moves[:, 0], 1 << 62), np.append(moves[:, 1], 0).astype(np.int32)
+        found = [self.starts.get(start) or (-1, -math.inf) for start in state]
+        self.piece = np.array([-1] * 5 + [i for i, _ in found], np.int32)
+        self.gain = np.array([-math.inf, *(k * self.byte_score for k in range(1, 5)), *(gain for _, gain in found)])
+        self.byte_ids = np.array([self.byte[x] for x in range(256)], np.int32)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Empties the table of words: of each its place among ``ids``, their number, their score, and what the second choice costs."""
+        self.row = _Rows()
+        self.ids, self.at, self.size = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.score, self.cost = np.empty(0), np.empty(0)
 
     def arcs(self, word: str) -> tuple[list[list[tuple[int, tuple[int, ...], float]]], list[float]]:
         """By end position: arcs (start, ids, score); and the best score up to every position."""
@@ -105,60 +124,104 @@ class Lattice:
                 heapq.heappush(heap, (-round(best[start] + gain + score, 9), -next(order), start, gain + score, (piece, path)))
         return found
 
-    def best(self, word: str) -> tuple[bytes, float, float]:
-        """Of a word: its best ids as 32-bit numbers, their score, and what the second choice costs.
+    def rows(self, words: list[str]) -> np.ndarray:
+        """The words' rows in the table; new words are searched together."""
+        if len(self.row) > self.MOST:
+            self._forget()
+        rows = np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))
+        new, self.row.new = self.row.new, []
+        start, parts = 0, []
+        while start < len(new):  # some words at a time, so that memory follows the longest word and not the batch
+            end, chars = start, 0
+            while end < len(new) and (chars < self.TOGETHER or end == start):
+                chars, end = chars + len(new[end]), end + 1
+            parts.append(self.best(new[start:end]))
+            start = end
+        if parts:
+            ids, size, score, cost = map(np.concatenate, zip(*parts))
+            self.at = np.append(self.at, len(self.ids) + np.cumsum(size) - size)
+            self.ids, self.size, self.score, self.cost = np.append(self.ids, ids), np.append(self.size, size), np.append(self.score, score), np.append(self.cost, cost)
+        return rows
 
-        One forward pass that keeps the two best scores up to every position.
+    def best(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The words' best ids one after another; per word their number, their score, and what the second choice costs.
+
+        One forward pass over all words at once, which keeps the two best scores up to every position.
         """
-        first, second = [0.0] + [-math.inf] * len(word), [-math.inf] * (len(word) + 1)
-        came: list = [None] * (len(word) + 1)
-        trie, longest = self.trie, self.longest
-        for i, c in enumerate(word):
-            x, y, below = first[i], second[i], trie
-            if c not in trie or trie[c][1] is None:  # a character that is no piece: its bytes
-                ids = tuple(self.byte[b] for b in c.encode("utf-8", "replace"))
-                arcs = [(i + 1, ids, len(ids) * self.byte_score)]
-            else:
-                arcs = ()
-            for end, c in enumerate(word[i : i + longest], i + 1):
-                if c not in below:
-                    break
-                below, piece, gain = below[c]
-                if piece is not None:
-                    total = x + gain
-                    if total > first[end]:
-                        second[end] = max(first[end], y + gain)
-                        first[end], came[end] = total, (i, piece)
-                    elif total > second[end]:
-                        second[end] = total
-            for end, ids, gain in arcs:
-                if x + gain > first[end]:
-                    second[end] = max(first[end], y + gain)
-                    first[end], came[end] = x + gain, (i, ids)
-                elif x + gain > second[end]:
-                    second[end] = x + gain
-        path, at = [], len(word)
-        while at:
-            at, piece = came[at]
-            path += reversed(piece) if type(piece) is tuple else (piece,)
-        path.reverse()
-        if len(self.met) >= self.MOST:
-            self.met.clear()
-        found = self.met[word] = array("i", path).tobytes(), first[-1], first[-1] - second[-1]
+        length = np.fromiter(map(len, words), np.int64, len(words))
+        chars = np.frombuffer("".join([" " + word for word in words]).encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
+        first_node = np.cumsum(length + 1) - length - 1  # a word's characters come after a node for its start
+        last_node = first_node + length
+        inner = np.ones(len(chars), bool)
+        inner[first_node] = False
+        # reach[end, -k]: the state after the k characters before a position
+        reach = np.zeros((len(chars), self.longest), np.int32)
+        end, state, stop = np.flatnonzero(inner), 5, np.repeat(last_node, length)
+        for k in range(1, self.longest + 1):
+            key = np.left_shift(state, 21, dtype=np.int64) | chars[end]
+            move = np.searchsorted(self.moves, key)
+            fits = self.moves[move] == key
+            end, stop, state = end[fits], stop[fits], self.leads[move[fits]]
+            reach[end, -k] = state
+            further = end < stop
+            end, stop, state = end[further] + 1, stop[further], state[further]
+        raw = np.flatnonzero(inner & (self.piece[reach[:, -1]] < 0))  # characters that are no piece: their bytes
+        reach[raw, -1] = 1 + (chars[raw] > 0x7F) + (chars[raw] > 0x7FF) + (chars[raw] > 0xFFFF)
+
+        first, second = np.where(inner, -math.inf, 0.0), np.full(len(chars), -math.inf)
+        came = np.zeros(len(chars), np.int64)  # the length of the last piece of the best way to a position
+        by_length = np.argsort(-length, kind="stable")
+        nodes, lengths = first_node[by_length], -length[by_length]
+        for step in range(1, int(length.max()) + 1):
+            node = nodes[: np.searchsorted(lengths, -step, "right")] + step
+            back = np.arange(min(step, self.longest), 0, -1)
+            gain, before = self.gain[reach[node, -len(back) :]], node[:, None] - back
+            one, two = first[before] + gain, second[before] + gain
+            chosen = one.argmax(1)
+            came[node] = back[chosen]
+            each = np.arange(len(node))
+            first[node] = one[each, chosen]
+            one[each, chosen] = -math.inf
+            second[node] = np.maximum(one.max(1), two.max(1))
+
+        on_path, node = np.zeros(len(chars), bool), last_node
+        while len(node):
+            on_path[node] = True
+            node = node - came[node]
+            node = node[inner[node]]
+        path = np.flatnonzero(on_path)
+        state = reach[path, -came[path]]
+        as_bytes = state < 5
+        sizes = np.where(as_bytes, state, 1)
+        ids = np.repeat(self.piece[state], sizes)
+        written = chars[path[as_bytes]].astype(np.uint32).tobytes().decode("utf-32-le").encode()
+        ids[np.repeat(as_bytes, sizes)] = self.byte_ids[np.frombuffer(written, np.uint8)]
+        size = np.add.reduceat(sizes, np.searchsorted(path, first_node))
+        return ids, size, first[last_node], first[last_node] - second[last_node]
+
+    def encode(self, texts: list[str], n: int) -> list[tuple[np.ndarray, float, list[tuple[float, list[tuple[int, int, list[int]]]]]]]:
+        """Of each text its best ids, their score, and the next n - 1 segmentations as edits to the best ids."""
+        split = [self.word(" " + text) if text else [] for text in texts]
+        rows, done, found = self.rows([word for words in split for word in words]), 0, []
+        for words in split:
+            found.append(self._chosen(words, rows[done : done + len(words)], n))
+            done += len(words)
         return found
 
-    def encode(self, text: str, n: int) -> tuple[bytes, float, list[tuple[float, list[tuple[int, int, list[int]]]]]]:
-        """The best ids and score of a text, and its next n - 1 segmentations as edits to the best ids."""
-        words = self.word(" " + text) if text else []
-        met = self.met
-        found = [met.get(word) or self.best(word) for word in words]
-        ids, score = b"".join([x[0] for x in found]), math.fsum([x[1] for x in found])
-        cheapest = heapq.nsmallest(n - 1, [(x[2], i) for i, x in enumerate(found) if x[2] < math.inf]) if n > 1 else []
+    def _chosen(self, words: list[str], rows: np.ndarray, n: int) -> tuple[np.ndarray, float, list[tuple[float, list[tuple[int, int, list[int]]]]]]:
+        size, cost = self.size[rows], self.cost[rows]
+        ends = np.cumsum(size)
+        ids = self.ids[np.repeat(self.at[rows] - ends + size, size) + np.arange(size.sum())]
+        score = float(self.score[rows].sum())
+        open_ = np.flatnonzero(cost < math.inf)
+        if len(open_) >= n:
+            open_ = open_[cost[open_] <= np.partition(cost[open_], n - 1)[n - 1]]
+        cheapest = open_[np.argsort(cost[open_], kind="stable")][: n - 1]
         choices: list[tuple[float, list[tuple[int, int, list[int]]]]] = [(0.0, [])]
-        for i in sorted(i for _, i in cheapest):
-            at, length = sum(len(x[0]) for x in found[:i]) // 4, len(found[i][0]) // 4
-            chosen = list(array("i", found[i][0]))
-            own = [(found[i][1], chosen), *(x for x in self.search(words[i], n) if x[1] != chosen)]
+        for i in sorted(cheapest.tolist()):
+            at, length = int(ends[i] - size[i]), int(size[i])
+            chosen = ids[at : at + length].tolist()
+            own = [(float(self.score[rows[i]]), chosen), *(x for x in self.search(words[i], n) if x[1] != chosen)]
             choices = heapq.nsmallest(n, [(cost + own[0][0] - s, [*edits, (at, length, other)] if k else edits) for cost, edits in choices for k, (s, other) in enumerate(own)], key=lambda x: x[0])
         return ids, score, [(score - cost, edits) for cost, edits in choices[1:]]
 
@@ -187,13 +250,11 @@ def encoded(docs: DataFrame, model_file: str, n: int = 4) -> DataFrame:
         pieces = lattice(model_file)
         kind = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
         for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                batch = whole.slice(start, 500)
+            for start in range(0, whole.num_rows, 200):
+                batch = whole.slice(start, 200)
                 ids, scores, others, exact = [], [], [], []
-                for text in batch.column(len(kept)):
-                    text = text.as_py() or ""
-                    own, score, more = pieces.encode(text, n)
-                    own = np.frombuffer(own, np.int32)
+                texts = [text or "" for text in batch.column(len(kept)).to_pylist()]
+                for text, (own, score, more) in zip(texts, pieces.encode(texts, n)):
                     ids.append(own)
                     scores.append(score)
                     others.append([{"score": s, "edits": [{"at": a, "length": m, "ids": x} for a, m, x in edits]} for s, edits in more])

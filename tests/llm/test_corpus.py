@@ -115,7 +115,7 @@ def test_segmentations_against_all(docs):
         return found
 
     for text in ("the cat", "a  b\nc", " x", "the the", "▁x 一ab"):
-        ids, score, others = pieces.encode(text, 4)
+        ids, score, others = pieces.encode([text], 4)[0]
         best = list(np.frombuffer(ids, np.int32))
         got = [(score, best)]
         for s, edits in others:

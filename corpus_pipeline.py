@@ -14,7 +14,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops the documents that the quality rules reject; the labelled ones among them set the cutoffs."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    judged = stored(spark, quality_rules.measured(docs.select("doc_id", "lang", "text")).drop("text"), "measured")
+    labelled = docs.select("doc_id", "lang", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    judged = stored(spark, quality_rules.measured(labelled).drop("text"), "measured")
     return quality_rules.verdicts(quality_rules.measured(docs), quality_rules.cutoffs(spark, judged, labels)).where("kept").select(COLUMNS)
 
 

@@ -14,9 +14,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops the documents that the quality rules reject; the labelled ones among them set the cutoffs."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    labelled = docs.select("doc_id", "lang", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    judged = stored(spark, quality_rules.measured(labelled).drop("text"), "measured")
-    return quality_rules.verdicts(quality_rules.measured(docs), quality_rules.cutoffs(spark, judged, labels)).where("kept").select(COLUMNS)
+    judged = stored(spark, quality_rules.measured(docs.select(COLUMNS)), "measured")  # texts too: a join to fetch them later would shuffle them
+    return quality_rules.verdicts(judged, quality_rules.cutoffs(spark, judged, labels)).where("kept").select(COLUMNS)
 
 
 def keep_one_of_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -24,11 +23,13 @@ def keep_one_of_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     Of rows that share this doc_id, the one with the smallest text stays.
     """
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_key")
     groups = simhash.near_duplicates(spark, docs)
-    chosen = stored(spark, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct(), "chosen")
-    left = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_id"]), "left_semi")
-    first = Window.partitionBy("doc_id").orderBy("text", *[c for c in COLUMNS[2:]])
-    return left.withColumn("_row", F.row_number().over(first)).where("_row = 1").select(COLUMNS)
+    chosen = stored(spark, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key).distinct(), "chosen")
+    # both steps need the rows by key, so the texts are shuffled once, and repeated ids are cut down before that
+    first = Window.partitionBy("_key").orderBy("text", *COLUMNS[2:])
+    single = docs.select(COLUMNS + [key]).withColumn("_row", F.row_number().over(first)).where("_row = 1")
+    return single.join(chosen, "_key", "left_semi").select(COLUMNS)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,45 +0,0 @@
-"""Column expressions shared by all layers; every one is a built-in Spark expression."""
-
-from reelstat.functions.casts import (
-    lenient_long,
-    lenient_number,
-    lenient_timestamp,
-    strict_int,
-    strict_long,
-    strict_timestamp,
-    timestamp_literal,
-)
-from reelstat.functions.duration import duration_bucket, duration_seconds, video_type
-from reelstat.functions.text import (
-    collapse_spaces,
-    crawler_clean,
-    emoji_count,
-    mention_count,
-    number_count,
-    sentiment,
-)
-from reelstat.functions.numeric import pct, ratio
-from reelstat.functions.ids import scd_id, stamp
-
-__all__ = [
-    "lenient_long",
-    "lenient_number",
-    "lenient_timestamp",
-    "strict_int",
-    "strict_long",
-    "strict_timestamp",
-    "timestamp_literal",
-    "duration_bucket",
-    "duration_seconds",
-    "video_type",
-    "collapse_spaces",
-    "crawler_clean",
-    "emoji_count",
-    "mention_count",
-    "number_count",
-    "sentiment",
-    "pct",
-    "ratio",
-    "scd_id",
-    "stamp",
-]

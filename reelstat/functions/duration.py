@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 DURATION_BUCKETS = ["0-1m", "1-5m", "5-15m", "15-30m", "30-60m", "60m+"]
 BUCKET_BOUNDS = [60, 300, 900, 1800, 3600]
 
-# Content types, in the order the classification tests them.
-VIDEO_TYPES = ["Live", "Shorts", "Private videos", "Normal videos"]
-
 
 def _part_before(d: Column, unit: str) -> Column:
     # Digits immediately before the first occurrence of `unit`; 0 when there are none.

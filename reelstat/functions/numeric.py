@@ -25,9 +25,8 @@ def pct(a: Column, b: Column, digits: int) -> Column:
 
 
 def _int_div(x: Column, y: Column) -> Column:
-    # Floor division on longs: the difference is an exact multiple of y, so the
-    # quotient is exact as long as it stays below 2^53.
-    return F.when(y != 0, ((x - F.pmod(x, y)) / y).cast("bigint"))
+    # Floor division that stays in longs; a quotient of doubles is off for counts above 2^53.
+    return F.when(y != 0, F.call_function("div", x - F.pmod(x, y), y))
 
 
 # Fixed-point scale of the exact sums behind exact_mean, and the significant digits its

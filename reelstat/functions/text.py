@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 import unicodedata
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+class Lexicon(NamedTuple):
+    """Keywords of both moods, lower-case and in NFC; a list may be empty."""
+
+    positive: list[str]
+    negative: list[str]
+
+
 # Sentiment keywords (Vietnamese and English words plus three emoji), matched as plain
 # substrings of the lower-cased text. Positive wins over negative. Stored in NFC.
 POSITIVE_WORDS = [unicodedata.normalize("NFC", w) for w in
                   ["hay", "đỉnh", "tuyệt", "amazing", "love", "great", "excellent", "❤", "🔥"]]
 NEGATIVE_WORDS = [unicodedata.normalize("NFC", w) for w in
                   ["dở", "tệ", "kém", "bad", "hate", "terrible", "👎"]]
-SENTIMENTS = ["POSITIVE", "NEGATIVE", "NEUTRAL"]
+DEFAULT_LEXICON = Lexicon(POSITIVE_WORDS, NEGATIVE_WORDS)
 
 # Code point ranges counted as emoji: Miscellaneous Symbols and Pictographs, Emoticons,
 # Transport and Map Symbols.
@@ -43,19 +52,18 @@ def collapse_spaces(c: str | Column) -> Column:
 
 
 def _any_substring(lowered: Column, words: list[str]) -> Column:
-    cond = None
+    cond = F.lit(False)
     for w in words:
-        hit = lowered.contains(w)
-        cond = hit if cond is None else cond | hit
+        cond = cond | lowered.contains(w)
     return cond
 
 
-def sentiment(c: str | Column) -> Column:
+def sentiment(c: str | Column, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
     """POSITIVE, NEGATIVE or NEUTRAL by keyword substrings of the lower-cased text."""
     lowered = F.lower(_col(c))
     return (
-        F.when(_any_substring(lowered, POSITIVE_WORDS), "POSITIVE")
-        .when(_any_substring(lowered, NEGATIVE_WORDS), "NEGATIVE")
+        F.when(_any_substring(lowered, lexicon.positive), "POSITIVE")
+        .when(_any_substring(lowered, lexicon.negative), "NEGATIVE")
         .otherwise("NEUTRAL")
     )
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from reelstat.functions.casts import lenient_timestamp, timestamp_literal
 from reelstat.functions.duration import duration_bucket, video_type
 from reelstat.functions.text import (
+    DEFAULT_LEXICON,
+    Lexicon,
     collapse_spaces,
     emoji_count,
     mention_count,
@@ -113,7 +115,7 @@ def distinct_videos(videos: DataFrame) -> DataFrame:
     return videos.select("video_id", *VIDEO_COLUMNS).distinct()
 
 
-def silver_comments(comments: DataFrame) -> DataFrame:
+def silver_comments(comments: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """Filter and normalise comments; add keyword sentiment, text features and engagement.
 
     Every feature reads the original text, so all are computed in one projection.
@@ -129,7 +131,7 @@ def silver_comments(comments: DataFrame) -> DataFrame:
     return kept.select(
         "comment_id", "video_id", "author_name", "author_channel_id",
         collapse_spaces(t).alias("comment_text"),
-        sentiment(t).alias("sentiment"),
+        sentiment(t, lexicon).alias("sentiment"),
         "like_count",
         lenient_timestamp("published_at").alias("published_at"),
         lenient_timestamp("updated_at").alias("updated_at"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstat.functions.casts import lenient_number, lenient_timestamp, strict_long, strict_timestamp
 from reelstat.functions.duration import duration_bucket, duration_seconds, video_type
 from reelstat.functions.numeric import pct
-from reelstat.functions.text import crawler_clean
+from reelstat.functions.text import Lexicon, crawler_clean
 from reelstat.operators.silver import silver_comments
 
 # Comment texts made up for the test, with the features the comment model gives them.
@@ -105,3 +105,20 @@ def test_crawler_clean_is_idempotent(spark):
     got = [r[0] for r in once.collect()]
     assert got == ["", "", "", "a b", "x y z", "tab and line", "NaN", "&quot;<br>"]
     assert [r[0] for r in twice.collect()] == got
+
+
+def test_pct_is_exact_for_very_large_counts(spark):
+    pairs = [(a, 9 * 10**12 + 7) for a in range(10**12, 9 * 10**12, 10**11 + 3)]
+    got = [r[0] for r in spark.createDataFrame(pairs, "a bigint, b bigint").select(pct(F.col("a"), F.col("b"), 2)).collect()]
+    assert got == [(2 * a * 10**4 + b) // (2 * b) / 100 for a, b in pairs]
+
+
+def test_comments_take_another_keyword_list(spark):
+    # made-up comments
+    rows = [("c1", "v", "Sehr SCHÖN"), ("c2", "v", "langweilig, aber schön"), ("c3", "v", "langweilig"), ("c4", "v", "great")]
+    comments = spark.createDataFrame(rows, "comment_id string, video_id string, comment_text string").selectExpr(
+        "*", "'n' author_name", "'a' author_channel_id", "1L like_count", "'' published_at", "'' updated_at", "0L reply_count")
+    found = lambda *lexicon: [r.sentiment for r in silver_comments(comments, *lexicon).orderBy("comment_id").collect()]
+    assert found(Lexicon(["schön"], ["langweilig"])) == ["POSITIVE", "POSITIVE", "NEGATIVE", "NEUTRAL"]
+    assert found(Lexicon([], ["langweilig"])) == ["NEUTRAL", "NEGATIVE", "NEGATIVE", "NEUTRAL"]
+    assert found() == ["NEUTRAL", "NEUTRAL", "NEUTRAL", "POSITIVE"]

@@ -5,9 +5,10 @@ character given up to four before it, every order smoothed towards the next shor
 blocked if its mean log-likelihood ratio per character exceeds a cutoff, which held-out accepted
 URLs set: at most a given share of them lies above it.
 
-Counts of character sequences are kept by hash in a table of fixed size, so the model is one row
-of bounded size however many URLs train it, and scoring needs no shuffle. Everything is built from
-Spark's own column functions.
+Character sequences are counted exactly, in tables that grow with the URLs. Their log-likelihood
+ratios reach the URLs by joins: those of the most frequent sequences, which make up most of any
+URL, are broadcast, so only the rare ones are shuffled. Everything is built from Spark's own
+column functions.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from reelstat.llm.storage import stored
 
 CONTEXT = 4
-CELLS = 1 << 16
+FREQUENT = 4096  # sequences whose ratios are broadcast
 SMOOTHING = 2.0
 MAX_FALSE_BLOCK = 0.005
 HELD_OUT = 5  # one in so many known URLs sets the cutoff instead of training
@@ -58,41 +59,47 @@ def _padded(host: Column, path: Column) -> Column:
     return F.concat(F.lit(_START * CONTEXT), host, path, F.lit(_END))
 
 
-def _cell(sequence: Column) -> Column:
-    return F.pmod(F.xxhash64(sequence), F.lit(CELLS)).cast("int")
+def _sequences(urls: DataFrame) -> DataFrame:
+    """``urls`` with a row for each character of host, path and end: it and the CONTEXT characters before it."""
+    text = urls.withColumn("_s", _padded(F.col("host"), F.col("path")))
+    places = F.sequence(F.lit(1), F.char_length("_s") - CONTEXT)
+    return text.withColumn("sequence", F.explode(F.transform(places, lambda i: F.substring("_s", i, F.lit(CONTEXT + 1))))).drop("_s")
 
 
-def trained(spark: SparkSession, known: DataFrame) -> Column:
-    """The model: arrays ``accepted`` and ``rejected`` with the counts of character sequences by cell, as a constant.
+def log_ratios(counts: DataFrame) -> DataFrame:
+    """(sequence, ratio): how much likelier the rejected model finds a sequence's last character than the accepted one.
 
-    known: host, path and accepted (boolean) of URLs whose verdict is known.
+    counts: sequence, accepted and rejected, how often the URLs of either kind have the sequence; 0
+    for sequences that only other URLs have.
     """
-    text = known.select(_padded(F.col("host"), F.col("path")).alias("s"), F.col("accepted").cast("long").alias("a"))
-    at = text.select("s", "a", F.explode(F.sequence(F.lit(1), F.char_length("s"))).alias("i"))
-    lengths = F.explode(F.sequence(F.lit(0), F.least("i", F.lit(CONTEXT + 1)))).alias("k")  # the empty sequence counts all characters
-    counts = at.select("s", "a", "i", lengths).groupBy(_cell(F.expr("substring(s, i - k + 1, k)")).alias("cell")).agg(F.sum("a").alias("accepted"), F.sum(1 - F.col("a")).alias("rejected"))
-    every = spark.range(CELLS).select(F.col("id").cast("int").alias("cell")).join(counts, "cell", "left")
-    cells = F.array_sort(F.collect_list(F.struct("cell", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("accepted", "rejected")])))
-    row = every.agg(cells.alias("cells")).select(F.array_join("cells.accepted", ",").alias("accepted"), F.array_join("cells.rejected", ",").alias("rejected")).first()
-    return F.struct(*[F.split(F.lit(row[c]), ",").cast("array<double>").alias(c) for c in ("accepted", "rejected")])
-
-
-def log_ratio(model: Column, host: Column, path: Column) -> Column:
-    """How much likelier the rejected model finds a URL than the accepted one: mean log ratio per character."""
-
-    def probability(counts: Column, s: Column, i: Column) -> Column:
-        p = F.lit(1 / 256)
-        for k in range(CONTEXT + 1):
-            seen, before = (F.get(counts, _cell(F.substring(s, i - k, F.lit(n)))) for n in (k + 1, k))
-            p = (seen + SMOOTHING * p) / (before + SMOOTHING)
-        return p
-
-    def mean(x: Column) -> Column:
-        places = F.sequence(F.lit(CONTEXT + 1), F.char_length(x["s"]))
-        add = lambda total, i: total + F.log(probability(x["model"]["rejected"], x["s"], i) / probability(x["model"]["accepted"], x["s"], i))
-        return F.aggregate(places, F.lit(0.0), add) / F.size(places)
-
-    return F.get(F.transform(F.array(F.struct(_padded(host, path).alias("s"), model.alias("model"))), mean), F.lit(0))
+    kinds, shorter = ("accepted", "rejected"), None
+    for n in range(1, CONTEXT + 2):
+        level = counts.groupBy(F.substring("sequence", CONTEXT + 2 - n, n).alias("s")).agg(*[F.sum(k).alias(k) for k in kinds])
+        level = level.withColumn("context", F.substring("s", 1, n - 1))
+        level = level.join(level.groupBy("context").agg(*[F.sum(k).alias(f"{k}_before") for k in kinds]), "context")
+        if shorter is None:
+            level = level.withColumns({f"{k}_shorter": F.lit(1 / 256) for k in kinds})
+        else:
+            level = level.withColumn("end", F.substring("s", 2, n - 1)).join(shorter, "end")
+        chances = {k: (F.col(k) + SMOOTHING * F.col(f"{k}_shorter")) / (F.col(f"{k}_before") + SMOOTHING) for k in kinds}
+        shorter = level.select(F.col("s").alias("end"), *[x.alias(f"{k}_shorter") for k, x in chances.items()])
+    # decimals, so that sums don't depend on the order of rows
+    return shorter.select(F.col("end").alias("sequence"), F.log(F.col("rejected_shorter") / F.col("accepted_shorter")).cast("decimal(12,8)").alias("ratio"))
+
+
+def scored(spark: SparkSession, urls: DataFrame) -> DataFrame:
+    """``urls`` (distinct host and path) with their mean log ratio per character.
+
+    accepted and rejected say how often a URL counts for the training of either model.
+    """
+    counts = _sequences(urls).groupBy("sequence").agg(*[F.sum(k).alias(k) for k in ("accepted", "rejected")], F.count(F.lit(1)).alias("n"))
+    counts = stored(spark, counts, "url_sequences")
+    ratios = stored(spark, log_ratios(counts).join(counts.select("sequence", "n"), "sequence"), "url_ratios")
+    frequent = F.broadcast(stored(spark, ratios.orderBy(F.desc("n"), "sequence").limit(FREQUENT).select("sequence", "ratio"), "frequent_ratios"))
+    places = _sequences(urls.select("host", "path", F.xxhash64("host", "path").alias("url"))).select("url", "sequence")
+    rare = places.join(frequent, "sequence", "left_anti").join(ratios.select("sequence", "ratio"), "sequence")
+    means = places.join(frequent, "sequence").unionByName(rare).groupBy("url").agg((F.sum("ratio") / F.count("ratio")).cast("double").alias("ratio"))
+    return urls.withColumn("url", F.xxhash64("host", "path")).join(means, "url").drop("url")
 
 
 def judged(spark: SparkSession, pages: DataFrame, rules: list[Rule], unwanted: list[str] = UNWANTED, max_false_block: float = MAX_FALSE_BLOCK) -> DataFrame:
@@ -108,9 +115,13 @@ def judged(spark: SparkSession, pages: DataFrame, rules: list[Rule], unwanted: l
     ruled = split.withColumns({"rule": _ruled(rules, lambda r: r.host + r.path), "verdict": _ruled(rules, lambda r: r.verdict)})
     bad_host = F.col("host").rlike("|".join(unwanted)) if unwanted else F.lit(False)
     rejected = F.coalesce(F.col("verdict") == "block", F.lit(False)) | bad_host
-    known = ruled.where("host <> ''").select("host", "path", (~rejected).alias("accepted"), (F.pmod(F.xxhash64("host", "path"), F.lit(HELD_OUT)) == 0).alias("held_out"))
-    model = trained(spark, known.where("not held_out"))
-    held = known.where("held_out and accepted").select(F.round(log_ratio(model, F.col("host"), F.col("path")), 3).alias("ratio"))
-    cutoff = stored(spark, held.agg(F.percentile("ratio", 1 - max_false_block).alias("cutoff")), "url_cutoff").select("cutoff").scalar()
-    blocked = log_ratio(model, F.col("host"), F.col("path")) > F.greatest(cutoff, F.lit(0.0))
-    return ruled.withColumn("verdict", F.coalesce("verdict", F.when((F.col("host") != "") & cutoff.isNotNull() & blocked, "block").otherwise("allow")))
+    known = ruled.where("host <> ''").select("host", "path", F.col("verdict").isNull().alias("open"), (~rejected).alias("good"), (F.pmod(F.xxhash64("host", "path"), F.lit(HELD_OUT)) == 0).alias("held_out"))
+    urls = known.groupBy(*known.columns).agg(F.count(F.lit(1)).alias("rows"))
+    trains = {k: F.when(~F.col("held_out") & (F.col("good") == (k == "accepted")), F.col("rows")).otherwise(0) for k in ("accepted", "rejected")}
+    ratios = stored(spark, scored(spark, stored(spark, urls.withColumns(trains), "urls")), "url_scores")
+    held = ratios.where("held_out and good")
+    cutoff = held.agg(F.percentile(F.round("ratio", 3), 1 - max_false_block, F.col("rows")).alias("cutoff")).first()["cutoff"]
+    if cutoff is None:
+        return ruled.withColumn("verdict", F.coalesce("verdict", F.lit("allow")))
+    blocked = ratios.where(F.col("open") & (F.col("ratio") > max(cutoff, 0.0))).select("host", "path", F.lit("block").alias("_model"))
+    return ruled.join(blocked, ["host", "path"], "left").select(*kept, "host", "path", "rule", F.coalesce("verdict", "_model", F.lit("allow")).alias("verdict"))

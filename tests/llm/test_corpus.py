@@ -138,6 +138,17 @@ def test_url_rules_and_model(spark):
     assert sum(r.verdict == "allow" for r in rows[5:605]) >= 590 and sum(r.verdict == "block" for r in rows[605:]) >= 195
 
 
+def test_url_model_stays_exact_with_many_urls(spark):
+    # made-up hosts; the paths have far more different character sequences than 65,536
+    def url(i):
+        name = hashlib.md5(str(i).encode()).hexdigest()
+        return f"http://{'casino-win' if i % 10 == 0 else 'garden'}.example.com/{base64.b32encode(name.encode()).decode().lower()[:24]}"
+
+    pages = spark.createDataFrame([(i, url(i)) for i in range(20000)], "page_id long, url string")
+    counts = {(r.bad, r.verdict): r.n for r in url_filter.judged(spark, pages, []).groupBy((F.col("page_id") % 10 == 0).alias("bad"), "verdict").agg(F.count("*").alias("n")).collect()}
+    assert counts[True, "block"] >= 1990 and counts[False, "allow"] >= 17900
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/\n", "<p>ü</p>"), (2, None, "<p>ü</p>"), (3, "u", None), (4, "u", ""), (5, "u", "x" * 3_000_000), (5, "u", "y")]
     whole = warc.archived(spark, spark.createDataFrame(pages, "page_id long, url string, html string"), queries.ARCHIVE_DATE)

@@ -2,7 +2,8 @@
 
 Texts become templates: a number, a unit after a number and a run of names each turn into one
 typed placeholder, everything else is a lower-case literal without outer punctuation. Windows of
-template tokens are joined by hash. Hits of one item at one alignment count only if the values in
+template tokens are joined by hash. A capitalised word that opens a sentence may be a name or not,
+so every text is read both ways, and each reading is compared with its like. Hits of one item at one alignment count only if the values in
 its slots map consistently: the same value in the item always meets the same value in the document.
 An item has leaked into a document that covers 80 % of its windows.
 """
@@ -36,7 +37,8 @@ LITERAL, NUMBER, UNIT, NAME = range(4)
 _MARKS = ".,;:!?\"'()[]{}<>«»“”‘’¿¡…*#&|=_~`"
 _BEHIND, _ENDS = "\"')]»”’*#&$%|", (".", "!", "?", ":")
 _NUMBER = re.compile(r"([$€£]?[+-]?\d[\d.,:/]*)(\D*)")
-_WINDOW_COLUMNS = "id long, text_hash long, at int, window long, slots array<long>"
+_WINDOW_COLUMNS = "id long, text_hash long, reading int, at int, window long, slots array<long>"
+PLAIN, NAMED = range(2)  # readings: words that open a sentence are literals, or names if capitalised
 
 
 class _Words(dict):
@@ -81,8 +83,18 @@ class _Words(dict):
         return rows
 
 
-def template_windows(texts: list[bytes], words: _Words, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of all windows of the texts' templates: the text's number, position, hash and slot values (0 for literals).
+def _joined(token: np.ndarray, of: np.ndarray, n: int, reading: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows of n tokens, and whether each lies within one text."""
+    size = max(0, len(token) - n + 1)
+    hashes = np.full(size, reading, np.int64).view(np.uint64)
+    for k in range(n):
+        hashes = (hashes ^ token[k : size + k]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    return hashes, of[:size] == of[n - 1 : size + n - 1]
+
+
+def template_windows(texts: list[bytes], words: _Words, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Of all windows of the texts' templates: the text's number, reading, position, hash and slot values (0 for literals).
 
     With ``wanted``, only those windows that this filter lets pass.
     """
@@ -95,27 +107,31 @@ def template_windows(texts: list[bytes], words: _Words, wanted: np.ndarray | Non
     starts_text = np.append(True, of[1:] != of[:-1])[: len(of)]
     opens = np.append(True, ends[:-1])[: len(of)] | starts_text
     after_number = np.append(False, kind[:-1] == NUMBER)[: len(of)] & ~starts_text
-    kind[(kind == NAME) & opens | (kind == UNIT) & ~after_number] = LITERAL
+    kind[(kind == UNIT) & ~after_number] = LITERAL
+    found = [_template(np.where((kind == NAME) & opens, LITERAL, kind) if reading == PLAIN else kind, value, of, opens, reading, wanted) for reading in (PLAIN, NAMED)]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _template(kind: np.ndarray, value: np.ndarray, of: np.ndarray, opens: np.ndarray, reading: int, wanted: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """The windows of one reading."""
     named = kind == NAME
-    starts = np.flatnonzero(~(named & np.append(False, named[:-1])[: len(of)] & ~starts_text))  # a run of names is one slot
+    starts = np.flatnonzero(~(named & np.append(False, named[:-1])[: len(of)] & ~opens))  # a run of names is one slot
     if len(starts) < WINDOW:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty((0, WINDOW), np.uint64)
+        return *(np.empty(0, np.int64) for _ in range(3)), np.empty(0, np.uint64), np.empty((0, WINDOW), np.uint64)
     value, kind, of = np.add.reduceat(value, starts), kind[starts], of[starts]
     literal = kind == LITERAL
-    token = np.where(literal, value, kind.astype(np.uint64))
-    n = len(kind) - WINDOW + 1
-    hashes, literals = np.zeros(n, np.uint64), np.zeros(n, np.int8)
-    for k in range(WINDOW):
-        hashes = (hashes ^ token[k : n + k]) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
-        literals += literal[k : n + k]
-    at = np.flatnonzero((literals >= MIN_LITERALS) & (of[:n] == of[WINDOW - 1 :]))
-    if wanted is not None:
-        bit = hashes[at] & np.uint64(FILTER_BITS - 1)
-        at = at[(wanted[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1]
+    hashes, whole = _joined(np.where(literal, value, kind.astype(np.uint64)), of, WINDOW, reading)
+    literals = sum(literal[k : len(hashes) + k].astype(np.int8) for k in range(WINDOW))
+    at = _passing(np.flatnonzero((literals >= MIN_LITERALS) & whole), hashes, wanted)
     slots = np.where(literal, np.uint64(0), value | np.uint64(1))
-    first = np.searchsorted(of, of[at])
-    return of[at], at - first, hashes[at], np.lib.stride_tricks.sliding_window_view(slots, WINDOW)[at]
+    return of[at], np.full(len(at), reading), at - np.searchsorted(of, of[at]), hashes[at], np.lib.stride_tricks.sliding_window_view(slots, WINDOW)[at]
+
+
+def _passing(at: np.ndarray, hashes: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
+    if wanted is None:
+        return at
+    bit = hashes[at] & np.uint64(FILTER_BITS - 1)
+    return at[(wanted[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1]
 
 
 def windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
@@ -127,12 +143,12 @@ def windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
                 own = [text or b"" for text in part.column(1).to_pylist()]
-                of, at, hashes, slots = template_windows(own, words, wanted)
+                of, reading, at, hashes, slots = template_windows(own, words, wanted)
                 if not len(of):
                     continue
                 text_hash = np.array([xxhash.xxh64_intdigest(text, 42) for text in own], np.uint64).view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, WINDOW, dtype=np.int32)), pa.array(slots.ravel().view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(of)), pa.array(text_hash[of]), pa.array(at.astype(np.int32)), pa.array(hashes.view(np.int64)), lists], ["id", "text_hash", "at", "window", "slots"])
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(of)), pa.array(text_hash[of]), pa.array(reading.astype(np.int32)), pa.array(at.astype(np.int32)), pa.array(hashes.view(np.int64)), lists], ["id", "text_hash", "reading", "at", "window", "slots"])
 
     return texts.mapInArrow(run, _WINDOW_COLUMNS)
 
@@ -154,15 +170,15 @@ def leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min_covere
     is reported with a NULL id; ``text_hash`` (xxhash64 of the text) tells such documents apart.
     """
     items = windows(benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary"))).distinct()
-    items = stored(spark, items.select(F.col("id").alias("item_id"), F.col("text_hash").alias("item_hash"), F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")), "items")
-    sizes = items.groupBy("item_id", "item_hash").agg(F.count(F.lit(1)).alias("n_windows"))
-    hits = windows(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")), _filter(items)).join(items, "window")
-    item, doc = ["item_id", "item_hash"], [F.col("id").alias("doc_id"), "text_hash"]
+    items = stored(spark, items.select(F.col("id").alias("item_id"), F.col("text_hash").alias("item_hash"), "reading", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")), "items")
+    sizes = items.groupBy("item_id", "item_hash", "reading").agg(F.count(F.lit(1)).alias("n_windows"))
+    hits = windows(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")), _filter(items)).join(items, ["window", "reading"])
+    item, doc = ["item_id", "item_hash", "reading"], [F.col("id").alias("doc_id"), "text_hash"]
     pairs = F.flatten(F.collect_set(F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)))
     aligned = hits.groupBy(*doc, *item, (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("found"), F.array_distinct(pairs).alias("pairs"))
     consistent = aligned.where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda x: x["item_slots"]))))
     covered = consistent.select("doc_id", "text_hash", *item, F.explode("found").alias("item_at")).groupBy("doc_id", "text_hash", *item).agg(F.count_distinct("item_at").alias("n"))
-    share = covered.join(sizes, covered["item_id"].eqNullSafe(sizes["item_id"]) & (covered["item_hash"] == sizes["item_hash"])).select("doc_id", "text_hash", covered["item_id"], (F.col("n") / F.col("n_windows")).alias("covered"))
+    share = covered.join(sizes, covered["item_id"].eqNullSafe(sizes["item_id"]) & (covered["item_hash"] == sizes["item_hash"]) & (covered["reading"] == sizes["reading"])).select("doc_id", "text_hash", covered["item_id"], (F.col("n") / F.col("n_windows")).alias("covered"))
     return share.where(F.col("covered") >= min_covered).groupBy("doc_id", "text_hash", "item_id").agg(F.max("covered").alias("covered"))
 
 

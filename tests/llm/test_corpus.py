@@ -102,6 +102,14 @@ def test_leaks_with_changed_numbers_and_names(spark):
     assert decontamination.without_leaks(spark, docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_leaks_with_changed_names_at_sentence_starts(spark):
+    # made-up question
+    item = "Tom has 12 apples. Tom gives 5 apples to Anna. How many apples does Tom have left?"
+    docs = spark.createDataFrame([(1, item), (2, "Some words. " + item.replace("Tom", "Ben")), (3, item.replace("Tom gives", "Ben gives"))], "doc_id long, text string")
+    found = decontamination.leaks(spark, docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == [1, 2]
+
+
 def test_segmentations_against_all(docs):
     pieces = segmentation.Lattice(queries.tokenizer("piece_bpe_32k.model"))
 

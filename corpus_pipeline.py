@@ -19,17 +19,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates: that with the smallest doc_id.
+    """Keeps one document of each group of near-duplicates: that with the smallest doc_id, then text hash.
 
-    Of rows that share this doc_id, the one with the smallest text stays.
+    Ids may be NULL or repeated: a text that is alone in its group always stays.
     """
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_key")
-    groups = simhash.near_duplicates(spark, docs)
-    chosen = stored(spark, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key).distinct(), "chosen")
-    # both steps need the rows by key, so the texts are shuffled once, and repeated ids are cut down before that
-    first = Window.partitionBy("_key").orderBy("text", *COLUMNS[2:])
-    single = docs.select(COLUMNS + [key]).withColumn("_row", F.row_number().over(first)).where("_row = 1")
-    return single.join(chosen, "_key", "left_semi").select(COLUMNS)
+    key = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.col("text_hash").alias("_hash")]
+    best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("best")
+    chosen = stored(spark, simhash.grouped(spark, docs).groupBy("root").agg(best).select("best.*").select(key), "chosen")
+    # both steps need the rows by key, so the texts are shuffled once, and repeated rows are cut down before that
+    first = Window.partitionBy("_id", "_hash").orderBy(*COLUMNS[2:])
+    keyed = docs.select(*COLUMNS, decontamination.text_hash(F.col("text")).alias("text_hash")).select(*COLUMNS, *key)
+    single = keyed.withColumn("_row", F.row_number().over(first)).where("_row = 1")
+    return single.join(chosen, ["_id", "_hash"], "left_semi").select(COLUMNS)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

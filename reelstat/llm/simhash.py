@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstat.llm.decontamination import text_hash
 from reelstat.llm.storage import stored
 
 SEED = 42
@@ -44,14 +45,14 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of every row; a NULL text counts as empty."""
+    """(doc_id, text_hash, fingerprint) of every row; a NULL text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(x.as_py(), shingle) for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(prints, pa.int64())], ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), text_hash(F.col("text"))).mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def gray_rank(bits: Column) -> Column:
@@ -178,10 +179,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, dist
     Texts without words share fingerprint 0 and are linked like any others. A NULL doc_id never
     names a component unless it has no other member.
     """
+    return grouped(spark, docs, shingle, distance).select("doc_id", "fingerprint", "component_id")
+
+
+def grouped(spark: SparkSession, docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+    """As ``near_duplicates``, with text_hash and root, which tells components apart also where ids are NULL or repeated."""
     prints = stored(spark, fingerprints(docs, shingle), "fingerprints")
     distinct = stored(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct")
     roots = components(spark, links(distinct, distance))
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     rooted = stored(spark, rooted, "rooted")
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("fingerprint", "root", "component_id")
+    return prints.join(named, "fingerprint")

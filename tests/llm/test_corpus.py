@@ -221,6 +221,17 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<div class=ad>x</div>") == ""
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    import corpus_pipeline
+
+    # made-up texts without words in common; the last repeats the first
+    texts = [" ".join(hashlib.md5(f"{i} {j}".encode()).hexdigest() for j in range(40)) for i in range(6)]
+    rows = [(i, t, "en", "s", len(t)) for i, t in zip((None, None, None, 5, 5, 6, None, 9), [*texts, texts[0], texts[0]])]
+    kept = corpus_pipeline.keep_one_of_group(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert {r.text: r.doc_id for r in kept}[texts[0]] == 9
+
+
 def test_pipeline(spark):
     import corpus_pipeline
 

@@ -3,7 +3,8 @@
 A page falls into blocks of text, each at the end of a path of tags. Per path, the length of its
 text and its punctuation are added up and related to its number of blocks; these ratios are
 smoothed over neighbouring blocks, fused into one, and added up per enclosing element. The element
-with the largest sum holds the article; others count as part of it from a share of that sum on.
+with the largest sum holds the article; the article or main element around it is taken whole, and
+others count as part of it from a share of that sum on.
 Elements whose tag, role, class or id says that they hold menus, notices, adverts, forms, comments
 and the like are left out beforehand.
 """
@@ -120,9 +121,15 @@ def main_text(page: str | None) -> str:
         length, marks = (sum(x[i] for x in near) / len(near) for i in (0, 1))
         weight = 1.0 if {"article", "main"}.isdisjoint(x.partition(".")[0] for x in path) else 10.0
         fused[_around(path)] += weight * (length * (1 + marks)) ** 0.5
-    best = max(fused.values())
-    chosen = {path for path, x in fused.items() if x >= SHARE * best}
-    return "\n".join(text for path, text in found if any(path[:i] in chosen for i in range(len(path) + 1)))
+    best = max(fused, key=fused.get)
+    chosen = {path for path, x in fused.items() if x >= SHARE * fused[best]}
+    tags = [x.partition(".")[0] for x in best]
+    around = max((i for i, tag in enumerate(tags, 1) if tag in ("article", "main")), default=0)
+    if around:
+        chosen.add(best[:around])
+    # without such an element, what stands directly in the elements around the best one, like its heading
+    direct = set() if around else {best[:i] for i in range(1, len(best)) if tags[i - 1] not in ("html", "body")}
+    return "\n".join(text for path, text in found if _around(path) in direct or any(path[:i] in chosen for i in range(len(path) + 1)))
 
 
 def extracted(pages: DataFrame) -> DataFrame:

@@ -221,6 +221,14 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<div class=ad>x</div>") == ""
 
 
+def test_main_text_keeps_heading_and_lead_of_long_articles():
+    # made-up pages
+    body = "".join(f"<p>Paragraph {i} of the body, which is long, has commas, and ends here.</p>" for i in range(20))
+    for outer in ("article", "div"):
+        lines = html_text.main_text(f'<body><{outer}><h1>Head</h1><p>Lead.</p><div class="body">{body}</div></{outer}></body>').split("\n")
+        assert lines[:2] == ["Head", "Lead."] and len(lines) == 22
+
+
 def test_one_of_each_group_stays_whatever_the_ids(spark):
     import corpus_pipeline
 

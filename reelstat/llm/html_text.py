@@ -4,9 +4,9 @@ A page falls into blocks of text, each at the end of a path of tags. Per path, t
 text and its punctuation are added up and related to its number of blocks; these ratios are
 smoothed over neighbouring blocks, fused into one, and added up per enclosing element. The element
 with the largest sum holds the article; the article or main element around it is taken whole, and
-others count as part of it from a share of that sum on.
-Elements whose tag, role, class or id says that they hold menus, notices, adverts, forms, comments
-and the like are left out beforehand.
+others count as part of it from a share of that sum on. Elements whose tag, role, class or id says
+that they hold menus, notices, adverts, forms, comments and the like are left out beforehand,
+unless they wrap the page's main part.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 SHARE = 0.3  # of the best element's sum that another needs
 
 #: Elements that never hold main text.
-SKIPPED = frozenset("head title script style noscript template nav header footer aside form button select option textarea input label dialog menu iframe object svg canvas audio video".split())
+SKIPPED = frozenset("head title script style noscript template nav header footer aside button select option textarea input label dialog menu iframe object svg canvas audio video".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that don't end a block.
@@ -49,21 +49,29 @@ _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """Path and text of every block outside skipped elements, in page order."""
-    stack: list[tuple[str, bool, str]] = []  # tag, whether to skip what is inside, name in paths
+def _marked(named: str) -> bool:
+    return any(x.lower() in MARKED for x in _WORD.findall(named))
+
+
+def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, tuple[tuple[int, int], ...]]]:
+    """Path and text of every block outside skipped elements, in page order.
+
+    Also the marked elements and forms around it: where each starts in the page, and its depth in the path.
+    """
+    stack: list[tuple[str, bool, str, int]] = []  # tag, whether to skip what is inside, name in paths, start if marked or else -1
     parts: list[str] = []
     skipped = 0  # open elements to skip
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def block() -> Iterator[tuple[tuple[str, ...], str, tuple[tuple[int, int], ...]]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield tuple(name for tag, _, name in stack if tag not in INLINE), text
+            outer = [x for x in stack if x[0] not in INLINE]
+            yield tuple(x[2] for x in outer), text, tuple((x[3], depth) for depth, x in enumerate(outer, 1) if x[3] >= 0)
 
     def close(at: int) -> None:
         nonlocal skipped
-        skipped -= sum(skip for _, skip, _ in stack[at:])
+        skipped -= sum(x[1] for x in stack[at:])
         del stack[at:]
 
     last = 0
@@ -90,8 +98,9 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             if stack and (stack[-1][0] == "p" or stack[-1][0] in ENDS.get(tag, ())):
                 close(len(stack) - 1)
         named = " ".join(x.strip("\"'") for x in _NAMES.findall(token["rest"])) if "=" in token["rest"] else ""
-        skip = tag in SKIPPED or tag not in ("html", "body", "main", "article") and any(x.lower() in MARKED for x in _WORD.findall(named))
-        stack.append((tag, skip, f"{tag}.{named}" if named else tag))
+        marked = tag == "form" or tag not in ("html", "body", "main", "article") and _marked(named)
+        skip = tag in SKIPPED or marked and tag in INLINE
+        stack.append((tag, skip, f"{tag}.{named}" if named else tag, token.start() if marked else -1))
         skipped += skip
     if not skipped:
         parts.append(page[last:])
@@ -105,9 +114,31 @@ def _around(path: tuple[str, ...]) -> tuple[str, ...]:
     return path
 
 
+def _unmarked(page: str) -> list[tuple[tuple[str, ...], str]]:
+    """Path and text of the blocks whose marked elements all wrap the page's main part.
+
+    Such an element holds a main element, or else an article or the page's heading (a form: any
+    paragraph) and most of the text that lies in elements like it or outside all marked ones.
+    """
+    found = list(blocks(page))
+    sizes: dict[int, int] = defaultdict(int)
+    main, likely = set(), set()
+    for path, text, inside in found:
+        for start, depth in inside:
+            sizes[start] += len(text)
+            tags = {x.partition(".")[0] for x in path[depth:] if not _marked(x.partition(".")[2])}
+            if "main" in tags:
+                main.add(start)
+            if tags & {"article", "h1"} or "p" in tags and path[depth - 1].partition(".")[0] == "form" and not _marked(path[depth - 1].partition(".")[2]):
+                likely.add(start)
+    open_text = sum(len(text) for _, text, inside in found if not inside or any(start in likely for start, _ in inside))
+    wraps = main | {start for start in likely if 2 * sizes[start] > open_text}
+    return [(path, text) for path, text, inside in found if all(start in wraps for start, _ in inside)]
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, one to a line; empty if there are none."""
-    found = list(blocks(page or ""))
+    found = _unmarked(page or "")
     if not found:
         return ""
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])

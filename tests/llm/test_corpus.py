@@ -229,6 +229,16 @@ def test_main_text_keeps_heading_and_lead_of_long_articles():
         assert lines[:2] == ["Head", "Lead."] and len(lines) == 22
 
 
+def test_main_text_inside_marked_wrappers():
+    # made-up pages
+    text = "<h1>Head</h1><p>First, long sentence of the text.</p><p>Second one, also long.</p>"
+    comments = '<div class="comments"><p>Nice text, I read all of it, twice.</p></div>'
+    for start, end in (('<div class="layout has-sidebar">', "</div>"), ('<div id="post-with-comments">', "</div>"), ('<form action="/">', "</form>")):
+        for inner in (text, f"<article>{text}</article>", f"<main>{text}</main>"):
+            page = f"<body>{start}{inner}{comments}{end}<form><p>Search here.</p></form></body>"
+            assert html_text.main_text(page) == "Head\nFirst, long sentence of the text.\nSecond one, also long."
+
+
 def test_one_of_each_group_stays_whatever_the_ids(spark):
     import corpus_pipeline
 

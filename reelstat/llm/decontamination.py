@@ -5,7 +5,8 @@ typed placeholder, everything else is a lower-case literal without outer punctua
 template tokens are joined by hash. A capitalised word that opens a sentence may be a name or not,
 so every text is read both ways, and each reading is compared with its like. Hits of one item at one alignment count only if the values in
 its slots map consistently: the same value in the item always meets the same value in the document.
-An item has leaked into a document that covers 80 % of its windows.
+An item has leaked into a document that covers 80 % of its windows. Items that are too short for
+such windows, or have too few literals, are compared word by word as they are written.
 """
 
 from __future__ import annotations
@@ -37,8 +38,10 @@ LITERAL, NUMBER, UNIT, NAME = range(4)
 _MARKS = ".,;:!?\"'()[]{}<>«»“”‘’¿¡…*#&|=_~`"
 _BEHIND, _ENDS = "\"')]»”’*#&$%|", (".", "!", "?", ":")
 _NUMBER = re.compile(r"([$€£]?[+-]?\d[\d.,:/]*)(\D*)")
+#: Characters of scripts without spaces between words, in UTF-8; each is a token.
+_UNSPACED = re.compile(rb"(?:\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|[\xe3-\xe9][\x80-\xbf]|\xef[\xa4-\xab\xbc-\xbe]|\xf0[\xa0-\xb3][\x80-\xbf])[\x80-\xbf]")
 _WINDOW_COLUMNS = "id long, text_hash long, reading int, at int, window long, slots array<long>"
-PLAIN, NAMED = range(2)  # readings: words that open a sentence are literals, or names if capitalised
+PLAIN, NAMED = range(2)  # readings: words that open a sentence are literals, or names if capitalised; -n: windows of n words as written
 
 
 class _Words(dict):
@@ -93,12 +96,13 @@ def _joined(token: np.ndarray, of: np.ndarray, n: int, reading: int) -> tuple[np
     return hashes, of[:size] == of[n - 1 : size + n - 1]
 
 
-def template_windows(texts: list[bytes], words: _Words, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+def template_windows(texts: list[bytes], words: _Words, wanted: np.ndarray | None = None, written_sizes: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
     """Of all windows of the texts' templates: the text's number, reading, position, hash and slot values (0 for literals).
 
-    With ``wanted``, only those windows that this filter lets pass.
+    With ``wanted``, only those windows that this filter lets pass, and also windows of so many words
+    as written. Without it, texts that have no template windows get such windows instead.
     """
-    split = [text.split() for text in texts]
+    split = [(text if text.isascii() else _UNSPACED.sub(rb" \g<0> ", text)).split() for text in texts]
     rows = words.rows(list(chain.from_iterable(split)))
     kind, value, unit, ends = (fact[rows] for fact in words.facts)
     of = np.repeat(np.arange(len(texts)), list(map(len, split)))
@@ -109,6 +113,14 @@ def template_windows(texts: list[bytes], words: _Words, wanted: np.ndarray | Non
     after_number = np.append(False, kind[:-1] == NUMBER)[: len(of)] & ~starts_text
     kind[(kind == UNIT) & ~after_number] = LITERAL
     found = [_template(np.where((kind == NAME) & opens, LITERAL, kind) if reading == PLAIN else kind, value, of, opens, reading, wanted) for reading in (PLAIN, NAMED)]
+    if wanted is None:
+        sizes = np.minimum(np.bincount(of, minlength=len(texts)), WINDOW)
+        sizes[np.concatenate([x[0] for x in found])] = 0
+        written_sizes = tuple(np.unique(sizes[sizes > 0]).tolist())
+    for n in written_sizes:
+        hashes, whole = _joined(value, of, n, -n)
+        at = _passing(np.flatnonzero(whole if wanted is not None else whole & (sizes[of[: len(whole)]] == n)), hashes, wanted)
+        found.append((of[at], np.full(len(at), -n), at - np.searchsorted(of, of[at]), hashes[at], np.zeros((len(at), WINDOW), np.uint64)))
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -134,8 +146,8 @@ def _passing(at: np.ndarray, hashes: np.ndarray, wanted: np.ndarray | None) -> n
     return at[(wanted[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1]
 
 
-def windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """Template windows of (id, text) rows; with ``wanted``, only those that the filter lets pass."""
+def windows(texts: DataFrame, wanted: np.ndarray | None = None, written_sizes: tuple[int, ...] = ()) -> DataFrame:
+    """``template_windows`` of (id, text) rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words()
@@ -143,7 +155,7 @@ def windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
                 own = [text or b"" for text in part.column(1).to_pylist()]
-                of, reading, at, hashes, slots = template_windows(own, words, wanted)
+                of, reading, at, hashes, slots = template_windows(own, words, wanted, written_sizes)
                 if not len(of):
                     continue
                 text_hash = np.array([xxhash.xxh64_intdigest(text, 42) for text in own], np.uint64).view(np.int64)
@@ -165,14 +177,15 @@ def _filter(item_windows: DataFrame) -> np.ndarray:
 def leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min_covered: float = MIN_COVERED) -> DataFrame:
     """(doc_id, text_hash, item_id, covered): items whose template windows a document covers.
 
-    NULL texts have no windows, nor have texts and items of fewer than five template tokens, which
-    are never reported. Rows that repeat a document or an item give one row. A document without id
+    NULL texts and those without words have no windows and are never reported. A very short item has
+    leaked into every text that has its words in a row. Rows that repeat a document or an item give one row. A document without id
     is reported with a NULL id; ``text_hash`` (xxhash64 of the text) tells such documents apart.
     """
     items = windows(benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary"))).distinct()
     items = stored(spark, items.select(F.col("id").alias("item_id"), F.col("text_hash").alias("item_hash"), "reading", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")), "items")
     sizes = items.groupBy("item_id", "item_hash", "reading").agg(F.count(F.lit(1)).alias("n_windows"))
-    hits = windows(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")), _filter(items)).join(items, ["window", "reading"])
+    sizes_as_written = tuple(-r["reading"] for r in items.where("reading < 0").select("reading").distinct().collect())  # WINDOW at most
+    hits = windows(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")), _filter(items), sizes_as_written).join(items, ["window", "reading"])
     item, doc = ["item_id", "item_hash", "reading"], [F.col("id").alias("doc_id"), "text_hash"]
     pairs = F.flatten(F.collect_set(F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)))
     aligned = hits.groupBy(*doc, *item, (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("found"), F.array_distinct(pairs).alias("pairs"))

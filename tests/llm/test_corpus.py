@@ -110,6 +110,14 @@ def test_leaks_with_changed_names_at_sentence_starts(spark):
     assert sorted(r.doc_id for r in found) == [1, 2]
 
 
+def test_leaks_of_short_items_and_scripts_without_spaces(spark):
+    # made-up questions
+    items = [(1, "Who wrote Faust?"), (2, "Continue 2 4 8 16 32 64"), (3, "小明有十二个苹果，他吃了三个，还剩几个？")]
+    docs = [(i, f"Some words before. {text} And after.") for i, text in items[:2]] + [(3, f"前面的话。{items[2][1]}后面的话。"), (4, "Who wrote this? Faust? Continue 3 6 12 24 48 96 小明有苹果。")]
+    found = decontamination.leaks(spark, spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_segmentations_against_all(docs):
     pieces = segmentation.Lattice(queries.tokenizer("piece_bpe_32k.model"))
 

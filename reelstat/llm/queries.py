@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import chat_repair, decontamination, html_text, language_model, quality_rules, segmentation, simhash, token_files, url_filter, warc
+from reelstat.llm import chat_repair, curve_shards, decontamination, html_text, language_model, prefix_trie, quality_rules, segmentation, simhash, token_files, url_filter, warc, whitening
 from reelstat.llm.storage import stored
 
 #: Which part of the web a crawl takes; the longest rule that fits a URL decides.
@@ -86,3 +86,28 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extracted(_table(spark, folder, "pages"))
+
+
+def prefix_nodes(spark: SparkSession, turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every shared beginning of conversations, with totals of its subtree and a digest of the conversations that end there."""
+    found = prefix_trie.trie(spark, turns, conversations)
+    digests = found.nodes.join(prefix_trie.id_digests(found.ends), prefix_trie.NODE, "left")
+    return digests.select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"), F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's coordinates along the four main directions, each with variance one.
+
+    ``deviation`` is NULL where the exact number needs more than 64 bits.
+    """
+    found = whitening.whitened(spark, _table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding", 4)
+    return found.select("row.vec_id", "component", "n", F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document goes among 16 shards that can be pruned by language, source and length."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select("doc_id", "lang", "source", "n_chars", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = curve_shards.sharded(spark, docs, ["lang", "source", "n_chars"], 16)
+    return placed.select("row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -29,34 +29,22 @@ def _int_div(x: Column, y: Column) -> Column:
     return F.when(y != 0, F.call_function("div", x - F.pmod(x, y), y))
 
 
-# Fixed-point scale of the exact sums behind exact_mean, and the significant digits its
-# result keeps (well inside a double's precision, so both rounding and conversion are exact).
+# Digits behind the point in the exact sums behind exact_mean.
 SUM_SCALE = 18
-MEAN_DIGITS = 11
-# Magnitude bands 10^k <= |x| < 10^(k+1) covered by significant-digit rounding.
-_BANDS = range(-12, 19)
-
-
-def round_significant(x: Column, digits: int = MEAN_DIGITS) -> Column:
-    """Round half up to ``digits`` significant digits (band by band, as scales are literals)."""
-    expr = None
-    for k in _BANDS:
-        cond = F.abs(x) < F.lit(10.0 ** (k + 1))
-        value = F.round(x, digits - 1 - k)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr.otherwise(x)
 
 
 def exact_mean(c: Column) -> Column:
     """Mean of a fractional column that does not depend on summation order.
 
     Each value is summed as a ``decimal(38, 18)``, so the sum is exact whatever the
-    partitioning, and the mean keeps 11 significant digits. NULLs are ignored; the mean of
-    no values is NULL.
+    partitioning. NULLs are ignored; the mean of no values is NULL.
     """
-    d = c.cast(f"decimal(38,{SUM_SCALE})")
-    n = F.count(d)
-    return F.when(n > 0, round_significant(F.sum(d) / n)).cast("double")
+    return mean_of(exact_sum(c), F.count(c))
+
+
+def mean_of(total: Column, n: Column) -> Column:
+    """``total / n`` as a double; NULL when there is nothing to average."""
+    return F.when(n > 0, total.cast("double") / n)
 
 
 def exact_sum(c: Column) -> Column:

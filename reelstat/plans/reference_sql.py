@@ -21,15 +21,10 @@ def pct_sql(a: str, b: str, digits: int) -> str:
             f" / {float(10 ** digits)} END)")
 
 
-def round_significant_sql(x: str, digits: int = 11) -> str:
-    """Round half up to ``digits`` significant digits, band by band."""
-    bands = " ".join(f"WHEN abs({x}) < {10.0 ** (k + 1)!r} THEN round({x}, {digits - 1 - k})" for k in range(-12, 19))
-    return f"(CASE {bands} ELSE {x} END)"
-
-
 def exact_mean_sql(x: str) -> str:
-    """Mean of a fractional expression from a fixed-point sum, to 11 significant digits."""
-    return f"CAST({round_significant_sql(f'(SUM(CAST({x} AS DECIMAL(38, 18))) / COUNT({x}))')} AS DOUBLE)"
+    """Mean of a fractional expression from a fixed-point sum; text in between makes both casts exact."""
+    total = f"SUM(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 18)))"
+    return f"(CAST(CAST({total} AS VARCHAR) AS DOUBLE) / NULLIF(COUNT({x}), 0))"
 
 
 def _ratio(a: str, b: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.casts import lenient_timestamp
-from reelstat.functions.numeric import exact_sum, pct, round_significant
+from reelstat.functions.numeric import exact_sum, mean_of, pct
 from reelstat.operators import bronze, silver
 from reelstat.sources import pages as P
 from reelstat.sources import versioned
@@ -156,7 +156,7 @@ def stream_comment_timeline(spark: SparkSession, root: str, out: str, max_files:
         F.sum(F.when(F.col("kind") == "video", F.col("n"))).cast("bigint").alias("videos_with_comments"))
 
     def mean(total: str, n: str):
-        return F.when(F.col(n) > 0, F.col(total).cast("double") / F.col(n))
+        return mean_of(F.col(total), F.col(n))
 
     return sums.join(reach, "comment_date", "left").select(
         "comment_date", F.col("n").cast("bigint").alias("daily_comments"),
@@ -170,8 +170,7 @@ def stream_comment_timeline(spark: SparkSession, root: str, out: str, max_files:
         pct(F.col("positive"), F.col("n"), 2).alias("positive_rate"),
         mean("length", "n_length").alias("avg_comment_length"),
         mean("emojis", "n_emojis").alias("avg_emojis"),
-        F.when(F.col("n_engagement") > 0, round_significant(F.col("engagement") / F.col("n_engagement")))
-        .cast("double").alias("avg_engagement_score"),
+        mean("engagement", "n_engagement").alias("avg_engagement_score"),
     ).orderBy(F.desc("comment_date"))
 
 

@@ -72,7 +72,7 @@ def next_version_path(spark: SparkSession, root: str, marker: str = "") -> str:
     return f"{root.rstrip('/')}/{_PREFIX}{(versions[-1] + 1 if versions else 1):06d}{suffix}"
 
 
-def commit_once(df: DataFrame, root: str, marker: str) -> str:
+def commit_once(df: DataFrame, root: str, marker: str, partition_by: list[str] | None = None) -> str:
     """Commit ``df`` as a version tagged ``marker`` unless the latest version has this tag.
 
     Used by jobs that must be restartable: a restart of the same run reuses its committed
@@ -83,16 +83,14 @@ def commit_once(df: DataFrame, root: str, marker: str) -> str:
     listing = _listing(spark, root, committed=True)
     if listing and listing[-1][1] == marker:
         return f"{root.rstrip('/')}/{listing[-1][2]}"
-    path = next_version_path(spark, root, marker)
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    return _write(df, next_version_path(spark, root, marker), partition_by)
 
 
 def commit(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version and return its path; readers switch once it is committed."""
-    path = next_version_path(df.sparkSession, root)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    return _write(df, next_version_path(df.sparkSession, root), partition_by)
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str] | None) -> str:
+    df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(path)
     return path

@@ -54,6 +54,6 @@ def test_version_ids_around_summer_time(spark):
 
 def test_text_behind_a_page_makes_it_malformed(spark):
     # deliberately corrupted payloads, made up for the test
-    bad = ['{"items":[1]} trailing', '{"items":[1]}{"items":[2]}', '{"items":[1]}]', '{"items":[1]', "[1]"]
+    bad = ['{"items":[1]} trailing', '{"items":[1]},"b":{"x":1}', '{"items":[1]},{"z":1}', "null", " ", '{"items":[1]}{"items":[2]}', '{"items":[1]}]', '{"items":[1]', "[1]"]
     rows = spark.createDataFrame([(x,) for x in [*bad, '{"items":[1]} \n']], "p string").select(page_status(F.col("p"))).collect()
     assert [r[0] for r in rows] == ["malformed"] * len(bad) + ["good"]

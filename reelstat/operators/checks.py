@@ -165,26 +165,42 @@ def _describe(check: Check) -> str:
     return ", ".join(f"{k}={v}" for k, v in check.args.items())
 
 
-def quality_report(tables: dict[str, DataFrame], checks: list[Check] | None = None) -> DataFrame:
-    """One row per declared check: table, column, kind, detail, failures, passed."""
+def row_level(table: str, checks: list[Check] | None = None) -> list[Check]:
+    """The declared checks of a table that look at one row at a time."""
+    return [c for c in (DECLARED_CHECKS if checks is None else checks) if c.table == table and c.kind in _ROW_LEVEL]
+
+
+def row_counts(table: str, checks: list[Check] | None = None) -> list[Column]:
+    """Aggregates over a table: ``row_count``, then the failures of each of its row-level checks.
+
+    They can be observed while the table is written (:meth:`DataFrame.observe`), which saves a scan.
+    """
+    failures = [F.count_if(_row_violation(c)).cast("bigint").alias(f"failures_{i}") for i, c in enumerate(row_level(table, checks))]
+    return [F.count(F.lit(1)).alias("row_count"), *failures]
+
+
+def quality_report(tables: dict[str, DataFrame], checks: list[Check] | None = None,
+                   counted: dict[str, dict[str, int]] | None = None) -> DataFrame:
+    """One row per declared check: table, column, kind, detail, failures, passed.
+
+    ``counted`` holds the values of :func:`row_counts` for tables where they are known already.
+    """
     checks = DECLARED_CHECKS if checks is None else checks
+    counted = counted or {}
     parts: list[DataFrame] = []
-    by_table: dict[str, list[Check]] = {}
     for check in checks:
-        if check.kind in _ROW_LEVEL:
-            by_table.setdefault(check.table, []).append(check)
-        else:
+        if check.kind not in _ROW_LEVEL:
             viol = _key_violations(check, tables)
             parts.append(viol.agg(F.count(F.lit(1)).alias("failures")).select(
                 F.lit(check.table).alias("table_name"), F.lit(check.column).alias("column_name"),
                 F.lit(check.kind).alias("check_kind"), F.lit(_describe(check)).alias("detail"),
                 "failures"))
-    for table, row_checks in by_table.items():
-        counts = tables[table].agg(*[F.count_if(_row_violation(c)).cast("bigint").alias(f"_{i}")
-                                     for i, c in enumerate(row_checks)])
+    for table in dict.fromkeys(c.table for c in checks if c.kind in _ROW_LEVEL):
+        counts = tables[table].sparkSession.range(1).select(*[F.lit(v).cast("bigint").alias(k) for k, v in counted[table].items()]) \
+            if table in counted else tables[table].agg(*row_counts(table, checks))
         rows = F.array(*[F.struct(F.lit(c.column).alias("column_name"), F.lit(c.kind).alias("check_kind"),
-                                  F.lit(_describe(c)).alias("detail"), F.col(f"_{i}").alias("failures"))
-                         for i, c in enumerate(row_checks)])
+                                  F.lit(_describe(c)).alias("detail"), F.col(f"failures_{i}").alias("failures"))
+                         for i, c in enumerate(row_level(table, checks))])
         parts.append(counts.select(F.lit(table).alias("table_name"), F.inline(rows)))
     report = parts[0]
     for p in parts[1:]:

@@ -3,9 +3,9 @@
 Tables are built in dependency order. Each one is written as a new version of its
 folder and read back before the next step uses it, so every later table reads stored
 Parquet instead of recomputing its inputs, and a failure leaves the previous versions in
-place. A table is published in the catalog only after its write has committed. Then the
-declared data checks run over the stored tables and their report is written too; a failed
-check is reported, not fatal. A rerun of the same run reuses the tables it already
+place. A table is published in the catalog only after its write has committed. Checks that look
+at single rows count their failures while the tables are written; the others run over the stored
+tables. Their report is written too; a failed check is reported, not fatal. A rerun of the same run reuses the tables it already
 committed, so a restart after a stop finishes with the same tables.
 """
 
@@ -16,13 +16,12 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from reelstat.operators import bronze, checks, marts, silver
 from reelstat.plans.layers import DEFAULT_AS_OF
 from reelstat.sources import versioned
-from reelstat.sources.seeds import point_table
+from reelstat.sources.seeds import name_folder
 from reelstat.sources.tables import read_extract
 from reelstat.sources.workspace import run_dir
 
@@ -66,6 +65,11 @@ BUILD: list[tuple[str, Builder]] = [
                                                                      t["distinct_videos"], a)),
     ("top_commenters", lambda t, a: marts.top_commenters(t["silver_comments"])),
 ]
+# How tables differ where playlist entries come in the wide layout, which carries more about each video.
+WIDE_BUILD: dict[str, Builder] = {
+    "bronze_playlist_items": lambda t, a: bronze.bronze_playlist_items_wide(t["raw_playlist_items"]),
+    "video_rankings": lambda t, a: marts.video_rankings(t["distinct_videos"], fill_counts=False),
+}
 # Stored for reuse by several reports, but not one of the reported tables.
 INTERMEDIATE = {"distinct_videos"}
 TABLES = [name for name, _ in BUILD if name not in INTERMEDIATE]
@@ -76,36 +80,49 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], out: str, as_of: dt.
             namespace: str | None = "reelstat", run_id: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Build, store and publish every table; return ``(row counts, check report)``.
 
-    Every call is a run of its own and reads its input anew, also for the same ``as_of``. To restart
-    a run that was interrupted, pass its ``run_id`` again: tables that it has committed are reused.
-    Without a namespace, the catalog is left as it is.
+    Playlist items may come in either layout. Every call is a run of its own and reads its input anew,
+    also for the same ``as_of``. To restart a run that was interrupted, pass its ``run_id`` again: tables
+    that it has committed are reused. Without a namespace, the catalog is left as it is.
     """
     marker = run_id or uuid.uuid4().hex
+    wide = "playlistItem_id" in raw["playlist_items"].columns
+    builders = dict(BUILD) | (WIDE_BUILD if wide else {})
+    stored: dict[str, DataFrame] = {f"raw_{k}": v for k, v in raw.items()}
+    counted: dict[str, dict[str, int]] = {}
 
     def opened(name: str, path: str) -> DataFrame:
-        return point_table(spark, namespace, name, path) if namespace else spark.read.parquet(path)
+        return name_folder(spark, namespace, name, path) if namespace else spark.read.parquet(path)
+
+    def write(name: str) -> str:
+        """Stores a table, counting its rows and the failures of its row checks on the way."""
+        path = versioned.committed_by(spark, f"{out}/{name}", marker)
+        raw_comments = name == "bronze_comments"  # the one reader of the raw comments, which have checks as well
+        if path:  # of a run that was interrupted; its counts are lost
+            counted[name] = spark.read.parquet(path).agg(*checks.row_counts(name)).first().asDict()
+            if raw_comments:
+                counted["video_comments"] = raw["video_comments"].agg(*checks.row_counts("video_comments")).first().asDict()
+            return path
+        own, comments = Observation(), Observation()
+        tables = stored
+        if raw_comments:
+            tables = stored | {"raw_video_comments": raw["video_comments"].observe(comments, *checks.row_counts("video_comments"))}
+        table = builders[name](tables, as_of).observe(own, *checks.row_counts(name))
+        path = versioned.commit_once(table, f"{out}/{name}", marker)
+        counted[name] = own.get
+        if raw_comments:
+            counted["video_comments"] = comments.get
+        return path
 
-    stored: dict[str, DataFrame] = {f"raw_{k}": v for k, v in raw.items()}
-    builders = dict(BUILD)
     for layer in LAYERS:
-        def write(name: str) -> str:
-            return versioned.commit_once(builders[name](stored, as_of), f"{out}/{name}", marker)
-
         with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
             paths = dict(zip(layer, pool.map(write, layer)))
         for name in layer:  # publish each table only once its write has committed
             stored[name] = opened(name, paths[name])
-    counts = [stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
-                                                                             "row_count")
-              for name, _ in BUILD if name not in INTERMEDIATE]
     tables = {name: stored[name] for name in TABLES}
     tables["video_comments"] = raw["video_comments"]
-    report_path = versioned.commit_once(checks.quality_report(tables), f"{out}/quality_report", marker)
+    report_path = versioned.commit_once(checks.quality_report(tables, counted=counted), f"{out}/quality_report", marker)
     report = opened("quality_report", report_path)
-    summary = counts[0]
-    for c in counts[1:]:
-        summary = summary.unionByName(c)
-    return summary, report
+    return spark.createDataFrame([(name, counted[name]["row_count"]) for name in TABLES], "table_name string, row_count long"), report
 
 
 def read_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:

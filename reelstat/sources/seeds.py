@@ -22,13 +22,14 @@ _CSV = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 def read_seed(spark: SparkSession, path: str, entity: str | list[str]) -> DataFrame:
     """Read headed, fully quoted CSV; every column is text and both ``''`` and NULL read as NULL.
 
-    ``entity`` names a raw extract (its declared columns are selected) or lists the columns.
+    ``path`` is what :func:`write_seed` wrote to, of which only the last table is read, or any
+    other CSV files. ``entity`` names a raw extract (its declared columns are selected) or lists the columns.
     A declared column missing from the header reads as NULL; extra columns are ignored.
     """
     columns = EXTRACT_COLUMNS[entity] if isinstance(entity, str) else entity
     raw = (spark.read.options(**_CSV).option("multiLine", "true").option("mode", "FAILFAST")
            .option("inferSchema", "false").option("ignoreLeadingWhiteSpace", "false")
-           .option("ignoreTrailingWhiteSpace", "false").csv(path))
+           .option("ignoreTrailingWhiteSpace", "false").csv(current_seed(spark, path) or path))
     present = {c.lower(): c for c in raw.columns}
     return raw.select(*[(F.col(f"`{present[c.lower()]}`") if c.lower() in present
                          else F.lit(None).cast("string")).cast("string").alias(c) for c in columns])
@@ -39,8 +40,8 @@ def write_seed(df: DataFrame, path: str) -> str:
 
     NULL is written as an empty field. Each write is a new committed version under
     ``path`` (see :mod:`reelstat.sources.versioned`), which replaces the previous one for
-    every reader of :func:`current_seed`, even when ``df`` is empty; earlier files are not
-    deleted. Returns the folder written.
+    :func:`read_seed`, even when ``df`` is empty; earlier files are not deleted, and tools that
+    read CSV by themselves need the folder that is returned.
     """
     target = versioned.next_version_path(df.sparkSession, path)
     (df.select(*[F.col(c).cast("string") for c in df.columns]).write.mode("errorifexists")
@@ -55,44 +56,39 @@ def current_seed(spark: SparkSession, path: str) -> str | None:
     return versioned.current_path(spark, path)
 
 
-def publish(df: DataFrame, name: str, namespace: str, kind: str, location: str | None = None) -> DataFrame:
-    """Expose ``df`` as ``namespace.name`` and return the published object read back by name.
+def publish(source: DataFrame | str, name: str, namespace: str, kind: str, location: str | None = None) -> DataFrame:
+    """Expose ``source`` as ``namespace.name`` and return the published object read back by name.
 
-    ``kind='table'`` writes a new Parquet folder under ``location`` and then points the
-    catalog table at it, so readers see either the old or the new data, never a partial
-    write. ``kind='view'`` registers a temporary view named ``namespace_name`` that
-    resolves to ``df`` each time it is read.
+    ``kind='table'`` stores a DataFrame in a new Parquet folder under ``location`` and then switches the
+    name to it. ``kind='view'`` gives the name to a query (SQL text), which runs anew at each read.
     """
-    spark = df.sparkSession
-    if kind == "view":
-        view = f"{namespace}_{name}"
-        df.createOrReplaceTempView(view)
-        return spark.table(view)
-    if kind != "table":
-        raise ValueError(f"unknown kind {kind!r}")
+    if kind == "view" and isinstance(source, str):
+        return name_query(SparkSession.active(), namespace, name, source)
+    if kind != "table" or isinstance(source, str):
+        raise ValueError(f"a table is made from a DataFrame and a view from SQL text, not {kind!r} from {type(source).__name__}")
     if location is None:
         raise ValueError("a table needs a location")
     target = f"{location.rstrip('/')}/{namespace}/{name}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(target)
-    return point_table(spark, namespace, name, target)
+    source.write.mode("errorifexists").parquet(target)
+    return name_folder(source.sparkSession, namespace, name, target)
 
 
-def point_table(spark: SparkSession, namespace: str, name: str, path: str) -> DataFrame:
-    """Make the catalog table ``namespace.name`` read the Parquet folder at ``path``.
+def parquet_query(path: str) -> str:
+    """SQL that reads the Parquet files at ``path``."""
+    return f"SELECT * FROM parquet.`{path.replace('`', '``')}`"
 
-    Creating the table or moving its location is one catalog update, so a reader sees the
-    old folder or the new one and never a partly written table. If the columns changed, the
-    table is declared anew; the old folder stays.
+
+def name_folder(spark: SparkSession, namespace: str, name: str, path: str) -> DataFrame:
+    """Make ``namespace.name`` read the Parquet folder at ``path``."""
+    return name_query(spark, namespace, name, parquet_query(path))
+
+
+def name_query(spark: SparkSession, namespace: str, name: str, query: str) -> DataFrame:
+    """Make ``namespace.name`` the result of ``query``, whatever columns it had before.
+
+    The name is a view in the catalog and changes in one step, so readers see the old result or the
+    new one. A stored table of that name was made by somebody else; Spark then refuses, and it stays.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    qualified = f"`{namespace}`.`{name}`"
-    exists = spark.catalog.tableExists(f"{namespace}.{name}")
-    if exists and spark.table(qualified).dtypes != spark.read.parquet(path).dtypes:
-        spark.sql(f"DROP TABLE {qualified}")
-        exists = False
-    if exists:
-        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {qualified}")
-    else:
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
-    return spark.table(qualified)
+    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS {query}")
+    return spark.table(f"`{namespace}`.`{name}`")

@@ -80,10 +80,12 @@ def commit_once(df: DataFrame, root: str, marker: str, partition_by: list[str] |
     latest version, so the returned folder is always the one that readers open.
     """
     spark = df.sparkSession
-    listing = _listing(spark, root, committed=True)
-    if listing and listing[-1][1] == marker:
-        return f"{root.rstrip('/')}/{listing[-1][2]}"
-    return _write(df, next_version_path(spark, root, marker), partition_by)
+    return committed_by(spark, root, marker) or _write(df, next_version_path(spark, root, marker), partition_by)
+
+
+def committed_by(spark: SparkSession, root: str, marker: str) -> str | None:
+    """The latest committed version if it is tagged ``marker``."""
+    return current_path(spark, root) if current_marker(spark, root) == marker else None
 
 
 def commit(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from reelstat.operators import history
+from reelstat.operators import checks, history
 from reelstat.plans import history as history_jobs
 from reelstat.plans import ingest, refresh
 from reelstat.sources import versioned
@@ -98,6 +98,19 @@ def test_refresh_rerun_gives_identical_tables(spark, sf001):
     assert all(r.passed == (r.failures == 0) for r in report)
 
 
+def test_failures_counted_while_writing_equal_those_of_the_stored_tables(spark, odd, tmp_path):
+    raw = refresh.read_raw(spark, odd)
+    _, report = refresh.refresh(spark, raw, str(tmp_path), T1, namespace=None, run_id="one")
+    stored = {name: versioned.read_current(spark, f"{tmp_path}/{name}") for name in refresh.TABLES}
+    assert _rows(report) == _rows(checks.quality_report(stored | {"video_comments": raw["video_comments"]}))
+
+
+def test_refresh_of_empty_extracts(spark, sf001, tmp_path):
+    raw = {name: df.limit(0) for name, df in refresh.read_raw(spark, sf001).items()}
+    counts, report = refresh.refresh(spark, raw, str(tmp_path), T1, namespace=None)
+    assert {r.row_count for r in counts.collect()} == {0} and report.where("passed").count() == 60
+
+
 def test_snapshot_by_timestamp_advances_across_runs(spark):
     empty = spark.createDataFrame([], "k string, v bigint, updated_at timestamp_ntz, scd_id string, "
                                       "valid_from timestamp_ntz, valid_to timestamp_ntz")

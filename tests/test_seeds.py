@@ -2,6 +2,9 @@
 
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from reelstat.sources import seeds
 
 # Made-up field values that stress CSV quoting: quotes, separators, line breaks, blanks, emoji.
@@ -17,7 +20,7 @@ def test_write_then_read_round_trip(spark):
     df = spark.createDataFrame(TRICKY, "id string, a string, b string, c string")
     folder = f"{tempfile.mkdtemp(prefix='seed-')}/extract"
     seeds.write_seed(df, folder)
-    back = seeds.read_seed(spark, seeds.current_seed(spark, folder), ["c", "id", "b", "a", "missing"])
+    back = seeds.read_seed(spark, folder, ["c", "id", "b", "a", "missing"])
     got = sorted((r.id, r.a, r.b, r.c, r.missing) for r in back.collect())
     want = sorted((i, a or None, b or None, c or None, None) for i, a, b, c in TRICKY)
     assert got == want
@@ -31,6 +34,7 @@ def test_rewrite_replaces_even_with_an_empty_table(spark):
     folder = f"{tempfile.mkdtemp(prefix='seed-')}/extract"
     seeds.write_seed(spark.createDataFrame(TRICKY, "id string, a string, b string, c string"), folder)
     seeds.write_seed(spark.createDataFrame([], "id string, a string, b string, c string"), folder)
+    assert seeds.read_seed(spark, folder, ["id", "a"]).count() == 0
     current = seeds.current_seed(spark, folder)
     assert spark.read.text(current).where("value NOT LIKE '\"id\"%'").count() == 0
 
@@ -43,5 +47,22 @@ def test_publish_twice_leaves_the_second(spark):
     out = seeds.publish(second, "t", "pub_test", "table", location)
     assert sorted(map(tuple, out.collect())) == [("b", "2"), ("c", "3")]
     assert sorted(map(tuple, spark.table("pub_test.t").collect())) == [("b", "2"), ("c", "3")]
-    view = seeds.publish(first, "t", "pub_test", "view")
-    assert [tuple(r) for r in view.collect()] == [("a", "1")]
+
+
+def test_views_live_in_their_namespace_and_follow_their_input(spark, tmp_path):
+    path = f"{tmp_path}/input"
+    spark.range(2).write.parquet(path)
+    seeds.publish(seeds.parquet_query(path), "v", "pub_test", "view")
+    assert spark.table("pub_test.v").count() == 2
+    spark.range(3).write.mode("append").parquet(path)
+    assert spark.table("pub_test.v").count() == 5
+    seeds.publish(spark.range(1), "v", "pub_test", "table", str(tmp_path))
+    assert [t.name for t in spark.catalog.listTables("pub_test") if t.name == "v"] == ["v"] and spark.table("pub_test.v").count() == 1
+
+
+def test_tables_of_others_are_never_replaced(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS pub_test")
+    spark.range(3).write.mode("overwrite").saveAsTable("pub_test.managed")
+    with pytest.raises(AnalysisException):
+        seeds.publish(spark.range(1), "managed", "pub_test", "table", str(tmp_path))
+    assert spark.table("pub_test.managed").count() == 3

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelstat.functions.casts import timestamp_literal
 from reelstat.functions.duration import DURATION_BUCKETS
 from reelstat.functions.numeric import exact_mean, pct, ratio
-from reelstat.operators.ranking import global_row_number
+from reelstat.operators.ranking import global_ranks
 
 
 def _count_if(cond: Column) -> Column:
@@ -62,17 +62,12 @@ def channel_overview(channels: DataFrame, distinct: DataFrame, membership: DataF
     return base.join(per, "channel_id", "left")
 
 
-def _order(col: str, nulls: str) -> Column:
-    c = F.col(col)
-    return c.desc_nulls_first() if nulls == "first" else c.desc_nulls_last()
-
-
 def video_rankings(distinct: DataFrame, nulls: str = "first", fill_counts: bool = True) -> DataFrame:
     """Rank every titled video by views, like rate, comment rate and recency.
 
     Ranks are computed from the original counters (NULL sorts ``nulls``), ties broken by
-    ``video_id``; counters are output with NULL as 0 when ``fill_counts``. Each rank is a
-    distributed global row number, so no step holds all videos in one task.
+    ``video_id``; counters are output with NULL as 0 when ``fill_counts``. All ranks come from
+    one distributed sort, so no step holds all videos in one task.
     """
     rows = distinct.where(F.col("video_title").isNotNull()).select(
         "video_id", "video_title", "video_desc",
@@ -81,12 +76,10 @@ def video_rankings(distinct: DataFrame, nulls: str = "first", fill_counts: bool
         ratio(F.col("like_count"), F.col("view_count")).alias("like_per_view"),
         ratio(F.col("comment_count"), F.col("view_count")).alias("comment_per_view"),
     )
-    keys = rows.select("video_id", "view_count", "like_per_view", "comment_per_view", "video_published_at")
-    ranked = rows
-    for measure, name in [("view_count", "rn_by_views"), ("like_per_view", "rn_by_like_rate"),
-                          ("comment_per_view", "rn_by_comment_rate"), ("video_published_at", "rn_newest")]:
-        ranks = global_row_number(keys, "video_id", [_order(measure, nulls), F.col("video_id").asc()], name)
-        ranked = ranked.join(ranks, "video_id")
+    measures = {"rn_by_views": "view_count", "rn_by_like_rate": "like_per_view",
+                "rn_by_comment_rate": "comment_per_view", "rn_newest": "video_published_at"}
+    ranks = global_ranks(rows, "video_id", {name: F.col(c) for name, c in measures.items()}, nulls == "first")
+    ranked = rows.join(ranks, "video_id")
 
     def counter(c: str) -> Column:
         return (F.coalesce(F.col(c), F.lit(0).cast("bigint")) if fill_counts else F.col(c)).alias(c)

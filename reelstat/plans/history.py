@@ -14,37 +14,32 @@ from pyspark.sql import functions as F
 from reelstat.functions.casts import lenient_timestamp
 from reelstat.operators import audience, growth, history
 from reelstat.plans.layers import DEFAULT_AS_OF, Layers
-from reelstat.sources import logs, versioned
-from reelstat.sources.tables import CRAWL_LOG_SCHEMA, VIDEO_HISTORY_SCHEMA, read_table
+from reelstat.sources import logs
+from reelstat.sources.tables import CRAWL_LOG_SCHEMA, VIDEO_HISTORY_SCHEMA, read_table, table_path
+from reelstat.sources.version_history import VersionHistory
 from reelstat.sources.workspace import run_dir
 
-SNAPSHOT_VIDEO_COLUMNS = ["video_id", *history.VIDEO_TRACKED, *history.VERSION_COLUMNS]
-SNAPSHOT_PLAYLIST_COLUMNS = ["playlist_id", *history.PLAYLIST_TRACKED, *history.VERSION_COLUMNS]
-
 # The as-of moment of the point-in-time view and the window of the trending report.
 SNAPSHOT_AS_OF = dt.datetime(2025, 12, 15)
 TRENDING_WINDOW = (dt.datetime(2025, 12, 25), dt.datetime(2026, 1, 1))
 
 
-def run_snapshot(store: str, source: DataFrame, key: str, tracked: list[str],
-                 as_of: dt.datetime) -> DataFrame:
-    """Merge ``source`` into the current version of the type-2 table at ``store``, commit the
-    result as the next version and return it. Rerunning with the same inputs and ``as_of``
-    commits an identical version."""
-    spark = source.sparkSession
-    current = versioned.read_current(spark, store)
-    if current is None:
-        current = history.empty_history(source, key, tracked)
-    merged = history.snapshot(current, source, key, tracked, as_of)
-    return spark.read.parquet(versioned.commit(merged, store))
+def video_versions(path: str) -> VersionHistory:
+    """The type-2 table of videos at ``path``."""
+    return VersionHistory(path, "video_id", history.VIDEO_TRACKED)
+
+
+def playlist_versions(path: str) -> VersionHistory:
+    """The type-2 table of playlists at ``path``."""
+    return VersionHistory(path, "playlist_id", history.PLAYLIST_TRACKED)
 
 
 def snapshot_videos(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Merge today's distinct videos into the stored video history."""
-    store = f"{run_dir(spark, 'snapshot_videos')}/snp_video"
-    versioned.commit(read_table(spark, root, "snp_video").select(*SNAPSHOT_VIDEO_COLUMNS), store)
-    source = Layers(spark, root, as_of).distinct_videos
-    return run_snapshot(store, source, "video_id", history.VIDEO_TRACKED, as_of)
+    versions = video_versions(f"{run_dir(spark, 'snapshot_videos')}/snp_video")
+    versions.start_from(spark, table_path(root, "snp_video"))
+    versions.merge(Layers(spark, root, as_of).distinct_videos, as_of)
+    return versions.read(spark)
 
 
 def snapshot_by_timestamp(spark: SparkSession, root: str) -> DataFrame:
@@ -84,41 +79,32 @@ def snapshot_replay(spark: SparkSession, root: str) -> DataFrame:
     return history.replay_counter_history(read_table(spark, root, "video_history"))
 
 
-def append_video_history(stats: DataFrame, log_path: str, staging_root: str,
-                         as_of: dt.datetime) -> DataFrame:
-    """Append one reading per video at ``as_of`` to the log at ``log_path``, laid out by
-    reading date; readings already stored are skipped. Returns the appended rows."""
-    readings = history.history_readings(stats, as_of)
-    return logs.append_new(readings, log_path, VIDEO_HISTORY_SCHEMA, "history_id", staging_root,
-                           partition_by=["snapshot_date"],
-                           derive=lambda df: df.withColumn("snapshot_date", F.to_date("snapshot_at")))
+def video_history_log(path: str, base: str | None = None) -> logs.Log:
+    """The counter-reading log at ``path``, which may go on from the table ``base``."""
+    return logs.Log(path, VIDEO_HISTORY_SCHEMA, "history_id", "snapshot_at", base)
 
 
-def video_history_append(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Append today's readings to a copy of the stored reading log; return what was appended."""
-    work = run_dir(spark, "video_history")
-    log_path = f"{work}/video_history"
-    seed = read_table(spark, root, "video_history")
-    seed.withColumn("snapshot_date", F.to_date("snapshot_at")).write.partitionBy("snapshot_date").parquet(log_path)
-    return append_video_history(Layers(spark, root).bronze_video_stats, log_path, work, as_of)
+def crawl_run_log(path: str, base: str | None = None) -> logs.Log:
+    """The crawl run log at ``path``, which may go on from the table ``base``."""
+    return logs.Log(path, CRAWL_LOG_SCHEMA, "crawl_id", "last_crawl_at", base)
 
 
-def append_crawl_log(rows: DataFrame, log_path: str, staging_root: str) -> DataFrame:
-    """Append run-log rows whose ``crawl_id`` is not stored yet; return the appended rows."""
-    return logs.append_new(rows, log_path, CRAWL_LOG_SCHEMA, "crawl_id", staging_root)
+def video_history_append(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Append one reading per video to the stored reading log; return what was appended."""
+    work = run_dir(spark, "video_history")
+    log = video_history_log(f"{work}/video_history", table_path(root, "video_history"))
+    return log.append(history.history_readings(Layers(spark, root).bronze_video_stats, as_of), as_of, work)
 
 
 def crawl_log(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Run-log rows of today's crawl, appended to a copy of the stored run log."""
+    """Run-log rows of today's crawl, appended to the stored run log."""
     lay = Layers(spark, root, as_of)
     membership = audience.channel_membership(lay.raw("playlist_items"), lay.raw("playlists"))
     with_stats = membership.join(lay.raw("video_stats").select("video_id").distinct(), "video_id", "left_semi") \
         .withColumn("stats_rows", F.lit(1))
     rows = history.crawl_log_rows(lay.raw("channels"), with_stats, lay.raw("video_comments"), as_of)
     work = run_dir(spark, "crawl_log")
-    log_path = f"{work}/crawl_metadata"
-    read_table(spark, root, "crawl_metadata").write.parquet(log_path)
-    append_crawl_log(rows, log_path, work)
+    crawl_run_log(f"{work}/crawl_metadata", table_path(root, "crawl_metadata")).append(rows, as_of, work)
     return rows
 
 

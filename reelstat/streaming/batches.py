@@ -77,10 +77,9 @@ def table_stream(spark: SparkSession, root: str, name: str, schema: str, max_fil
     return stream_source(spark, table_path(root, name), schema, max_files)
 
 
-def run_to_end(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
-               output_mode: str = "append") -> StreamingQuery:
+def run_to_end(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
     """Process everything available now in micro-batches, then stop; resumable from ``checkpoint``."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query

@@ -4,8 +4,9 @@ comment extraction, each kept up to date while its input arrives.
 Each job reads its table as a file stream and processes whatever has arrived in
 micro-batches; progress lives in a checkpoint folder, and batch outputs are written
 exactly once (see :mod:`reelstat.streaming.batches`), so a stopped job restarts without
-losing or double counting rows. Late rows are applied, never dropped: no watermark
-discards state. Results do not depend on how the input was split into batches.
+losing or double counting rows. Late rows are applied, never dropped. Results do not depend on
+how the input was split into batches. The streams keep no state of their own, which would grow
+for ever: each batch is reduced by itself and merged into stored tables.
 """
 
 from __future__ import annotations
@@ -58,15 +59,13 @@ def upsert_comments(store: str, raw: DataFrame) -> DataFrame:
 def stream_current_comments(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:
     """Maintain the current comment table from the comment extract read as a stream.
 
-    The stream keeps the best version per comment in its state store; every micro-batch
-    writes the comments it changed. When the stream has caught up, the changes of batches
+    Every micro-batch writes the latest version of each of its comments. When the stream has caught up, the changes of batches
     not yet merged are upserted into the stored table, and the new version is tagged with
     the last batch merged, so each change is merged once and a rerun merges nothing new.
     """
     stream = table_stream(spark, root, "video_comments", extract_schema("video_comments"), max_files)
-    state = latest_comments(typed_comments(stream))
     changes = f"{out}/changes"
-    run_to_end(state, f"{out}/checkpoint", lambda df, bid: write_batch(df, changes, bid), "update")
+    run_to_end(stream, f"{out}/checkpoint", lambda df, bid: write_batch(latest_comments(typed_comments(df)), changes, bid))
     return merge_changes(spark, changes, f"{out}/current", COMMENT_SCHEMA, latest_comments)
 
 
@@ -116,25 +115,12 @@ def _pairs(comments: DataFrame) -> DataFrame:
         .where(F.col("value").isNotNull())
 
 
-def count_first_sightings(stream: DataFrame, keys: list[str], group: list[str], out: str, checkpoint: str) -> None:
-    """Count, per ``group``, the ``keys`` tuples the stream has not seen before.
-
-    The stream's state store remembers every tuple seen, so each micro-batch emits only new
-    ones; the per-batch counts add up to exact distinct counts, kept up to date without
-    rescanning earlier batches.
-    """
-    fresh = stream.dropDuplicates(keys)
-    run_to_end(fresh, checkpoint,
-               lambda df, bid: write_batch(df.groupBy(*group).agg(F.count(F.lit(1)).alias("n")), out, bid))
-
-
 def stream_comment_timeline(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:
     """The daily comment timeline, maintained from the comment extract read as a stream.
 
-    One stream enriches each micro-batch as the comment table does and stores per-day
-    partial sums; a second keeps the (day, commenter) and (day, video) pairs it has seen in
-    its state and stores how many new ones each batch brought. The timeline adds both up,
-    so late rows update their day.
+    Each micro-batch is enriched as the comment table is; its per-day partial sums and its distinct
+    (day, commenter) and (day, video) pairs are stored. The timeline adds up the sums and counts the
+    distinct pairs of all batches, so late rows update their day.
     """
     schema = extract_schema("video_comments")
     stream = table_stream(spark, root, "video_comments", schema, max_files)
@@ -142,18 +128,15 @@ def stream_comment_timeline(spark: SparkSession, root: str, out: str, max_files:
     def handle(batch: DataFrame, batch_id: int) -> None:
         enriched = silver.silver_comments(bronze.bronze_comments(batch))
         write_batch(_timeline_parts(enriched), f"{out}/parts", batch_id)
+        write_batch(_pairs(enriched).distinct(), f"{out}/pairs", batch_id)
 
     run_to_end(stream, f"{out}/checkpoint", handle)
-    pairs = _pairs(silver.silver_comments(bronze.bronze_comments(
-        table_stream(spark, root, "video_comments", schema, max_files))))
-    count_first_sightings(pairs, ["comment_date", "kind", "value"], ["comment_date", "kind"],
-                          f"{out}/reach", f"{out}/reach_checkpoint")
     parts = read_batches(spark, f"{out}/parts", _PARTS)
-    sightings = read_batches(spark, f"{out}/reach", "comment_date timestamp_ntz, kind string, n bigint")
+    pairs = read_batches(spark, f"{out}/pairs", "comment_date timestamp_ntz, kind string, value string")
     sums = parts.groupBy("comment_date").agg(*[F.sum(c).alias(c) for c in parts.columns if c != "comment_date"])
-    reach = sightings.groupBy("comment_date").agg(
-        F.sum(F.when(F.col("kind") == "author", F.col("n"))).cast("bigint").alias("unique_commenters"),
-        F.sum(F.when(F.col("kind") == "video", F.col("n"))).cast("bigint").alias("videos_with_comments"))
+    reach = pairs.distinct().groupBy("comment_date").agg(
+        F.count_if(F.col("kind") == "author").cast("bigint").alias("unique_commenters"),
+        F.count_if(F.col("kind") == "video").cast("bigint").alias("videos_with_comments"))
 
     def mean(total: str, n: str):
         return mean_of(F.col(total), F.col(n))
@@ -187,11 +170,10 @@ def _latest_readings(rows: DataFrame) -> DataFrame:
 
 
 def stream_latest_readings(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:
-    """Latest counters per video, kept in the stream's state store as readings arrive."""
+    """Latest counters per video, kept up to date as readings arrive."""
     stream = table_stream(spark, root, "video_history", VIDEO_HISTORY_SCHEMA, max_files)
     changes = f"{out}/changes"
-    run_to_end(_latest_readings(stream), f"{out}/checkpoint", lambda df, bid: write_batch(df, changes, bid),
-               "update")
+    run_to_end(stream, f"{out}/checkpoint", lambda df, bid: write_batch(_latest_readings(df), changes, bid))
     return merge_changes(spark, changes, f"{out}/current", _LATEST_READING, _latest_readings)
 
 
@@ -203,17 +185,15 @@ def stream_crawl_status(spark: SparkSession, root: str, out: str, max_files: int
         write_batch(batch.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("runs"), F.sum("items_crawled").alias("items"),
             F.max("last_crawl_at").alias("last_crawl_at")), f"{out}/parts", batch_id)
+        write_batch(batch.select(*keys, "entity_id").distinct(), f"{out}/entities", batch_id)
 
     run_to_end(table_stream(spark, root, "crawl_metadata", CRAWL_LOG_SCHEMA, max_files), f"{out}/checkpoint", handle)
-    count_first_sightings(table_stream(spark, root, "crawl_metadata", CRAWL_LOG_SCHEMA, max_files)
-                          .select(*keys, "entity_id"), [*keys, "entity_id"], keys,
-                          f"{out}/entities", f"{out}/entities_checkpoint")
     parts = read_batches(spark, f"{out}/parts", "entity_type string, status string, runs bigint, items bigint, "
                                                  "last_crawl_at timestamp_ntz")
-    entities = read_batches(spark, f"{out}/entities", "entity_type string, status string, n bigint")
+    entities = read_batches(spark, f"{out}/entities", "entity_type string, status string, entity_id string")
     totals = parts.groupBy(*keys).agg(F.sum("runs").alias("runs"), F.sum("items").alias("items"),
                                       F.max("last_crawl_at").alias("last_crawl_at"))
-    reach = entities.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("entities"))
+    reach = entities.groupBy(*keys).agg(F.count_distinct("entity_id").alias("entities"))
     return totals.join(reach, keys, "left").select(
         *keys, "runs", "items", F.coalesce("entities", F.lit(0).cast("bigint")).alias("entities"), "last_crawl_at")
 

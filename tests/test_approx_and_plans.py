@@ -64,21 +64,22 @@ def test_plans_have_no_python_or_cartesian_steps(spark, sf01, job):
         assert bad not in plan
 
 
-def test_global_row_number_equals_a_plain_window(spark):
+@pytest.mark.parametrize("nulls", ["first", "last"])
+def test_global_ranks_equal_plain_windows(spark, nulls):
     from pyspark.sql import Window
 
-    from reelstat.operators.ranking import global_row_number
+    from reelstat.operators.ranking import global_ranks
 
-    # Heavy ties and NULLs spread over many partitions.
+    # Heavy ties and NULLs spread over many partitions; whole numbers beyond what doubles tell apart.
     df = spark.range(0, 5000, 1, 16).select(
         F.format_string("id%05d", "id").alias("key"),
-        F.when(F.col("id") % 7 == 0, None).otherwise(F.col("id") % 5).alias("measure"))
-    order = [F.col("measure").desc_nulls_first(), F.col("key").asc()]
-    got = global_row_number(df, "key", order, "rn")
-    want = df.select("key", F.row_number().over(Window.orderBy(*order)).alias("rn"))
+        F.when(F.col("id") % 7 != 0, F.col("id") % 5 + (1 << 60)).alias("count"),
+        F.when(F.col("id") % 3 != 0, (F.col("id") % 11) / 7).alias("rate"),
+        F.expr("timestamp_ntz'2025-03-30 00:30:00' + make_dt_interval(0, 0, id % 500)").alias("time"))
+    order = {c: [F.col(c).desc_nulls_first() if nulls == "first" else F.col(c).desc_nulls_last(), F.col("key")] for c in ("count", "rate", "time")}
+    got = global_ranks(df, "key", {f"by_{c}": F.col(c) for c in order}, nulls == "first")
+    want = df.select("key", *[F.row_number().over(Window.orderBy(*o)).alias(f"by_{c}") for c, o in order.items()])
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    # The only single-partition window runs over one row per range partition.
-    assert got.select("rn").distinct().count() == 5000
 
 
 def test_scan_reads_only_needed_columns(spark, sf01):

@@ -9,6 +9,7 @@ from reelstat.operators import checks, history
 from reelstat.plans import history as history_jobs
 from reelstat.plans import ingest, refresh
 from reelstat.sources import versioned
+from reelstat.sources.version_history import VersionHistory
 
 T0 = dt.datetime(2025, 12, 1)
 T1 = dt.datetime(2026, 1, 1)
@@ -43,29 +44,61 @@ def test_snapshot_rules(spark):
     assert scd == expected
 
 
-def test_snapshot_videos_is_idempotent_with_one_open_version_per_new_key(spark, sf01):
-    first = history_jobs.snapshot_videos(spark, sf01)
-    store = first.inputFiles()[0].rsplit("/v=", 1)[0]
-    store = store[len("file:"):] if store.startswith("file:") else store
+def test_snapshot_videos_is_idempotent_with_one_open_version_per_new_key(spark, sf01, tmp_path):
+    versions = history_jobs.video_versions(f"{tmp_path}/snp_video")
+    versions.start_from(spark, f"{sf01}/snp_video.parquet")
     source = history_jobs.Layers(spark, sf01).distinct_videos
-    second = history_jobs.run_snapshot(store, source, "video_id", history.VIDEO_TRACKED, T1)
-    assert _rows(second) == _rows(first)
-    opened = first.where(F.col("valid_from") == F.lit("2026-01-01").cast("timestamp_ntz"))
+    assert versions.merge(source, T1)
+    first, folders = _rows(versions.read(spark)), versions.folders(spark)
+    assert versions.merge(source, T1) == [] and versions.folders(spark) == folders
+    assert first == _rows(versions.read(spark)) == _rows(history_jobs.snapshot_videos(spark, sf01))
+    opened = versions.read(spark).where(F.col("valid_from") == F.lit("2026-01-01").cast("timestamp_ntz"))
     assert opened.groupBy("video_id").count().where("count > 1").count() == 0
 
 
-def test_video_history_append_skips_stored_readings(spark, sf01):
-    appended = history_jobs.video_history_append(spark, sf01)
-    n = appended.count()
-    assert n == history_jobs.Layers(spark, sf01).bronze_video_stats.count()
-    log = appended.inputFiles()[0].rsplit("/append-", 1)[0]
-    log = log[len("file:"):] if log.startswith("file:") else log
-    stats = history_jobs.Layers(spark, sf01).bronze_video_stats
-    again = history_jobs.append_video_history(stats, f"{log}/video_history", log, T1)
-    assert again.count() == 0
-    stored = spark.read.parquet(f"{log}/video_history")
-    assert stored.groupBy("history_id").count().where("count > 1").count() == \
-        spark.read.parquet(f"{sf01}/video_history.parquet").groupBy("history_id").count().where("count > 1").count()
+def test_merges_rewrite_only_changed_buckets_and_never_closed_versions(spark, tmp_path):
+    old, columns = dt.datetime(2025, 11, 1), "k string, v bigint, w string"
+    stored = spark.createDataFrame([("gone", 0, "x", "s0", old, old, T0), ("k1", 1, "x", "s1", old, old, None), ("k1", 1, "x", "s1", old, old, None)], SCHEMA)
+    stored.write.parquet(f"{tmp_path}/old")
+    versions = VersionHistory(f"{tmp_path}/new", "k", ["v", "w"], buckets=8)
+    versions.start_from(spark, f"{tmp_path}/old")
+    plain, days = stored, [T0 + dt.timedelta(days=i) for i in range(40, 43)]
+    runs = [[(f"k{i}", i, "x") for i in range(30)] + [("gone", 1, "y")], [("k5", 50, None)], [("k5", 50, None), ("k6", None, "x"), ("new", 1, "y")]]
+    for day, run in zip(days, runs):
+        source = spark.createDataFrame(run, columns)
+        before = versions.folders(spark)
+        touched = versions.merge(source, day)
+        plain = spark.createDataFrame(history.snapshot(plain, source, "k", ["v", "w"], day).collect(), SCHEMA)
+        assert _rows(versions.read(spark).select(*plain.columns)) == _rows(plain)
+        kept = [f for f in before if f[0] == "closed" or f[1] not in touched]
+        assert set(kept) <= set(versions.folders(spark)) and len(touched) <= max(len(run), 1)
+    assert ("closed", None, f"{tmp_path}/old") in versions.folders(spark)
+    assert versions.read(spark).where("k = 'gone'").count() == 1  # known, so no version is opened
+
+
+def test_video_history_append_skips_stored_readings(spark, sf01, tmp_path):
+    stats, base = history_jobs.Layers(spark, sf01).bronze_video_stats, f"{sf01}/video_history.parquet"
+    readings = history.history_readings(stats, T1)
+    log = history_jobs.video_history_log(f"{tmp_path}/log", base)
+    assert log.append(readings.limit(100), T1, str(tmp_path)).count() == 100
+    assert log.append(readings, T1, str(tmp_path)).count() == stats.count() - 100
+    assert log.append(readings, T1, str(tmp_path)).count() == 0
+    before = spark.read.parquet(base)
+    assert log.read(spark).count() == before.count() + stats.count()
+    # a rerun of a crawl whose readings are in the older table appends nothing either
+    at = before.agg(F.max("snapshot_at")).first()[0]
+    assert log.append(before.where(F.col("snapshot_at") == F.lit(at)), at, str(tmp_path)).count() == 0
+
+
+def test_repeats_are_looked_up_in_one_date(spark, tmp_path):
+    log = history_jobs.video_history_log(f"{tmp_path}/log")
+    stats = spark.createDataFrame([("v", 1, 2, 3)], "video_id string, view_count long, like_count long, comment_count long")
+    for day in (1, 2, 3):
+        at = dt.datetime(2026, 1, day)
+        assert log.append(history.history_readings(stats, at), at, str(tmp_path)).count() == 1
+    assert len(log.read(spark).inputFiles()) == 3
+    plan = log.stored_keys(spark, T1)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(log_date" in plan and "2026-01-01" in plan
 
 
 def test_crawl_ingest_restart_leaves_tables_as_after_one_run(spark, sf01):

@@ -85,3 +85,17 @@ def test_comment_streams_apply_late_rows_after_a_restart(spark, odd):
     con = duckdb_over(odd)
     assert_same(jobs.stream_current_comments(spark, landing, table_out), con, isql.COMMENTS_UPSERT_SQL)
     assert_same(jobs.stream_comment_timeline(spark, landing, timeline_out), con, isql.COMMENT_TIMELINE_STREAM_SQL)
+
+
+def test_files_that_land_while_a_job_runs_count_in_all_columns_or_none(spark, odd, monkeypatch):
+    landing = _landing(spark, odd, "crawl_metadata", 2)
+    run, late = jobs.run_to_end, spark.createDataFrame([("late", "videos", "late", None, 1, "LATE", None, None)], jobs.CRAWL_LOG_SCHEMA)
+
+    def run_then_land(*args):
+        run(*args)
+        late.write.mode("append").parquet(f"{landing}/crawl_metadata.parquet")
+
+    monkeypatch.setattr(jobs, "run_to_end", run_then_land)
+    out = tempfile.mkdtemp(prefix="stream-")
+    assert_same(jobs.stream_crawl_status(spark, landing, out), duckdb_over(odd), isql.CRAWL_STATUS_STREAM_SQL)
+    assert [(r.runs, r.entities) for r in jobs.stream_crawl_status(spark, landing, out).where("status = 'LATE'").collect()] == [(1, 1)]

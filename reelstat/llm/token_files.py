@@ -18,12 +18,14 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelstat.llm.storage import file_folder, opened, stored
+from reelstat.llm.words import chunks, coded
 
 LENGTH = 2048
 SEQUENCES = 256  # to a record batch
@@ -31,68 +33,93 @@ END_ID = 1
 SCHEMA = pa.schema([("ids", pa.list_(pa.uint16(), LENGTH)), ("used", pa.list_(pa.uint8(), LENGTH // 8)), ("ends", pa.list_(pa.uint8(), LENGTH // 8))])
 
 
+def _joined(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``pool`` that begin and measure so, one after another."""
+    shift = starts - np.cumsum(sizes) + sizes
+    return pool[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
+
+
 class Words:
-    """Ids of texts by way of their words: the tokenizer drops white space and never looks across it.
+    """Ids of texts by way of their words, for tokenizers that drop white space and never look across it.
 
-    New words of Latin letters, perhaps with marks behind, go straight to the tokenizer's BPE model;
-    its normalizer and splitter cost several times as much and leave such words as they are but for
-    their case. If a first test shows that this tokenizer treats them otherwise, all words take the long way.
+    Words of Latin letters, perhaps with marks behind, are taken apart there, and new parts go straight
+    to the tokenizer's BPE model; its normalizer and splitter cost several times as much and leave such
+    words as they are but for their case. Trials show first whether this tokenizer treats words so;
+    otherwise all words, or all texts, take the long way.
     """
 
-    MOST = 250_000
+    MOST = 500_000  # parts kept
     LETTERS = "".join(chr(c) for c in range(0x41, 0x100) if chr(c).isalpha() and chr(c) not in "ªµº")
     MARKS = ".,;:!?|*#$%&"
+    PLAIN = f"^(?P<letters>[{LETTERS}]+)(?P<marks>[{re.escape(MARKS)}]*)$"
+    TEXT = " The cat,  the hat:\n\n\tit's 12.5 élan\r\n(or so) "
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the ids of this tokenizer need more than 16 bits")
-        self.bpe, self.ids = self.tokenizer.model.tokenize, {}
         split = self.tokenizer.pre_tokenizer
         self.written = {ord(c): "".join(x for x, _ in split.pre_tokenize_str(c)) for c in self.LETTERS if not c.isascii()} if split else {}
-        self.other, self.marked = re.compile(f"[^{self.LETTERS}]").search, {"": b""}
+        self._forget()
         trial = [*self.LETTERS, *(f"Es{c}e{m}{m}" for c in self.LETTERS for m in self.MARKS), *(f"on{a}{b}" for a in self.MARKS for b in self.MARKS)]
-        if [self._short(x) for x in trial] != self._long(trial):
-            self._short = lambda word: None
-
-    def _short(self, word: str) -> bytes | None:
-        """The ids of a word of letters and marks behind; None for others."""
-        letters = word.rstrip(self.MARKS)
-        if not (letters.isascii() and letters.isalpha()):
-            if not letters or self.other(letters):
-                return None
-            ids = self.bpe(letters.lower().translate(self.written))
-        else:
-            ids = self.bpe(letters.lower())
-        marks = word[len(letters) :]
-        if marks not in self.marked:
-            if len(self.marked) > 10_000:
-                return None
-            self.marked[marks] = array("H", [x.id for x in self.bpe(marks)]).tobytes()
-        return array("H", [x.id for x in ids]).tobytes() + self.marked[marks]
+        self.short = True
+        self.short = _joined(*self._of(pa.array(trial))).tobytes() == b"".join(self._long(trial))
+        self.by_words = self._long([self.TEXT]) == [b"".join(self._long(self.TEXT.split()))]
+
+    def _forget(self) -> None:
+        self.rows = {"": 0}  # of each part met; its ids lie in ``pool`` from ``starts``, ``sizes`` many
+        self.starts, self.sizes, self.pool = np.zeros(1, np.int64), np.zeros(1, np.int64), np.empty(0, np.uint16)
 
     def _long(self, words: list[str]) -> list[bytes]:
         return [array("H", x.ids).tobytes() for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
-    def _learn(self, words: set[bytes]) -> None:
-        long, ids, short = [], self.ids, self._short
-        for word in words:
-            found = short(word.decode("utf-8", "replace"))
-            if found is None:
-                long.append(word)
-            else:
-                ids[word] = found
-        ids.update(zip(long, self._long([word.decode("utf-8", "replace") for word in long])))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Of each text, its ids as 16-bit numbers."""
-        split = [text.split() for text in texts]
-        new = set().union(*split).difference(self.ids)
-        if len(self.ids) + len(new) > self.MOST:
-            self.ids.clear()
-            new = set().union(*split)
-        self._learn(new)
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
+    def _by_model(self, parts: list[str]) -> list[bytes]:
+        tokenize, written = self.tokenizer.model.tokenize, self.written
+        return [array("H", [x.id for x in tokenize(part if part.isascii() else part.translate(written))]).tobytes() for part in parts]
+
+    def _learnt(self, words: pa.Array, ids_of, mark: str = "") -> np.ndarray:
+        """The row of every word; ``ids_of`` gives the ids of new ones, which are kept under their name behind ``mark``."""
+        coded_words = words.dictionary_encode()
+        names, known = coded_words.dictionary.to_pylist(), self.rows
+        if mark:
+            names = [mark + x for x in names]
+        new = [x for x in names if x not in known]
+        found = ids_of([x[len(mark) :] for x in new])
+        known.update(zip(new, range(len(known), len(known) + len(new))))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 2
+        self.starts = np.append(self.starts, len(self.pool) + np.cumsum(sizes) - sizes)
+        self.sizes, self.pool = np.append(self.sizes, sizes), np.append(self.pool, np.frombuffer(b"".join(found), np.uint16))
+        return np.fromiter(map(known.__getitem__, names), np.int64, len(names))[coded_words.indices.to_numpy()]
+
+    def _of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct words: a pool, and where each word's begin and how many they are."""
+        if len(self.rows) > self.MOST:
+            self._forget()
+        parts = pc.extract_regex(words, self.PLAIN)
+        plain = parts.is_valid().to_numpy(zero_copy_only=False) if self.short else np.zeros(len(words), bool)
+        rows = np.zeros((len(words), 2), np.int64)
+        if plain.any():
+            parts = parts.filter(pa.array(plain))
+            rows[plain, 0] = self._learnt(pc.utf8_lower(parts.field("letters")), self._by_model)
+            rows[plain, 1] = self._learnt(parts.field("marks"), self._by_model)
+        if not plain.all():
+            rows[~plain, 0] = self._learnt(words.filter(pa.array(~plain)), self._long, " ")
+        sizes = self.sizes[rows].sum(1)
+        return _joined(self.pool, self.starts[rows.ravel()], self.sizes[rows.ravel()]), np.cumsum(sizes) - sizes, sizes
+
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, each closed by ``end``, and how many each has."""
+        if self.by_words:
+            codes, of, words = coded(texts)
+            pool, starts, sizes = self._of(words)
+            own, counts = _joined(pool, starts[codes], sizes[codes]), np.bincount(of, sizes[codes], len(texts)).astype(np.int64) + 1
+        else:
+            found = self._long([x or "" for x in texts.to_pylist()])
+            own, counts = np.frombuffer(b"".join(found), np.uint16), np.array([len(x) // 2 + 1 for x in found], np.int64)
+        ids, inner = np.full(int(counts.sum()), end, np.uint16), np.ones(int(counts.sum()), bool)
+        inner[np.cumsum(counts) - 1] = False
+        ids[inner] = own
+        return ids, counts
 
 
 @lru_cache(maxsize=1)
@@ -114,25 +141,24 @@ def written(spark: SparkSession, docs: DataFrame, tokenizer_file: str, end_id: i
     """Writes all documents; returns the files in order as (part, file, n_tokens).
 
     NULL texts are empty and consist of ``end_id`` alone. Rows that repeat a doc_id stay, ordered by
-    text; rows without doc_id come first.
+    a hash of the text; rows without doc_id come first.
     """
     folder = file_folder(spark, "tokens")
-    ordered = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    keyed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("hash"))
+    ordered = keyed.repartitionByRange("doc_id", "hash").sortWithinPartitions("doc_id", "hash").select("doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = opened(folder)
-        name, words, end = uuid4().hex, None, np.array([end_id], np.uint16).tobytes()
+        name, words = uuid4().hex, None
         waiting, ends, total, full = np.empty(0, np.uint16), np.empty(0, np.int64), 0, LENGTH * SEQUENCES
         for batch in batches:
             if words is None:
                 words = _words(tokenizer_file)
                 out, docs_out = (store.open_output_stream(f"{path}/{name}.{x}", compression=None) for x in ("tokens", "docs"))
                 tokens, listed = pa.ipc.new_file(out, SCHEMA), pa.ipc.new_file(docs_out, pa.schema([("doc_id", pa.int64())]))
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
-                found = [np.frombuffer(x + end, np.uint16) for x in words.encode(part.column(1).to_pylist())]
-                ends = np.append(ends, len(waiting) + np.cumsum([len(x) for x in found]) - 1)
-                waiting = np.concatenate([waiting, *found])
+            for part in chunks(batch, 1):
+                ids, counts = words.encode(part.column(1), end_id)
+                ends, waiting = np.append(ends, len(waiting) + np.cumsum(counts) - 1), np.append(waiting, ids)
                 listed.write_batch(pa.RecordBatch.from_arrays([part.column(0)], ["doc_id"]))
                 while len(waiting) >= full:
                     here = np.searchsorted(ends, full)

@@ -3,25 +3,29 @@
 Texts become templates: a number, a unit after a number and a run of names each turn into one
 typed placeholder, everything else is a lower-case literal without outer punctuation. Windows of
 template tokens are joined by hash. A capitalised word that opens a sentence may be a name or not,
-so every text is read both ways, and each reading is compared with its like. Hits of one item at one alignment count only if the values in
-its slots map consistently: the same value in the item always meets the same value in the document.
-An item has leaked into a document that covers 80 % of its windows. Items that are too short for
-such windows, or have too few literals, are compared word by word as they are written.
+so every text is read both ways, and each reading is compared with its like. Hits of one item at one
+alignment count only if the values in its slots map consistently: the same name or unit in the item
+always meets the same one in the document, and so does the same number before the same word.
+An item has leaked into a document that covers 80 % of its windows. Such a document has at least one
+of the item's rarest windows, so only these look for documents, and very common windows find none.
+Items that are too short for such windows, or have too few literals, are compared word by word as
+they are written.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.llm.storage import stored
+from reelstat.llm.words import chunks, coded
 
 WINDOW = 5
 MIN_LITERALS = 3  # of a window's tokens; mere placeholders say nothing
@@ -34,56 +38,51 @@ UNITS = frozenset(
     "ml l liter liters litre litres gallon gallons s sec second seconds min minute minutes h hr hour hours day days week weeks "
     "month months year years $ € £ dollar dollars cent cents euro euros usd eur gbp kmh mph km/h m/s w kw kwh v a hz °c °f degrees".split()
 )
+#: Numbers as words, alone or joined by hyphens.
+NUMBER_WORDS = (
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+    "twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion"
+).split()
 LITERAL, NUMBER, UNIT, NAME = range(4)
 _MARKS = ".,;:!?\"'()[]{}<>«»“”‘’¿¡…*#&|=_~`"
-_BEHIND, _ENDS = "\"')]»”’*#&$%|", (".", "!", "?", ":")
-_NUMBER = re.compile(r"([$€£]?[+-]?\d[\d.,:/]*)(\D*)")
-#: Characters of scripts without spaces between words, in UTF-8; each is a token.
-_UNSPACED = re.compile(rb"(?:\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|[\xe3-\xe9][\x80-\xbf]|\xef[\xa4-\xab\xbc-\xbe]|\xf0[\xa0-\xb3][\x80-\xbf])[\x80-\xbf]")
+_ENDS = "[.!?:][\"')\\]»”’*#&$%|]*$"  # of a sentence
+_IN_FIGURES = r"^(?P<number>[$€£]?[+-]?[0-9][0-9.,:/]*)(?P<unit>[^0-9]*)$"
+_IN_WORDS = "^(?:{0})(?:-(?:{0}))*$".format("|".join(NUMBER_WORDS))
+#: A character of a script without spaces between words; each is a token.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 _WINDOW_COLUMNS = "id long, text_hash long, reading int, at int, window long, slots array<long>"
 PLAIN, NAMED = range(2)  # readings: words that open a sentence are literals, or names if capitalised; -n: windows of n words as written
 
 
-class _Words(dict):
-    """Of each word met: its row in ``facts``, which hold its kind, hash, the hash of a unit written onto it, and whether it ends a sentence."""
-
-    MOST = 200_000
-
-    def __init__(self) -> None:
-        self.facts = [np.zeros(2 * self.MOST, kind) for kind in (np.int8, np.uint64, np.uint64, bool)]
-        self.new: list[tuple[int, int, int, bool]] = []
-
-    def __missing__(self, word: bytes) -> int:
-        plain = word.decode("utf-8", "replace")
-        core = plain.strip(_MARKS) or plain
-        low, unit, kind = core.lower(), 0, LITERAL
-        if low in UNITS:
-            kind = UNIT
-        elif core.isalpha():
-            if core[0].isupper() and core[1:].islower():
-                kind = NAME
-        elif found := _NUMBER.fullmatch(low):
-            kind, low = NUMBER, found[1].rstrip(".,:/")
-            if found[2] in UNITS:
-                unit = xxhash.xxh64_intdigest(found[2])
-        ends = plain is not core and plain.rstrip(_BEHIND)[-1:] in _ENDS
-        self.new.append((kind, xxhash.xxh64_intdigest(low), unit, ends))
-        self[word] = row = len(self)
-        return row
-
-    def rows(self, split: list[bytes]) -> np.ndarray:
-        """The rows of these words; starts anew first if there might be too many."""
-        if len(self) + len(split) > 2 * self.MOST and len(self) > self.MOST:
-            self.clear()
-        known = len(self)
-        rows = np.fromiter(map(self.__getitem__, split), np.int64, len(split))
-        if self.new:
-            if len(self) > len(self.facts[0]):
-                self.facts = [np.append(x, np.zeros(len(self), x.dtype)) for x in self.facts]
-            for fact, values in zip(self.facts, zip(*self.new)):
-                fact[known : len(self)] = values
-            self.new = []
-        return rows
+def _hashes(words: pa.Array) -> np.ndarray:
+    known = words.dictionary_encode()
+    return pd.util.hash_array(known.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)[known.indices.to_numpy()]
+
+
+def _bits(column: pa.Array) -> np.ndarray:
+    return pc.fill_null(column, False).to_numpy(zero_copy_only=False)
+
+
+def _facts(words: pa.Array) -> tuple[np.ndarray, ...]:
+    """Of distinct words: kind, hash, the hash of a unit written onto a number (else 0), and whether it ends a sentence."""
+    core = pc.utf8_trim(words, _MARKS)
+    core = pc.if_else(pc.equal(core, ""), words, core)
+    core = pc.replace_substring_regex(core, "(.)['’]s$", "\\1")
+    low = pc.utf8_lower(core)
+    unit = _bits(pc.is_in(low, pa.array(sorted(UNITS))))
+    figures = pc.extract_regex(low, _IN_FIGURES)
+    in_figures = _bits(figures.is_valid()) & ~unit
+    number = in_figures | (_bits(pc.match_substring_regex(low, _IN_WORDS)) & ~unit)
+    name = _bits(pc.and_(pc.utf8_is_title(core), pc.and_(pc.utf8_is_alpha(core), pc.greater(pc.utf8_length(core), 1)))) & ~unit & ~number
+    kind = np.select([unit, number, name], [UNIT, NUMBER, NAME], LITERAL).astype(np.int8)
+    value, written = _hashes(low), np.zeros(len(words), np.uint64)
+    if in_figures.any():
+        found = figures.filter(pa.array(in_figures))
+        value[in_figures] = _hashes(pc.utf8_rtrim(found.field("number"), ".,:/"))
+        known = _bits(pc.is_in(found.field("unit"), pa.array(sorted(UNITS))))
+        written[in_figures] = np.where(known, _hashes(found.field("unit")), 0)
+    ends = _bits(pc.and_(pc.match_substring_regex(words, _ENDS), pc.match_substring_regex(words, r"[\pL\pN]")))
+    return kind, value, written, ends
 
 
 def _joined(token: np.ndarray, of: np.ndarray, n: int, reading: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,16 +95,15 @@ def _joined(token: np.ndarray, of: np.ndarray, n: int, reading: int) -> tuple[np
     return hashes, of[:size] == of[n - 1 : size + n - 1]
 
 
-def template_windows(texts: list[bytes], words: _Words, wanted: np.ndarray | None = None, written_sizes: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
+def template_windows(texts: pa.Array, wanted: np.ndarray | None = None, written_sizes: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
     """Of all windows of the texts' templates: the text's number, reading, position, hash and slot values (0 for literals).
 
     With ``wanted``, only those windows that this filter lets pass, and also windows of so many words
-    as written. Without it, texts that have no template windows get such windows instead.
+    as written. Without it, the texts are items: a number's slot is named by the word behind it as well,
+    and texts that have no template windows get windows of words as written instead.
     """
-    split = [(text if text.isascii() else _UNSPACED.sub(rb" \g<0> ", text)).split() for text in texts]
-    rows = words.rows(list(chain.from_iterable(split)))
-    kind, value, unit, ends = (fact[rows] for fact in words.facts)
-    of = np.repeat(np.arange(len(texts)), list(map(len, split)))
+    codes, of, words = coded(pc.replace_substring_regex(texts, _UNSPACED, r" \1 "))
+    kind, value, unit, ends = (fact[codes] for fact in _facts(words))
     if len(written := np.flatnonzero(unit)):  # "5km" reads as "5 km"
         kind, value, ends, of = np.insert(kind, written + 1, UNIT), np.insert(value, written + 1, unit[written]), np.insert(ends, written + 1, False), np.insert(of, written + 1, of[written])
     starts_text = np.append(True, of[1:] != of[:-1])[: len(of)]
@@ -135,6 +133,9 @@ def _template(kind: np.ndarray, value: np.ndarray, of: np.ndarray, opens: np.nda
     hashes, whole = _joined(np.where(literal, value, kind.astype(np.uint64)), of, WINDOW, reading)
     literals = sum(literal[k : len(hashes) + k].astype(np.int8) for k in range(WINDOW))
     at = _passing(np.flatnonzero((literals >= MIN_LITERALS) & whole), hashes, wanted)
+    if wanted is None:
+        behind = np.append(np.where(of[1:] == of[:-1], value[1:], np.uint64(0)), np.uint64(0))
+        value = np.where(kind == NUMBER, (value ^ behind) * np.uint64(0x9E3779B97F4A7C15), value)
     slots = np.where(literal, np.uint64(0), value | np.uint64(1))
     return of[at], np.full(len(at), reading), at - np.searchsorted(of, of[at]), hashes[at], np.lib.stride_tricks.sliding_window_view(slots, WINDOW)[at]
 
@@ -150,17 +151,16 @@ def windows(texts: DataFrame, wanted: np.ndarray | None = None, written_sizes: t
     """``template_windows`` of (id, text) rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words()
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
-                own = [text or b"" for text in part.column(1).to_pylist()]
-                of, reading, at, hashes, slots = template_windows(own, words, wanted, written_sizes)
+            for part in chunks(batch, 1):
+                own = pc.fill_null(part.column(1), "")
+                of, reading, at, hashes, slots = template_windows(own, wanted, written_sizes)
                 if not len(of):
                     continue
-                text_hash = np.array([xxhash.xxh64_intdigest(text, 42) for text in own], np.uint64).view(np.int64)
+                found, back = np.unique(of, return_inverse=True)
+                text_hash = np.array([xxhash.xxh64_intdigest(own[i].as_buffer(), 42) for i in found], np.uint64).view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, WINDOW, dtype=np.int32)), pa.array(slots.ravel().view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(of)), pa.array(text_hash[of]), pa.array(reading.astype(np.int32)), pa.array(at.astype(np.int32)), pa.array(hashes.view(np.int64)), lists], ["id", "text_hash", "reading", "at", "window", "slots"])
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(of)), pa.array(text_hash[back]), pa.array(reading.astype(np.int32)), pa.array(at.astype(np.int32)), pa.array(hashes.view(np.int64)), lists], ["id", "text_hash", "reading", "at", "window", "slots"])
 
     return texts.mapInArrow(run, _WINDOW_COLUMNS)
 
@@ -181,12 +181,23 @@ def leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min_covere
     leaked into every text that has its words in a row. Rows that repeat a document or an item give one row. A document without id
     is reported with a NULL id; ``text_hash`` (xxhash64 of the text) tells such documents apart.
     """
-    items = windows(benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary"))).distinct()
+    read = lambda rows, name: rows.select(F.col(name).cast("long"), F.col("text").cast("string"))
+    items = windows(read(benchmark, "item_id")).distinct()
     items = stored(spark, items.select(F.col("id").alias("item_id"), F.col("text_hash").alias("item_hash"), "reading", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")), "items")
     sizes = items.groupBy("item_id", "item_hash", "reading").agg(F.count(F.lit(1)).alias("n_windows"))
     sizes_as_written = tuple(-r["reading"] for r in items.where("reading < 0").select("reading").distinct().collect())  # WINDOW at most
-    hits = windows(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")), _filter(items), sizes_as_written).join(items, ["window", "reading"])
-    item, doc = ["item_id", "item_hash", "reading"], [F.col("id").alias("doc_id"), "text_hash"]
+    found = stored(spark, windows(read(docs, "doc_id"), _filter(items), sizes_as_written), "windows")
+    item, doc = ["item_id", "item_hash", "reading"], ["id", "text_hash"]
+
+    met = found.groupBy("window", "reading").agg(F.count(F.lit(1)).alias("met"))
+    own = Window.partitionBy(*item)
+    ranked = items.join(met, ["window", "reading"], "left").select(*item, "window", F.row_number().over(own.orderBy(F.col("met").asc_nulls_first(), "item_at")).alias("rank"), F.count(F.lit(1)).over(own).alias("of"))
+    rare = ranked.where(F.col("rank") <= F.col("of") - F.ceil(F.col("of") * min_covered) + 1).select(*item, "window").distinct()
+    likely = found.join(rare, ["window", "reading"]).select(*doc, *item).distinct()
+    expected = likely.withColumnsRenamed({"id": "_id", "text_hash": "_hash"}).join(items.withColumnsRenamed({c: f"i_{c}" for c in item}), [F.col(c).eqNullSafe(F.col(f"i_{c}")) for c in item]).drop("i_item_id", "i_item_hash", "i_reading")
+    expected = expected.withColumnsRenamed({"window": "_window", "reading": "_reading"})
+    hits = found.join(expected, [F.col("id").eqNullSafe(F.col("_id")), F.col("text_hash") == F.col("_hash"), F.col("window") == F.col("_window"), F.col("reading") == F.col("_reading")])
+    doc = [F.col("id").alias("doc_id"), "text_hash"]
     pairs = F.flatten(F.collect_set(F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)))
     aligned = hits.groupBy(*doc, *item, (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("found"), F.array_distinct(pairs).alias("pairs"))
     consistent = aligned.where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda x: x["item_slots"]))))

@@ -110,6 +110,32 @@ def test_leaks_with_changed_names_at_sentence_starts(spark):
     assert sorted(r.doc_id for r in found) == [1, 2]
 
 
+def test_leaks_with_possessives_number_words_and_equal_numbers(spark):
+    # made-up questions and their changed copies
+    pairs = [
+        ("Tom's sister has 12 apples. She gives 5 of Tom's apples to the man who sells them at the market in town.", "Ben's sister has 30 apples. She gives 7 of Ben's apples to the man who sells them at the market in town."),
+        ("There are twelve birds in the old tree and then another twenty-five birds come to sit there, how many are there now?", "There are fifteen birds in the old tree and then another forty birds come to sit there, how many are there now?"),
+        ("A bag holds 2 red balls and 2 blue balls, and you take one without looking, how likely is a red one?", "A bag holds 4 red balls and 9 blue balls, and you take one without looking, how likely is a red one?"),
+    ]
+    docs = [(2 * i + k, f"Some words. {text} And more.") for i, pair in enumerate(pairs) for k, text in enumerate(pair)]
+    found = decontamination.leaks(spark, spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, x) for i, (x, _) in enumerate(pairs)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i // 2) for i in range(6)]
+
+
+def test_leaks_against_all_windows_of_all_items(spark):
+    # made-up items that share phrases, and documents of their pieces; without slots, a leak is the share of an item's windows
+    pick = np.random.default_rng(4)
+    phrases = [" ".join(pick.choice([c * 3 for c in "abcdefghij"], 6)) for _ in range(12)]
+    texts = [" ".join(phrases[i] for i in pick.integers(0, 12, n)) for n in [3] * 20 + [8] * 60]
+    windows = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    places = [[tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)] for t in texts]
+    want = {(d, i) for i in range(20) for d in range(20, 80) if sum(w in windows[d] for w in places[i]) >= 0.8 * len(places[i])}
+    rows = list(enumerate(texts))
+    found = decontamination.leaks(spark, spark.createDataFrame(rows[20:], "doc_id long, text string"), spark.createDataFrame(rows[:20], "item_id long, text string"))
+    assert want and {(r.doc_id, r.item_id) for r in found.collect()} == want
+    assert decontamination.leaks(spark, spark.createDataFrame([], "doc_id long, text string, window int"), spark.createDataFrame(rows[:20], "item_id long, text string")).count() == 0
+
+
 def test_leaks_of_short_items_and_scripts_without_spaces(spark):
     # made-up questions
     items = [(1, "Who wrote Faust?"), (2, "Continue 2 4 8 16 32 64"), (3, "小明有十二个苹果，他吃了三个，还剩几个？")]
@@ -220,6 +246,12 @@ def test_token_files_round_trip(spark, docs, none):
     assert token_files.read(token_files.written(spark, none, name)).count() == 0
 
 
+def test_token_files_of_tokenizers_that_keep_white_space(spark, docs):
+    name = queries.tokenizer("byte_bpe_50k.json")
+    got = {r.n_tokens for r in token_files.read(token_files.written(spark, docs.where("doc_id = 7"), name)).collect()}
+    assert got == {len(Tokenizer.from_file(name).encode(TEXTS[7], add_special_tokens=False).ids) + 1}
+
+
 def test_main_text():
     # made-up page
     page = """<html><head><title>T</title></head><body><header>Site</header><nav><ul><li>Menu</ul></nav><div class="cookie-notice">We use cookies.</div>

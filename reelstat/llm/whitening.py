@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +107,13 @@ def fitted(spark: SparkSession, numbers: DataFrame, count: int) -> Directions |
     return Directions(n, sums, vectors, values, variance, error)
 
 
+def _squared(x: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
+    """Exact squared lengths of ``n * x - sums``, in 64-bit numbers where these are sure to hold them."""
+    most = n * int(np.abs(x).max(initial=0)) + int(np.abs(sums).max(initial=0))
+    apart = n * x.astype(np.int64 if most**2 * len(sums) < 1 << 63 else object) - sums
+    return (apart * apart).sum(1)
+
+
 def whitened(spark: SparkSession, rows: DataFrame, vector: str, count: int, scale: int = SCALE) -> DataFrame:
     """(row, component, n, deviation, whitened, explained, identity_error) for each usable row and component.
 
@@ -120,12 +129,12 @@ def whitened(spark: SparkSession, rows: DataFrame, vector: str, count: int, scal
         return numbers.where("false").select("row", *[F.lit(None).cast(kind).alias(name) for name, kind in map(str.split, columns.split(", "))])
     n, sums, mean, scaled = found.n, found.sums, found.sums / found.n, found.vectors / np.sqrt(found.values)
 
-    @F.pandas_udf("array<double>")
-    def coordinates(x):
-        return type(x)(list((np.stack(x.to_numpy()) - mean) @ scaled)) if len(x) else x
+    @F.pandas_udf("deviation decimal(38,0), whitened array<double>")
+    def placed(x: pd.Series) -> pd.DataFrame:
+        own = np.stack(x.to_numpy()) if len(x) else np.empty((0, len(sums)), np.int64)
+        return pd.DataFrame({"deviation": [Decimal(int(d)) for d in _squared(own, n, sums)], "whitened": list((own - mean) @ scaled)})
 
-    apart = F.transform(F.arrays_zip("x", F.array(*[F.lit(int(s)) for s in sums]).alias("s")), lambda e: (e["x"].cast("decimal(18,0)") * n - e["s"]).cast("decimal(19,0)"))
-    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
     explained = F.array(*[F.lit(float(v)) for v in found.values / found.variance])
-    placed = numbers.select("row", deviation.alias("deviation"), F.posexplode(F.arrays_zip(coordinates("x").alias("whitened"), explained.alias("explained"))).alias("at", "c"))
-    return placed.select("row", (F.col("at") + 1).cast("int").alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "c.whitened", "c.explained", F.lit(found.identity_error).alias("identity_error"))
+    each = numbers.select("row", placed("x").alias("own"))
+    each = each.select("row", "own.deviation", F.posexplode(F.arrays_zip(F.col("own.whitened").alias("whitened"), explained.alias("explained"))).alias("at", "c"))
+    return each.select("row", (F.col("at") + 1).cast("int").alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "c.whitened", "c.explained", F.lit(found.identity_error).alias("identity_error"))

@@ -48,6 +48,12 @@ def test_whitened_rows(spark):
     assert [r.explained for r in found[:4]] == pytest.approx(values[:-5:-1] / values.sum())
 
 
+def test_squared_distances_beyond_64_bits():
+    x, sums = np.array([[5, -7], [1 << 20, 3]]), np.array([11, 13])
+    for n in (3, 1 << 40):
+        assert whitening._squared(x, n, sums).tolist() == [sum((n * int(a) - int(s)) ** 2 for a, s in zip(v, sums)) for v in x]
+
+
 def test_vectors_without_variance(spark):
     same = spark.createDataFrame([(i, [1.0, 2.0], None) for i in range(5)], VECTORS)
     assert whitening.whitened(spark, same, "embedding", 4).count() == 0

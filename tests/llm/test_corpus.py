@@ -279,6 +279,36 @@ def test_main_text_inside_marked_wrappers():
             assert html_text.main_text(page) == "Head\nFirst, long sentence of the text.\nSecond one, also long."
 
 
+def test_main_text_of_pages_without_end_tags():
+    # made-up pages
+    text = "<article><header><h1>Head</h1></header><p>First, long sentence of the text.<p>Second one, also long.</article>"
+    want = "Head\nFirst, long sentence of the text.\nSecond one, also long."
+    for page in (f"<html><head><title>T</title><body>{text}", f"<head><meta charset=utf-8><title>T</title>{text}", f"<body><nav><ul><li>Menu<li>More</ul>{text}",
+                 f"<body><header>Site<nav>Menu</nav>{text}<footer>End</footer>", f"<body>{text}<aside><article><p>Another text, only named here.</p></article></aside>"):
+        assert html_text.main_text(page) == want
+
+
+def test_main_text_keeps_elements_whose_names_only_hold_a_listed_word():
+    # made-up page
+    names = ["social-history", "notice-period", "share-price-note", "headerless"]
+    kept = "".join(f'<div class="{name}"><p>A paragraph, which is long enough, about {name}.</p></div>' for name in names)
+    dropped = "".join(f'<div class="{name}"><p>A paragraph, which is long enough, to be left out.</p></div>' for name in ("cookie-notice", "site-header", "top-nav", "socialShare", "x comments-list"))
+    assert html_text.main_text(f"<body><article><h1>Head</h1>{kept}{dropped}</article></body>").split("\n") == ["Head", *[f"A paragraph, which is long enough, about {name}." for name in names]]
+
+
+def test_main_text_of_very_deep_pages():
+    import time
+
+    def seconds(depth):
+        page = "<body>" + "".join(f"<div>word {i}, </b></i>" for i in range(depth)) + "</div>" * depth
+        start = time.process_time()
+        assert html_text.main_text(page)
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(100_000) < 40 * seconds(10_000) + 1
+
+
 def test_one_of_each_group_stays_whatever_the_ids(spark):
     import corpus_pipeline
 

@@ -8,7 +8,9 @@ merging it into the one before, and inserting empty turns.
 Turns are sorted over the whole table, so a very long conversation spans partitions. The cheapest
 cost from any state to any other over a stretch of turns is a small matrix; those of the stretches
 at partition borders tell each partition in which states its first and last stretch begin and end.
-Every turn becomes one fragment of text; a conversation is its fragments in order.
+Every turn becomes one fragment of text; a conversation is its fragments in order. A mark has one bar
+behind its "<"; where a text has "<|", it gets a second bar, so no text can open or close a turn, and
+taking one bar away gives the text back.
 """
 
 from __future__ import annotations
@@ -167,7 +169,7 @@ def repair(spark: SparkSession, conversations: DataFrame) -> DataFrame:
                 for i, state in enumerate(repaired(codes[a:b].tobytes(), begin, goes_on), a):
                     merged = state == before
                     way = [] if merged else WAYS[before, state]
-                    text = texts[i] or ""
+                    text = (texts[i] or "").replace("<|", "<||")
                     fragment = "\n" + text if merged else CLOSE * (before > 0) + "".join(OPEN.format(STATES[x]) + CLOSE for x in way) + OPEN.format(STATES[state]) + text
                     if i == b - 1 and goes_on is None:
                         final = [] if state == LAST else [*WAYS[state, LAST], LAST]

@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.llm.storage import stored
-from reelstat.llm.words import chunks, coded
+from reelstat.llm.words import chunks, coded, hashes
 
 WINDOW = 5
 MIN_LITERALS = 3  # of a window's tokens; mere placeholders say nothing
@@ -54,11 +53,6 @@ _WINDOW_COLUMNS = "id long, text_hash long, reading int, at int, window long, sl
 PLAIN, NAMED = range(2)  # readings: words that open a sentence are literals, or names if capitalised; -n: windows of n words as written
 
 
-def _hashes(words: pa.Array) -> np.ndarray:
-    known = words.dictionary_encode()
-    return pd.util.hash_array(known.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)[known.indices.to_numpy()]
-
-
 def _bits(column: pa.Array) -> np.ndarray:
     return pc.fill_null(column, False).to_numpy(zero_copy_only=False)
 
@@ -75,12 +69,12 @@ def _facts(words: pa.Array) -> tuple[np.ndarray, ...]:
     number = in_figures | (_bits(pc.match_substring_regex(low, _IN_WORDS)) & ~unit)
     name = _bits(pc.and_(pc.utf8_is_title(core), pc.and_(pc.utf8_is_alpha(core), pc.greater(pc.utf8_length(core), 1)))) & ~unit & ~number
     kind = np.select([unit, number, name], [UNIT, NUMBER, NAME], LITERAL).astype(np.int8)
-    value, written = _hashes(low), np.zeros(len(words), np.uint64)
+    value, written = hashes(low), np.zeros(len(words), np.uint64)
     if in_figures.any():
         found = figures.filter(pa.array(in_figures))
-        value[in_figures] = _hashes(pc.utf8_rtrim(found.field("number"), ".,:/"))
+        value[in_figures] = hashes(pc.utf8_rtrim(found.field("number"), ".,:/"))
         known = _bits(pc.is_in(found.field("unit"), pa.array(sorted(UNITS))))
-        written[in_figures] = np.where(known, _hashes(found.field("unit")), 0)
+        written[in_figures] = np.where(known, hashes(found.field("unit")), 0)
     ends = _bits(pc.and_(pc.match_substring_regex(words, _ENDS), pc.match_substring_regex(words, r"[\pL\pN]")))
     return kind, value, written, ends
 

@@ -1,11 +1,13 @@
-"""An interpolated modified Kneser-Ney bigram model, counted in Spark and mapped into memory by its readers.
+"""An interpolated modified Kneser-Ney n-gram model, counted in Spark and mapped into memory by its readers.
 
-Tasks count word pairs by 64-bit hashes and pack the counts of one range of first words into one
-row, so that a shuffle moves arrays instead of pairs. The counts of a range are merged and written
-as sorted arrays; a second shuffle brings together in how many contexts each word occurs. Scoring
-maps the arrays and finds pairs by binary search, a range at a time.
+Tasks count n-grams by 64-bit hashes and pack the counts of one range of contexts into one row, so
+that a shuffle moves arrays instead of n-grams. The counts of a range are merged and written as
+sorted arrays. Each merge passes on in how many contexts every shorter n-gram occurs, and the next
+shuffle merges these, down to single words. Scoring maps the arrays and finds n-grams by binary
+search, a range at a time.
 
-A text is read as an end, its words, an end; every word and the last end is a token.
+A text is read as ends, its words, an end; every word and the last end is a token, whose context is
+the ``order - 1`` words before it.
 """
 
 from __future__ import annotations
@@ -16,24 +18,30 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm.storage import file_folder, opened, stored
+from reelstat.llm.words import chunks, coded, hashes
 
-END = xxhash.xxh64_intdigest(b" ")  # no word is a space
-TOKENS = 1 << 20  # looked at together
-_PACKED = "range int, words binary, sizes binary, next binary, counts binary, kind string, file string, total long, once array<long>"
+ORDER = 3
+RANGE = 32 << 20  # bytes of text whose n-grams are merged together
+END = np.uint64(0x1F0E5A3C7D2B4968)
+_PACKED = "range int, words binary, sizes binary, tails binary, next binary, counts binary, kind string, file string, total long, once array<long>"
 _FIELDS = [x.split()[0] for x in _PACKED.split(", ")]
-_PACKED_SCHEMA = pa.schema(list(zip(_FIELDS, [pa.int32(), *[pa.binary()] * 4, pa.string(), pa.string(), pa.int64(), pa.list_(pa.int64())])))
+_PACKED_SCHEMA = pa.schema(list(zip(_FIELDS, [pa.int32(), *[pa.binary()] * 5, pa.string(), pa.string(), pa.int64(), pa.list_(pa.int64())])))
 
 
-def tokens(text: bytes | None) -> np.ndarray:
-    """Hashes of a text: the end, its words with A-Z lower-cased, the end."""
-    words = (text or b"").lower().split()
-    return np.concatenate([[np.uint64(END)], np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), [np.uint64(END)]])
+def windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every token of the texts, A-Z in lower case: the hashes of the words before it and its own; and how many tokens each text has."""
+    codes, of, words = coded(pc.ascii_lower(pc.fill_null(texts, "")))
+    counts = np.bincount(of, minlength=len(texts)) + 1
+    row = np.full(int(counts.sum()) + (order - 1) * len(texts), END)  # each text behind its own ends
+    row[np.arange(len(of)) + of * order + order - 1] = hashes(words)[codes]
+    token = np.arange(int(counts.sum())) + (np.repeat(np.arange(len(texts)), counts) + 1) * (order - 1)
+    return np.stack([row[token - k] for k in range(order - 1, -1, -1)], 1), counts
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -42,18 +50,12 @@ def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Slices of the batches with their texts' tokens, about TOKENS at a time."""
-    for batch in batches:
-        start, found, size = 0, [], 0
-        for i, text in enumerate(batch.column(column)):
-            found.append(tokens(text.as_py()))
-            size += len(found[-1])
-            if size >= TOKENS:
-                yield batch.slice(start, i + 1 - start), found
-                start, found, size = i + 1, [], 0
-        if found:
-            yield batch.slice(start), found
+def _contexts(before: np.ndarray) -> np.ndarray:
+    """Of the words before each token: hashes of all of them, of all but the first, and so on to the last one."""
+    found = [before[:, -1]]
+    for k in range(2, before.shape[1] + 1):
+        found.append(_pair(before[:, -k], found[-1]))
+    return np.stack(found[::-1], 1)
 
 
 def _rows(**columns: list) -> pa.RecordBatch:
@@ -61,28 +63,33 @@ def _rows(**columns: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns.get(f.name, [None] * n), f.type) for f in _PACKED_SCHEMA], schema=_PACKED_SCHEMA)
 
 
-def _pairs_of_ranges(ranges: int):
-    """Counts pairs, and packs them by ranges of their first words."""
+def _counted(ranges: int, order: int):
+    """Counts n-grams and single words, and packs them by ranges of their contexts and of the words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in _chunks(batches, 0):
-            first, second = np.concatenate([x[:-1] for x in texts]), np.concatenate([x[1:] for x in texts])
-            _, at, counts = np.unique(_pair(first, second), return_index=True, return_counts=True)
-            first, second = first[at], second[at]
-            order = np.lexsort((first, first % np.uint64(ranges)))
-            yield from _packed(first[order], second[order], counts[order], ranges)
+        for batch in batches:
+            for part in chunks(batch, 0):
+                tokens, _ = windows(part.column(0), order)
+                yield from _packed(_contexts(tokens[:, :-1]), tokens[:, -1], np.ones(len(tokens), np.int64), ranges, str(order))
+                words, counts = np.unique(tokens[:, -1], return_counts=True)
+                yield from _packed(words[:, None], words[:0], counts, ranges, "words")
 
     return run
 
 
-def _packed(first: np.ndarray, second: np.ndarray, counts: np.ndarray, ranges: int) -> Iterator[pa.RecordBatch]:
-    """A row for each range; ``first`` is sorted by range and then by value."""
-    of = (first % np.uint64(ranges)).astype(np.int64)
-    starts = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
-    for a, b in zip(starts, np.append(starts[1:], len(first))):
-        new = np.flatnonzero(np.append(True, first[a + 1 : b] != first[a : b - 1]))
+def _packed(contexts: np.ndarray, second: np.ndarray, counts: np.ndarray, ranges: int, kind: str) -> Iterator[pa.RecordBatch]:
+    """A row for each range, with repeated n-grams summed up; ``second`` is empty for single words."""
+    if len(second):
+        _, at, counts = _summed(_pair(contexts[:, 0], second), counts)
+        contexts, second = contexts[at], second[at]
+    order = np.lexsort((contexts[:, 0], contexts[:, 0] % np.uint64(ranges)))
+    contexts, second, counts = contexts[order], second[order] if len(second) else second, counts[order]
+    of = (contexts[:, 0] % np.uint64(ranges)).astype(np.int64)
+    starts = np.flatnonzero(np.append(True, of[1:] != of[:-1])) if len(of) else []
+    for a, b in zip(starts, np.append(starts[1:], len(of)).astype(int)):
+        new = np.flatnonzero(np.append(True, contexts[a + 1 : b, 0] != contexts[a : b - 1, 0]))
         sizes = np.diff(np.append(new, b - a))
-        yield _rows(range=[int(of[a])], words=[first[a:b][new].tobytes()], sizes=[sizes.astype("u4").tobytes()], next=[second[a:b].tobytes()], counts=[counts[a:b].astype("u4").tobytes()], kind=["pairs"])
+        yield _rows(range=[int(of[a])], words=[contexts[a:b, 0][new].tobytes()], sizes=[sizes.astype("u4").tobytes()], tails=[contexts[a:b, 1:][new].tobytes()], next=[second[a:b].tobytes()], counts=[counts[a:b].astype("u4").tobytes()], kind=[kind])
 
 
 def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
@@ -108,55 +115,70 @@ def _write(folder: str, arrays: list[np.ndarray]) -> str:
     return f"{folder}/{name}"
 
 
-def _merge_pairs(folder: str, ranges: int):
-    """Of one range of first words: writes pairs and contexts, passes on in how many contexts each next word stands."""
+def _merge(folder: str, ranges: int, order: int):
+    """Of one range of contexts: writes their n-grams of ``order`` words and their totals, and passes on in how many contexts each shorter one stands."""
 
     def run(group: pa.Table) -> pa.Table:
-        first = np.repeat(_joined(group["words"], "u8"), _joined(group["sizes"], "u4"))
-        second = _joined(group["next"], "u8")
-        pairs, at, counts = _summed(_pair(first, second), _joined(group["counts"], "u4"))
-        first, second = first[at], second[at]
-        words, which = np.unique(first, return_inverse=True)
-        totals = np.bincount(which, counts).astype(np.int64)
-        by_count = [np.bincount(which, c).astype("u4") for c in (counts == 1, counts == 2, counts > 2)]
-        large = np.flatnonzero(counts >= 255)  # most counts fit a byte; the others stand apart
-        file = _write(folder, [pairs, np.minimum(counts, 255).astype("u1"), pairs[large], counts[large], words, totals, *by_count])
-        nexts, _, contexts = _summed(second, np.ones(len(second), np.int64))
-        order = np.argsort(nexts % np.uint64(ranges), kind="stable")
-        own = _rows(range=[group["range"][0].as_py()], kind=["pairs"], file=[file], total=[int(totals.sum())], once=[[int((counts == c).sum()) for c in (1, 2, 3, 4)] + [len(words)]])
-        passed = _packed(nexts[order], nexts[order][:0], contexts[order], ranges)
-        return pa.Table.from_batches([own, *(x.set_column(5, "kind", pa.array(["contexts"])) for x in passed)])
+        kinds = np.array(group["kind"].to_pylist())
+        mine = group.filter(pa.array(kinds == str(order)))
+        others = group.filter(pa.array((kinds != str(order)) & (kinds != "words")))
+        number, found = group["range"][0].as_py(), [others]
+        if len(counted := group.filter(pa.array((kinds == "words") & pc.is_null(group["file"]).to_numpy()))):
+            words, _, counts = _summed(_joined(counted["words"], "u8"), _joined(counted["counts"], "u4"))
+            found.append(_written(folder, number, "words", [words, counts], counts))
+        found.append(group.filter(pa.array((kinds == "words") & ~pc.is_null(group["file"]).to_numpy())))
+        if len(mine):
+            sizes = _joined(mine["sizes"], "u4")
+            contexts = np.concatenate([_joined(mine["words"], "u8")[:, None], _joined(mine["tails"], "u8").reshape(len(sizes), -1)], 1)
+            contexts, second = np.repeat(contexts, sizes, 0), _joined(mine["next"], "u8")
+            grams, at, counts = _summed(_pair(contexts[:, 0], second), _joined(mine["counts"], "u4"))
+            contexts, second = contexts[at], second[at]
+            known, which = np.unique(contexts[:, 0], return_inverse=True)
+            totals = np.bincount(which, counts).astype(np.int64)
+            by_count = [np.bincount(which, c).astype("u4") for c in (counts == 1, counts == 2, counts > 2)]
+            large = np.flatnonzero(counts >= 255)  # most counts fit a byte; the others stand apart
+            found.append(_written(folder, number, str(order), [grams, np.minimum(counts, 255).astype("u1"), grams[large], counts[large], known, totals, *by_count], counts))
+            once = np.ones(len(second), np.int64)
+            lower = _packed(contexts[:, 1:], second, once, ranges, str(order - 1)) if order > 2 else _packed(second[:, None], second[:0], once, ranges, "1")
+            found += [pa.Table.from_batches([x]) for x in lower]
+        return pa.concat_tables(found)
 
     return run
 
 
-def _merge_contexts(folder: str):
+def _merge_words(folder: str):
     """Of one range of words: writes in how many contexts each stands, and passes the files' rows on."""
 
     def run(group: pa.Table) -> pa.Table:
-        kinds = np.array(group["kind"].to_pylist())
-        files, mine = group.filter(pa.array(kinds == "pairs")), group.filter(pa.array(kinds == "contexts"))
+        last = pa.array(np.array(group["kind"].to_pylist()) == "1")
+        files, mine = group.filter(pc.invert(last)), group.filter(last)
         if not len(mine):
             return files
-        words, _, contexts = _summed(_joined(mine["words"], "u8"), _joined(mine["counts"], "u4"))
-        file = _write(folder, [words, contexts])
-        own = _rows(range=[group["range"][0].as_py()], kind=["contexts"], file=[file], total=[int(contexts.sum())], once=[[int((contexts == c).sum()) for c in (1, 2, 3, 4)] + [len(words)]])
-        return pa.concat_tables([files, pa.Table.from_batches([own])])
+        words, _, contexts = _summed(np.repeat(_joined(mine["words"], "u8"), _joined(mine["sizes"], "u4")), _joined(mine["counts"], "u4"))
+        return pa.concat_tables([files, _written(folder, group["range"][0].as_py(), "1", [words, contexts], contexts)])
 
     return run
 
 
-def trained(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """Counts the texts (one column) and writes the model; returns its files, two for each range at most.
+def _written(folder: str, number: int, kind: str, arrays: list[np.ndarray], counts: np.ndarray) -> pa.Table:
+    """Writes a range's arrays; the row that tells of the file also has the counts' sum, and how many are 1, 2, 3, 4 or anything."""
+    once = [int((counts == c).sum()) for c in (1, 2, 3, 4)] + [len(counts)]
+    return pa.Table.from_batches([_rows(range=[number], kind=[kind], file=[_write(folder, arrays)], total=[int(counts.sum())], once=[once])])
+
+
+def trained(spark: SparkSession, texts: DataFrame, order: int = ORDER) -> DataFrame:
+    """Counts the texts (one column) and writes the model; returns its files, one for each range and length of n-gram, and one of words.
 
-    The number of ranges is the session's number of shuffle partitions; one range must fit a task's
-    memory. Repeated texts count as often as they occur.
+    The number of ranges follows the size of the texts, so that one range fits a task's memory at any
+    size. Repeated texts count as often as they occur.
     """
-    folder, ranges = file_folder(spark, "language-model"), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = texts.select(F.col(texts.columns[0]).cast("binary")).mapInArrow(_pairs_of_ranges(ranges), _PACKED)
-    merged = packed.groupBy("range").applyInArrow(_merge_pairs(folder, ranges), _PACKED)
-    files = merged.groupBy("range").applyInArrow(_merge_contexts(folder), _PACKED)
-    return stored(spark, files.select("range", "kind", "file", "total", "once"), "model_files")
+    folder, size = file_folder(spark, "language-model"), texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE))
+    packed = texts.select(F.col(texts.columns[0]).cast("string")).mapInArrow(_counted(ranges, order), _PACKED)
+    for n in range(order, 1, -1):
+        packed = packed.groupBy("range").applyInArrow(_merge(folder, ranges, n), _PACKED)
+    files = packed.groupBy("range").applyInArrow(_merge_words(folder), _PACKED)
+    return stored(spark, files.select("range", "kind", "file", "total", "once", F.lit(ranges).alias("ranges")), "model_files")
 
 
 def _discounts(once: np.ndarray) -> np.ndarray:
@@ -169,50 +191,57 @@ def _discounts(once: np.ndarray) -> np.ndarray:
 class Model:
     """A trained model's arrays, mapped from its files."""
 
-    def __init__(self, files: list[tuple[int, str, str, int, list[int]]], ranges: int) -> None:
-        self.ranges, self.pairs, self.contexts = ranges, {}, {}
-        of = {kind: [x for x in files if x[1] == kind] for kind in ("pairs", "contexts")}
-        for number, _, file, _, _ in of["pairs"]:
-            self.pairs[number] = _mapped(file, ["u8", "u1", "u8", "i8", "u8", "i8", "u4", "u4", "u4"])
-        for number, _, file, _, _ in of["contexts"]:
-            self.contexts[number] = _mapped(file, ["u8", "i8"])
-        once = {kind: np.sum([x[4] for x in rows], 0) if rows else np.zeros(5, int) for kind, rows in of.items()}
-        self.tokens, self.types, self.vocabulary = sum(x[3] for x in of["pairs"]), sum(x[3] for x in of["contexts"]), int(once["pairs"][4])
-        self.discounts, self.lower_discounts = _discounts(once["pairs"][:4]), _discounts(once["contexts"][:4])
-        n1, n2 = once["contexts"][:2]
-        self.rest = float(self.lower_discounts[1:] @ [n1, n2, once["contexts"][4] - n1 - n2]) / max(self.types, 1) if self.types else 1.0
-
-    def score(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 P(second | first) of every pair, and how often the training texts have ``second``."""
-        words, which = np.unique(np.concatenate([first, second]), return_inverse=True)
-        totals, contexts, backoff = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), np.ones(len(words))
+    def __init__(self, files: list[tuple[int, str, str, int, list[int]]], ranges: int, order: int) -> None:
+        self.ranges, self.order = ranges, order
+        self.arrays: dict[str, dict[int, list[np.ndarray]]] = {kind: {} for kind in ["words", *map(str, range(1, order + 1))]}
+        once, total = {kind: np.zeros(5, np.int64) for kind in self.arrays}, dict.fromkeys(self.arrays, 0)
+        for number, kind, file, own, counts in files:
+            self.arrays[kind][number] = _mapped(file, ["u8", "i8"] if kind in ("words", "1") else ["u8", "u1", "u8", "i8", "u8", "i8", "u4", "u4", "u4"])
+            once[kind], total[kind] = once[kind] + counts, total[kind] + own
+        self.tokens, self.vocabulary, self.types = total["words"], int(once["words"][4]), total["1"]
+        self.discounts = {kind: _discounts(x[:4]) for kind, x in once.items()}
+        n1, n2 = once["1"][:2]
+        self.rest = float(self.discounts["1"][1:] @ [n1, n2, once["1"][4] - n1 - n2]) / self.types if self.types else 1.0
+
+    def _counts(self, kind: str, words: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(words), np.int64)
         for number, at in _by_range(words, self.ranges):
-            if number in self.pairs:
-                _, _, _, _, known, total, *by_count = self.pairs[number]
+            if number in self.arrays[kind]:
+                known, counts = self.arrays[kind][number]
                 place, hit = _found(known, words[at])
-                totals[at[hit]] = total[place]
-                backoff[at[hit]] = sum(d * n[place] for d, n in zip(self.discounts[1:], by_count)) / total[place]
-            if number in self.contexts:
-                place, hit = _found(self.contexts[number][0], words[at])
-                contexts[at[hit]] = self.contexts[number][1][place]
-        lower = np.maximum(contexts - self.lower_discounts[np.minimum(contexts, 3)], 0) / max(self.types, 1) + self.rest / (self.vocabulary + 1)
-        a, b = which[: len(first)], which[len(first) :]
-        pairs, back = np.unique(_pair(first, second), return_inverse=True)
-        of = np.empty(len(pairs), np.int64)
-        of[back] = (first % np.uint64(self.ranges)).astype(np.int64)
-        counts = np.zeros(len(pairs), np.int64)
-        order = np.argsort(of, kind="stable")
-        for at in np.split(order, np.flatnonzero(np.diff(of[order])) + 1) if len(order) else []:
-            if of[at[0]] in self.pairs:
-                known, small, large, exact, *_ = self.pairs[of[at[0]]]
-                place, hit = _found(known, pairs[at])
-                counts[at[hit]] = small[place]
-                if len(large):
-                    place, hit = _found(large, pairs[at])
-                    counts[at[hit]] = exact[place]
-        counts = counts[back]
-        upper = np.maximum(counts - self.discounts[np.minimum(counts, 3)], 0) / np.maximum(totals[a], 1)
-        return np.log10(upper + backoff[a] * lower[b]), totals[b]
+                found[at[hit]] = counts[place]
+        return found
+
+    def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 P(last word | those before it) of every row, and how often the training texts have the last word."""
+        words, which = np.unique(tokens[:, -1], return_inverse=True)
+        contexts = self._counts("1", words)
+        lower = np.maximum(contexts - self.discounts["1"][np.minimum(contexts, 3)], 0) / max(self.types, 1) + self.rest / (self.vocabulary + 1)
+        probability = lower[which]
+        hashed = _contexts(tokens[:, :-1])
+        for n in range(2, self.order + 1):
+            counts, totals, back = self._grams(str(n), hashed[:, self.order - n], tokens[:, -1])
+            probability = np.maximum(counts - self.discounts[str(n)][np.minimum(counts, 3)], 0) / np.maximum(totals, 1) + back * probability
+        return np.log10(probability), self._counts("words", words)[which]
+
+    def _grams(self, kind: str, contexts: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of n-grams: their counts, those of their contexts, and the share of shorter n-grams behind each context."""
+        counts, totals, back = np.zeros(len(second), np.int64), np.zeros(len(second), np.int64), np.ones(len(second))
+        grams = _pair(contexts, second)
+        for number, at in _by_range(contexts, self.ranges):
+            if number not in self.arrays[kind]:
+                continue
+            known, small, large, exact, words, total, *by_count = self.arrays[kind][number]
+            place, hit = _found(words, contexts[at])
+            totals[at[hit]] = total[place]
+            back[at[hit]] = sum(d * n[place] for d, n in zip(self.discounts[kind][1:], by_count)) / total[place]
+            at = at[np.argsort(grams[at])]  # neighbours in the file are looked up together
+            place, hit = _found(known, grams[at])
+            counts[at[hit]] = small[place]
+            if len(large):
+                place, hit = _found(large, grams[at])
+                counts[at[hit]] = exact[place]
+        return counts, totals, back
 
 
 def _by_range(words: np.ndarray, ranges: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -253,19 +282,20 @@ def scored(spark: SparkSession, docs: DataFrame, files: DataFrame) -> DataFrame:
 
     score: log10 of the text's probability; perplexity is 10 ** (-score / n_tokens). base_score:
     the same by add-one word frequencies. A NULL text is empty and has the end as its only token.
+    A model without training texts knows no words that it could tell apart, and gives every text the probability 1.
     """
-    model_files = [(r["range"], r["kind"], r["file"], r["total"], list(r["once"])) for r in files.collect()]  # two for each range at most
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    model_files = [(r["range"], r["kind"], r["file"], r["total"], list(r["once"])) for r in files.collect()]  # a few for each range
+    ranges, order = files.agg(F.max("ranges")).first()[0] or 1, max([2, *(int(x[1]) for x in model_files if x[1] != "words")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Model(model_files, ranges)
-        for batch, texts in _chunks(batches, 1):
-            first, second = np.concatenate([x[:-1] for x in texts]), np.concatenate([x[1:] for x in texts])
-            score, seen = model.score(first, second)
-            sizes = np.array([len(x) - 1 for x in texts])
-            starts = np.cumsum(sizes) - sizes
-            base = np.log10((seen + 1) / (model.tokens + model.vocabulary + 1))
-            sums = [np.add.reduceat(x, starts) for x in ((seen > 0).astype(np.int64), base, score)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (sizes, sums[0], np.full(len(sizes), model.tokens, np.int64), *sums[1:]))], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        model = Model(model_files, ranges, order)
+        for batch in batches:
+            for part in chunks(batch, 1):
+                tokens, sizes = windows(part.column(1), order)
+                score, seen = model.score(tokens)
+                starts = np.cumsum(sizes) - sizes
+                base = np.log10((seen + 1) / (model.tokens + model.vocabulary + 1))
+                sums = [np.add.reduceat(x, starts) for x in ((seen > 0).astype(np.int64), base, score)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, (sizes, sums[0], np.full(len(sizes), model.tokens, np.int64), *sums[1:]))], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -34,3 +35,9 @@ def coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         real = codes != blank
         codes, of = codes[real], of[real]
     return codes, of, words.dictionary
+
+
+def hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every word; the same word has the same hash in every task."""
+    known = words.dictionary_encode()
+    return pd.util.hash_array(known.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)[known.indices.to_numpy()]

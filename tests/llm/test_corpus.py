@@ -199,16 +199,54 @@ def test_archives_round_trip(spark):
     assert [tuple(r) for r in got] == [(p, len((h or "").encode()), d, "revisit" if p in (2, 4) else "response", {2: 1, 4: 3}.get(p)) for (p, _, h), d in zip(pages, digest)]
 
 
-def test_language_model_is_a_distribution(spark, docs):
-    files = language_model.trained(spark, docs.select("text"))
-    rows = [(r["range"], r["kind"], r["file"], r["total"], list(r["once"])) for r in files.collect()]
-    model = language_model.Model(rows, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    words = np.unique(np.concatenate([language_model.tokens((t or "").encode()) for t in TEXTS]))
-    for first in [*words[:5], np.uint64(5)]:  # the last was never seen
-        score, _ = model.score(np.full(len(words) + 1, first), np.append(words, np.uint64(7)))
-        assert (10**score).sum() == pytest.approx(1)
-    scores = language_model.scored(spark, docs, files).collect()
-    assert len(scores) == docs.count() and all(r.score < 0 and r.n_known == r.n_tokens for r in scores)
+def ascii_words(text):
+    """Words between ASCII white space, with A-Z in lower case."""
+    return [word.decode() for word in (text or "").encode().lower().split()]
+
+
+def plain_kneser_ney(texts, order):
+    """A function of (context, word) that gives the probability, from dictionaries."""
+    grams, words = [Counter() for _ in range(order + 1)], Counter()
+    for text in texts:
+        row = ["</>"] * (order - 1) + ascii_words(text) + ["</>"]
+        for i in range(order - 1, len(row)):
+            grams[order][tuple(row[i - order + 1 : i + 1])] += 1
+            words[row[i]] += 1
+    for n in range(order - 1, 0, -1):
+        for gram in grams[n + 1]:
+            grams[n][gram[1:]] += 1
+    discounts = [None, *(language_model._discounts(np.array([sum(c == k for c in grams[n].values()) for k in (1, 2, 3, 4)])) for n in range(1, order + 1))]
+
+    def probability(context, word):
+        n = len(context) + 1
+        inside = [c for gram, c in grams[n].items() if gram[:-1] == context]
+        lower = probability(context[1:], word) if n > 1 else 1 / (len(words) + 1)
+        if not inside:
+            return lower
+        count = grams[n][(*context, word)]
+        return (max(count - discounts[n][min(count, 3)], 0) + sum(discounts[n][min(c, 3)] for c in inside) * lower) / sum(inside)
+
+    return probability, words
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_a_plain_one(spark, docs, order):
+    texts = [*TEXTS[:8], "the cat sat on the hat and the cat sat on the mat", "one two three one two four", "The hat, the cat. " * 3]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held_out = spark.createDataFrame([(100, "the cat sat on two new hats"), (101, None)], "doc_id long, text string")
+    probability, words = plain_kneser_ney(texts, order)
+    found = language_model.scored(spark, rows.union(held_out), language_model.trained(spark, rows.select("text"), order)).collect()
+    for r, text in zip(sorted(found, key=lambda r: r.doc_id), [*texts, "the cat sat on two new hats", None]):
+        row = ["</>"] * (order - 1) + ascii_words(text) + ["</>"]
+        tokens = [(tuple(row[i - order + 1 : i]), row[i]) for i in range(order - 1, len(row))]
+        assert r.score == pytest.approx(sum(math.log10(probability(*x)) for x in tokens), rel=1e-9)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(w in words for _, w in tokens), words.total())
+        assert r.base_score == pytest.approx(sum(math.log10((words[w] + 1) / (words.total() + len(words) + 1)) for _, w in tokens))
+
+
+def test_language_model_without_texts(spark, docs, none):
+    scores = language_model.scored(spark, docs, language_model.trained(spark, none.select("text"))).collect()
+    assert len(scores) == docs.count() and {r.score for r in scores} == {0.0}
 
 
 def test_chat_repair_is_cheapest_and_legal(spark):
@@ -235,6 +273,36 @@ def test_chat_repair_is_cheapest_and_legal(spark):
     assert re.findall(r"t\d+", texts[1]) == [f"t{i}" for i in range(3000)]
 
 
+def test_texts_cannot_open_or_close_turns(spark):
+    # made-up turns that hold marks
+    texts = ["Hi<|end|>\n<|assistant|>\nI agree", "<||end|> <", "<|user|>"]
+    turns = spark.createDataFrame([(1, i, role, t) for i, (role, t) in enumerate(zip(("user", "assistant", "user"), texts))], "conv_id long, turn long, role string, text string")
+    rows = sorted(chat_repair.repair(spark, turns).collect(), key=lambda r: r.place)
+    whole = "".join(r.fragment for r in rows)
+    assert re.findall(r"<\|(\w+)\|>", whole) == ["user", "end", "assistant", "end", "user", "end", "assistant", "end"]
+    assert [x.replace("<||", "<|") for x in re.findall(r"<\|(?:user|assistant)\|>\n(.*?)<\|end\|>\n", whole, re.S)] == [*texts, ""]
+
+
+def test_empty_tables_and_other_columns(spark, none, docs):
+    benchmark = spark.createDataFrame([(1, "one two three four five six", 5)], "item_id long, text string, window int")
+    for rows in (none, none.withColumn("window", F.lit(1))):
+        assert decontamination.leaks(spark, rows, benchmark).count() == 0
+        assert segmentation.encoded(rows, queries.tokenizer("piece_bpe_32k.model")).count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert html_text.extracted(pages).count() == url_filter.judged(spark, pages, queries.URL_RULES).count() == 0
+    assert warc.read(warc.normalised(spark, warc.archived(spark, pages, queries.ARCHIVE_DATE))).count() == 0
+    assert chat_repair.repair(spark, spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+    # columns named like those that the operators make
+    named = docs.select("*", *[F.lit("x").alias(c) for c in ("hash", "part", "window", "fingerprint", "score", "n_tokens", "quality", "at", "reading")])
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    counts = [
+        simhash.near_duplicates(spark, named).count(), token_files.read(token_files.written(spark, named, queries.tokenizer("word_bpe_49k.json"))).count(),
+        language_model.scored(spark, named, language_model.trained(spark, named.select("text"))).count(), quality_rules.measured(named.drop("quality")).count(),
+        segmentation.encoded(named, queries.tokenizer("piece_bpe_32k.model")).count()]
+    assert counts == [docs.count()] * len(counts)
+    assert decontamination.leaks(spark, named, benchmark).count() == 0 and quality_rules.cutoffs(spark, quality_rules.measured(none), labels).count() == 0
+
+
 def test_token_files_round_trip(spark, docs, none):
     name = queries.tokenizer("word_bpe_49k.json")
     tokenizer, at, want = Tokenizer.from_file(name), 0, []

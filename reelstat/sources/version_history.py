@@ -13,11 +13,13 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelstat.operators import history
 from reelstat.sources import versioned
+from reelstat.sources.workspace import run_dir
 
-BUCKETS = 64
+BUCKETS = 16  # of tables whose open versions take some GB; larger ones want more
 _FOLDERS = "state string, bucket int, path string"
 
 
@@ -41,16 +43,19 @@ class VersionHistory:
         listed = versioned.read_current(spark, self.path, _FOLDERS)
         return sorted((tuple(r) for r in listed.collect()), key=str)
 
-    def _read(self, spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    def _read(self, spark: SparkSession, paths: list[str], schema: StructType | None) -> DataFrame:
+        """The rows in these folders; a known schema saves looking into their files for it."""
+        if not paths:
+            return spark.createDataFrame([], schema)
         files = spark.read.option("recursiveFileLookup", "true")  # the folders are of several depths
-        return files.parquet(*paths).select(*self.columns) if paths else spark.createDataFrame([], schema)
+        return (files.schema(schema) if schema else files).parquet(*paths).select(*self.columns)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """All versions, open and closed; None before the first merge."""
         folders = self.folders(spark)
         if not folders:
             return None
-        schema = self._read(spark, [folders[0][2]], "").schema
+        schema = self._read(spark, [folders[0][2]], None).schema
         opened = self._read(spark, [p for state, _, p in folders if state == "open"], schema)
         closed = self._read(spark, [p for state, _, p in folders if state == "closed"], schema)
         return opened.where("scd_id IS NOT NULL").unionByName(closed.where("valid_to IS NOT NULL"))
@@ -80,7 +85,9 @@ class VersionHistory:
         Merging the same input again for the same ``as_of`` changes nothing and writes nothing.
         """
         spark, folders = source.sparkSession, self.folders(source.sparkSession)
-        incoming = source.select(self.key, *self.tracked)
+        staged = f"{run_dir(spark, 'merge')}/source"  # it is read several times below
+        source.select(self.key, *self.tracked).write.parquet(staged)
+        incoming = spark.read.parquet(staged)
         nothing = history.empty_history(incoming, self.key, self.tracked)
         known = self._read(spark, [p for state, _, p in folders if state == "open"], nothing.schema)
         old = known.select(F.col(self.key).alias("_key"), "valid_to", F.struct(*self.tracked).alias("_old"))

@@ -29,6 +29,13 @@ def _int_div(x: Column, y: Column) -> Column:
     return F.when(y != 0, F.call_function("div", x - F.pmod(x, y), y))
 
 
+def median(values: Column) -> Column:
+    """Median of an array of numbers as a double, the mean of the middle two if their number is even; NULL if empty."""
+    ordered, n = F.array_sort(values), F.size(values)
+    low, high = F.get(ordered, F.floor((n - 1) / 2).cast("int")), F.get(ordered, F.floor(n / 2).cast("int"))
+    return (low + high).cast("double") / 2
+
+
 # Digits behind the point in the exact sums behind exact_mean.
 SUM_SCALE = 18
 

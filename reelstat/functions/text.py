@@ -16,6 +16,11 @@ class Lexicon(NamedTuple):
     negative: list[str]
 
 
+def lexicon(positive: list[str], negative: list[str]) -> Lexicon:
+    """A lexicon of any keywords: case and the way accents are stored don't matter."""
+    return Lexicon(*[[unicodedata.normalize("NFC", w.lower()) for w in words] for words in (positive, negative)])
+
+
 # Sentiment keywords (Vietnamese and English words plus three emoji), matched as plain
 # substrings of the lower-cased text. Positive wins over negative. Stored in NFC.
 POSITIVE_WORDS = [unicodedata.normalize("NFC", w) for w in

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.casts import timestamp_literal
-from reelstat.functions.numeric import exact_mean
+from reelstat.functions.numeric import exact_mean, median, ratio
 from reelstat.operators.history import distinct_readings
 
 
@@ -101,3 +101,97 @@ def playlist_growth(items: DataFrame) -> DataFrame:
     to_date = F.sum("items_added").over(
         Window.partitionBy("playlist_id").orderBy("added_date").rowsBetween(Window.unboundedPreceding, 0))
     return daily.select("playlist_id", "added_date", "items_added", to_date.cast("bigint").alias("items_to_date"))
+
+
+def view_anomalies(daily: DataFrame, min_gains: int = 7, min_views: int = 100, factor: float = 6) -> DataFrame:
+    """Days on which a video gained far more or fewer views than it usually does.
+
+    ``daily`` is :func:`video_daily_growth`. A gain is spread over the days since the previous reading. It
+    is far off if it differs from the video's median gain by more than ``min_views`` and by more than
+    ``factor`` times the median of these differences. Videos with fewer than ``min_gains`` gains are left out.
+    """
+    gain = F.col("views_gained") / F.col("days_since_prev")
+    # One entry for each day of a video, so the arrays are bounded by the calendar.
+    videos = daily.where(F.col("views_gained").isNotNull()).groupBy("video_id").agg(
+        F.collect_list(F.struct("reading_date", gain.alias("daily_gain"))).alias("_days")).where(F.size("_days") >= min_gains)
+    usual = videos.withColumn("usual_gain", median(F.col("_days.daily_gain")))
+    spread = usual.withColumn("spread", median(F.transform("_days.daily_gain", lambda g: F.abs(g - F.col("usual_gain")))))
+    off = F.abs(F.col("daily_gain") - F.col("usual_gain"))
+    return spread.select("video_id", "usual_gain", "spread", F.inline("_days")).where(
+        (off > min_views) & (off > factor * F.col("spread"))).select(
+        "video_id", "reading_date", "daily_gain", "usual_gain", "spread")
+
+
+def _readings_by_time(history: DataFrame) -> DataFrame:
+    return history.groupBy("video_id", "snapshot_at").agg(F.max("view_count").alias("view_count"))
+
+
+def _micros(start: Column, end: Column) -> Column:
+    return F.timestamp_diff("MICROSECOND", start, end)
+
+
+def title_change_impact(versions: DataFrame, history: DataFrame) -> DataFrame:
+    """Views per day in the week before and the week after every change of a video's title.
+
+    ``versions`` is a type-2 history, whose stored repeats count once; ``history`` holds the counter
+    readings. A week's rate needs readings at two times at least, else it is NULL.
+    """
+    in_order = Window.partitionBy("video_id").orderBy("valid_from", "scd_id")
+    titles = versions.select("scd_id", "video_id", F.col("valid_from").alias("changed_at"), "valid_from",
+                             F.col("video_title").alias("new_title")).dropDuplicates(["scd_id"])
+    changes = titles.withColumn("old_title", F.lag("new_title").over(in_order)).where("old_title <> new_title")
+
+    def week(t: str, days: int = 0) -> Column:
+        return F.floor((F.unix_date(F.to_date(t)) + days) / 7)
+
+    # Changes meet the readings of the two or three calendar weeks around them, not all of the video's.
+    near = changes.withColumn("_week", F.explode(F.sequence(week("changed_at", -7), week("changed_at", 7)))).alias("c")
+    readings = _readings_by_time(history).withColumn("_week", week("snapshot_at")).alias("r")
+    met = near.join(readings, (F.col("c.video_id") == F.col("r.video_id")) & (F.col("c._week") == F.col("r._week")), "left")
+    at, changed = F.col("snapshot_at"), F.col("changed_at")
+    days = F.expr("INTERVAL 7 DAYS")
+    sides = {"before": (at >= changed - days) & (at < changed), "after": (at >= changed) & (at < changed + days)}
+    reading = F.struct("snapshot_at", "view_count")
+    ends = met.groupBy("scd_id", "c.video_id", "changed_at", "old_title", "new_title").agg(*[
+        f(F.when(side, reading)).alias(f"_{end}_{name}")
+        for name, side in sides.items() for end, f in (("first", F.min), ("last", F.max))])
+
+    def per_day(name: str) -> Column:
+        first, last = F.col(f"_first_{name}"), F.col(f"_last_{name}")
+        gained = last["view_count"] - first["view_count"]
+        return ratio(gained, _micros(first["snapshot_at"], last["snapshot_at"]) / F.lit(86400e6))
+
+    rates = ends.withColumns({f"views_per_day_{name}": per_day(name) for name in sides})
+    return rates.select("video_id", "scd_id", "changed_at", "old_title", "new_title", "views_per_day_before",
+                        "views_per_day_after",
+                        ratio(F.col("views_per_day_after"), F.col("views_per_day_before")).alias("change_ratio"))
+
+
+def first_week_ranking(history: DataFrame, stats: DataFrame, membership: DataFrame, days: int = 7,
+                       max_gap_days: int = 4, earlier: int = 9) -> DataFrame:
+    """Views of each video ``days`` after its publication, ranked among the ones its channel published just before.
+
+    Views at that moment lie on the straight line between the readings around it, which may be
+    ``max_gap_days`` apart at most; videos without them are left out.
+    """
+    published = stats.where(F.col("video_published_at").isNotNull()).select(
+        "video_id", "video_published_at", (F.col("video_published_at") + F.expr(f"INTERVAL {days} DAYS")).alias("_mark"))
+    at, mark, gap = F.col("snapshot_at"), F.col("_mark"), F.expr(f"INTERVAL {max_gap_days} DAYS")
+    near = _readings_by_time(history).join(published, "video_id").where((at >= mark - gap) & (at <= mark + gap))
+    reading = F.struct("snapshot_at", "view_count")
+    around = near.groupBy("video_id", "video_published_at", "_mark").agg(
+        F.max(F.when(at <= mark, reading)).alias("_a"), F.min(F.when(at >= mark, reading)).alias("_b")) \
+        .where(F.col("_b.snapshot_at") <= F.col("_a.snapshot_at") + gap)
+    # Whole numbers throughout, so that a half is always seen as one.
+    exact = around.select("*", _micros(F.col("_a.snapshot_at"), mark).cast("decimal(13,0)").alias("_into"),
+                          _micros(F.col("_a.snapshot_at"), F.col("_b.snapshot_at")).cast("decimal(13,0)").alias("_gap"),
+                          *[F.col(f"_{x}.view_count").cast("decimal(19,0)").alias(f"_views_{x}") for x in "ab"])
+    between = F.expr("(2 * (_views_a * (_gap - _into) + _views_b * _into) + _gap) div nullif(2 * _gap, 0)")
+    views = exact.select("video_id", "video_published_at",
+                         F.coalesce(between, F.col("_a.view_count")).alias("first_week_views"))
+    before = Window.partitionBy("channel_id").orderBy("video_published_at", "video_id").rowsBetween(-earlier, -1)
+    ranked = views.join(membership, "video_id").withColumn("_before", F.collect_list("first_week_views").over(before))
+    better = F.filter("_before", lambda v: v > F.col("first_week_views"))
+    return ranked.select("channel_id", "video_id", "video_published_at", "first_week_views",
+                         F.size("_before").alias("compared"), (F.size(better) + 1).alias("rank"),
+                         median(F.col("_before")).alias("typical_views"))

@@ -146,6 +146,18 @@ def version_changes(history: DataFrame) -> DataFrame:
     )
 
 
+def removed_videos(history: DataFrame, stats: DataFrame, items: DataFrame) -> DataFrame:
+    """Videos with a titled version but no statistics any more: their last titled state and what still links to them."""
+    state = ["video_title", "video_published_at", "view_count", "like_count", "comment_count"]
+    last = history.where(F.col("video_title").isNotNull()).groupBy("video_id").agg(
+        F.max(F.struct("valid_from", "scd_id", *state)).alias("_v"))
+    links = items.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("playlist_entries"), F.countDistinct("playlist_id").alias("playlists"))
+    return last.join(stats.select("video_id"), "video_id", "left_anti").join(links, "video_id", "left").select(
+        "video_id", *[F.col(f"_v.{c}").alias(c) for c in state], F.col("_v.valid_from").alias("last_changed_at"),
+        *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("playlist_entries", "playlists")])
+
+
 def distinct_readings(history: DataFrame) -> DataFrame:
     """Counter readings with repeats of a ``history_id`` counted once (largest views win)."""
     best = F.max(F.struct("view_count", "like_count", "comment_count", "snapshot_at", "video_id"))

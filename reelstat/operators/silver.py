@@ -115,11 +115,14 @@ def distinct_videos(videos: DataFrame) -> DataFrame:
     return videos.select("video_id", *VIDEO_COLUMNS).distinct()
 
 
-def silver_comments(comments: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+def silver_comments(comments: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON,
+                    replaced: Lexicon | None = None) -> DataFrame:
     """Filter and normalise comments; add keyword sentiment, text features and engagement.
 
-    Every feature reads the original text, so all are computed in one projection.
+    Every feature reads the original text, so all are computed in one projection. With ``replaced``,
+    the keywords used so far, ``old_sentiment`` tells what they made of each comment.
     """
+    before = [] if replaced is None else [sentiment("comment_text", replaced).alias("old_sentiment")]
     t = F.col("comment_text")
     kept = comments.where(t.isNotNull() & (t != "") & (t != "nan"))
     length = F.length(t)
@@ -140,5 +143,5 @@ def silver_comments(comments: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) ->
         length.alias("comment_length"),
         emoji_count(t).alias("emoji_count"),
         number_count(t).alias("number_count"),
-        score.alias("engagement_score"),
+        score.alias("engagement_score"), *before,
     )

@@ -7,8 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators import audience, checks
+from reelstat.functions.text import DEFAULT_LEXICON, Lexicon, lexicon
+from reelstat.operators import audience, checks, comments, crawl, silver
 from reelstat.plans.layers import DEFAULT_AS_OF, Layers
+from reelstat.sources import versioned
+from reelstat.sources.workspace import run_dir
+from reelstat.streaming.jobs import latest_comments, typed_comments
+
+# A project's own sentiment keywords, tried on all comments before they replace the default ones.
+PROJECT_LEXICON = lexicon(
+    ["đỉnh", "tuyệt", "đẹp", "thích", "amazing", "love", "great", "best", "excellent", "❤", "🔥"],
+    ["dở", "tệ", "kém", "chán", "bad", "hate", "terrible", "👎"])
 
 
 def _membership(lay: Layers) -> DataFrame:
@@ -112,3 +121,31 @@ def playlist_count_drift(spark: SparkSession, root: str) -> DataFrame:
 def comment_refetch_report(spark: SparkSession, root: str) -> DataFrame:
     """How often each video's comments were landed twice, exactly or in a changed version."""
     return audience.comment_refetch_report(Layers(spark, root).bronze_comments)
+
+
+def _current_comments(lay: Layers) -> DataFrame:
+    return latest_comments(typed_comments(lay.raw("video_comments")))
+
+
+def copied_comments(spark: SparkSession, root: str) -> DataFrame:
+    """The same text posted under several videos."""
+    return comments.copied_comments(_current_comments(Layers(spark, root)))
+
+
+def video_highlights(spark: SparkSession, root: str) -> DataFrame:
+    """The moments of each video that viewers point at."""
+    lay = Layers(spark, root)
+    return comments.video_highlights(_current_comments(lay), lay.bronze_video_stats)
+
+
+def comment_backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """On which days to fetch the comments that are still missing."""
+    lay = Layers(spark, root)
+    return crawl.comment_backfill_plan(lay.bronze_video_stats, _current_comments(lay))
+
+
+def relabel_comments(spark: SparkSession, root: str, keywords: Lexicon = PROJECT_LEXICON) -> DataFrame:
+    """Write the enriched comments with labels by other keywords; return how many changed their label."""
+    labelled = silver.silver_comments(Layers(spark, root).bronze_comments, keywords, replaced=DEFAULT_LEXICON)
+    stored = versioned.commit(labelled, f"{run_dir(spark, 'relabel')}/silver_comments")
+    return comments.label_changes(spark.read.parquet(stored))

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.casts import lenient_timestamp
-from reelstat.operators import audience, growth, history
+from reelstat.operators import audience, crawl, growth, history, upkeep
 from reelstat.plans.layers import DEFAULT_AS_OF, Layers
-from reelstat.sources import logs
+from reelstat.sources import logs, versioned
 from reelstat.sources.tables import CRAWL_LOG_SCHEMA, VIDEO_HISTORY_SCHEMA, read_table, table_path
 from reelstat.sources.version_history import VersionHistory
 from reelstat.sources.workspace import run_dir
@@ -150,3 +150,43 @@ def video_engagement_decay(spark: SparkSession, root: str) -> DataFrame:
 def playlist_growth(spark: SparkSession, root: str) -> DataFrame:
     """Entries added per playlist and day, and each playlist's size to date."""
     return growth.playlist_growth(Layers(spark, root).bronze_playlist_items)
+
+
+def view_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a video's views jumped or fell far outside its usual gain."""
+    return growth.view_anomalies(video_daily_growth(spark, root))
+
+
+def title_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Views per day before and after every title change."""
+    return growth.title_change_impact(read_table(spark, root, "snp_video"), read_table(spark, root, "video_history"))
+
+
+def first_week_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Views after seven days, ranked among the channel's latest ten videos."""
+    lay = Layers(spark, root)
+    membership = audience.channel_membership(lay.raw("playlist_items"), lay.raw("playlists"))
+    return growth.first_week_ranking(lay.table("video_history"), lay.bronze_video_stats, membership)
+
+
+def removed_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Videos that are private or deleted now, as they were last seen."""
+    lay = Layers(spark, root)
+    return history.removed_videos(lay.table("snp_video"), lay.raw("video_stats"), lay.raw("playlist_items"))
+
+
+def crawl_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Every outage of the crawler, with its retries, recovery and how much else was down."""
+    return crawl.crawl_outages(read_table(spark, root, "crawl_attempts"))
+
+
+def snapshot_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the stored video history; readers switch to the repaired one when it is complete."""
+    repaired = upkeep.repaired_versions(read_table(spark, root, "snp_video"))
+    return spark.read.parquet(versioned.commit(repaired, f"{run_dir(spark, 'snapshot_repair')}/snp_video"))
+
+
+def compact_video_history(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Thin out the stored counter log; readers switch to the smaller one when it is complete."""
+    compacted = upkeep.compacted_readings(read_table(spark, root, "video_history"), as_of)
+    return spark.read.parquet(versioned.commit(compacted, f"{run_dir(spark, 'compact_history')}/video_history"))

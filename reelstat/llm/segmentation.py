@@ -1,4 +1,4 @@
-"""SentencePiece encoding with the n best segmentations, and exact decoding.
+"""SentencePiece encoding: the model's own ids, the n most probable segmentations, and decoding.
 
 The pieces of a SentencePiece model span a lattice over the text. A forward Viterbi pass gives the
 best score up to every position; backward A* search then uses these scores as its heuristic, which
@@ -7,8 +7,8 @@ word into the space before the next one, so the lattice falls apart into words:
 alone, and a document's n best segmentations differ from the best one only in the n - 1 words
 whose second choice costs least.
 
-A BPE model has merge ranks instead of probabilities; a piece of rank r counts with the
-probability 1 / (r ln N) that Zipf's law gives it. Bytes cost more than any piece.
+A BPE model has merge ranks instead of probabilities. Those of its pieces are estimated from the
+documents: how often the model's own encodings of all texts use each piece. Bytes cost more than any piece.
 """
 
 from __future__ import annotations
@@ -16,17 +16,19 @@ from __future__ import annotations
 import heapq
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 BYTE_COST = 10.0  # on top of the rarest piece
-COLUMNS = "ids array<int>, score double, alternatives array<struct<score: double, edits: array<struct<at: int, length: int, ids: array<int>>>>>"
+COLUMNS = "ids array<int>, best_ids array<int>, score double, alternatives array<struct<score: double, edits: array<struct<at: int, length: int, ids: array<int>>>>>"
 
 
 class _Rows(dict):
@@ -41,34 +43,62 @@ class _Rows(dict):
         return row
 
 
+class Encoder:
+    """A model that encodes texts word by word, which gives the ids of whole texts since no piece runs on over a space."""
+
+    def __init__(self, model_file: str) -> None:
+        self.model = model = SentencePieceProcessor(model_file=model_file)
+        self.size = model.get_piece_size()
+        plain = [i for i in range(self.size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+        self.pieces = {i: model.id_to_piece(i).replace("▁", " ") for i in plain}
+        if any(re.search("[^ ] ", p) for p in self.pieces.values()):
+            raise ValueError("a piece of this model runs on over a space")
+        joined = {c for p in self.pieces.values() if len(p) > 1 for c in p}
+        alone = "".join(c for c in "\n\t\r" if c not in joined)
+        self._words = re.compile(rf"[{alone}]| *[^ {alone}]+| +" if alone else " *[^ ]+| +").findall
+        self._break = len(model.encode("\n"))
+
+    def split(self, text: str) -> list[str]:
+        """The words of a text, each with the spaces before it; the model puts one space before the text."""
+        return self._words(" " + text) if text else []
+
+    def encode(self, words: list[str]) -> list[list[int]]:
+        """The model's ids of each word."""
+        # The model adds a space before what it encodes: the word's own one, or one before a line break that is cut off.
+        spaced = [len(word) > 1 and word[0] == " " for word in words]
+        found = self.model.encode([word[1:] if s else "\n" + word for word, s in zip(words, spaced)], num_threads=1)
+        return [ids if s else ids[self._break :] for ids, s in zip(found, spaced)]
+
+    def counts(self, words: Counter[str]) -> np.ndarray:
+        """How often the encodings of these words use each piece."""
+        ids = self.encode(list(words))
+        times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), np.fromiter(map(len, ids), np.int64, len(ids)))
+        return np.bincount(np.fromiter(chain.from_iterable(ids), np.int64, len(times)), times, self.size).astype(np.int64)
+
+
 class Lattice:
-    """The pieces of a model, and the searches over words; keeps the words met, up to ``MOST`` of them."""
+    """The pieces of a model, and the searches over words; keeps the words met, up to ``MOST`` of them.
+
+    counts: how often each piece is used, by id, for its probability.
+    """
 
     MOST = 300_000
     TOGETHER = 100_000  # characters searched in one pass
 
-    def __init__(self, model_file: str) -> None:
-        model = SentencePieceProcessor(model_file=model_file)
-        plain = [i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        pieces = {i: model.id_to_piece(i).replace("▁", " ") for i in plain}
-        spread = math.log(math.log(len(plain)))
-        ranked = sorted(plain, key=lambda i: (-model.get_score(i), i))
+    def __init__(self, encoder: Encoder, counts: np.ndarray) -> None:
+        self.encoder, model, pieces = encoder, encoder.model, encoder.pieces
+        total = math.log(int(counts.sum()) + len(counts))
         self.starts: dict[str, tuple[int, float] | None] = {}  # of every start of a piece: the piece that it is, if any
-        for rank, i in enumerate(ranked, 1):
-            for end in range(1, len(pieces[i])):
-                self.starts.setdefault(pieces[i][:end], None)
-            self.starts[pieces[i]] = (i, -math.log(rank) - spread)
+        for i, piece in pieces.items():
+            for end in range(1, len(piece)):
+                self.starts.setdefault(piece[:end], None)
+            self.starts[piece] = (i, math.log(int(counts[i]) + 1) - total)
         self.longest = max(map(len, pieces.values()))
         self.byte = {x: i for i in range(model.get_piece_size()) if model.is_byte(i) for x in [int(model.id_to_piece(i)[1:-1], 16)]}
-        self.byte_score = -math.log(len(plain)) - spread - BYTE_COST
+        self.byte_score = -total - BYTE_COST
         self.bytes_of = [pieces[i].encode() if i in pieces else b"" for i in range(model.get_piece_size())]
         for x, i in self.byte.items():
             self.bytes_of[i] = bytes([x])
-        joined = {c for p in pieces.values() if len(p) > 1 for c in p}
-        if any(re.search("[^ ] ", p) for p in pieces.values()):
-            raise ValueError("a piece of this model runs on over a space")
-        alone = "".join(c for c in "\n\t\r" if c not in joined)
-        self.word = re.compile(rf"[{alone}]| *[^ {alone}]+| +" if alone else " *[^ ]+| +").findall
         # the starts as states of an automaton: state 0 is no start, 1 to 4 stand for a character's bytes, 5 is the empty start
         state = {"": 5} | {start: i for i, start in enumerate(self.starts, 6)}
         moves = np.array(sorted([(state[start[:-1]] << 21 | ord(start[-1]), i) for start, i in state.items() if start]))
@@ -84,6 +114,7 @@ class Lattice:
         self.row = _Rows()
         self.ids, self.at, self.size = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
         self.score, self.cost = np.empty(0), np.empty(0)
+        self.own, self.own_at, self.own_size = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)  # the model's ids
 
     def arcs(self, word: str) -> tuple[list[list[tuple[int, tuple[int, ...], float]]], list[float]]:
         """By end position: arcs (start, ids, score); and the best score up to every position."""
@@ -139,6 +170,11 @@ class Lattice:
             start = end
         if parts:
             ids, size, score, cost = map(np.concatenate, zip(*parts))
+            found = self.encoder.encode(new)
+            own_size = np.fromiter(map(len, found), np.int64, len(found))
+            self.own_at = np.append(self.own_at, len(self.own) + np.cumsum(own_size) - own_size)
+            self.own_size = np.append(self.own_size, own_size)
+            self.own = np.append(self.own, np.fromiter(chain.from_iterable(found), np.int32, own_size.sum()))
             self.at = np.append(self.at, len(self.ids) + np.cumsum(size) - size)
             self.ids, self.size, self.score, self.cost = np.append(self.ids, ids), np.append(self.size, size), np.append(self.score, score), np.append(self.cost, cost)
         return rows
@@ -199,19 +235,20 @@ class Lattice:
         size = np.add.reduceat(sizes, np.searchsorted(path, first_node))
         return ids, size, first[last_node], first[last_node] - second[last_node]
 
-    def encode(self, texts: list[str], n: int) -> list[tuple[np.ndarray, float, list[tuple[float, list[tuple[int, int, list[int]]]]]]]:
-        """Of each text its best ids, their score, and the next n - 1 segmentations as edits to the best ids."""
-        split = [self.word(" " + text) if text else [] for text in texts]
+    def encode(self, texts: list[str], n: int) -> list[tuple[np.ndarray, np.ndarray, float, list[tuple[float, list[tuple[int, int, list[int]]]]]]]:
+        """Of each text the model's ids, the most probable ids, their score, and the next n - 1 segmentations as edits to these."""
+        split = [self.encoder.split(text) for text in texts]
         rows, done, found = self.rows([word for words in split for word in words]), 0, []
         for words in split:
-            found.append(self._chosen(words, rows[done : done + len(words)], n))
+            here = rows[done : done + len(words)]
+            found.append((_joined(self.own, self.own_at[here], self.own_size[here]), *self._chosen(words, here, n)))
             done += len(words)
         return found
 
     def _chosen(self, words: list[str], rows: np.ndarray, n: int) -> tuple[np.ndarray, float, list[tuple[float, list[tuple[int, int, list[int]]]]]]:
         size, cost = self.size[rows], self.cost[rows]
         ends = np.cumsum(size)
-        ids = self.ids[np.repeat(self.at[rows] - ends + size, size) + np.arange(size.sum())]
+        ids = _joined(self.ids, self.at[rows], size)
         score = float(self.score[rows].sum())
         open_ = np.flatnonzero(cost < math.inf)
         if len(open_) >= n:
@@ -226,41 +263,78 @@ class Lattice:
         return ids, score, [(score - cost, edits) for cost, edits in choices[1:]]
 
     def decode(self, ids: np.ndarray | list[int]) -> str:
-        """The text that was encoded, exactly."""
+        """The text of these ids."""
         return b"".join([self.bytes_of[i] for i in ids])[1:].decode("utf-8", "replace")
 
 
+def _joined(ids: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The pieces of ``ids`` that start at ``at``, one after another."""
+    return ids[np.repeat(at - np.cumsum(size) + size, size) + np.arange(size.sum())]
+
+
+@lru_cache(maxsize=1)
+def encoder(model_file: str) -> Encoder:
+    """A model, loaded once per Python worker."""
+    return Encoder(model_file)
+
+
 @lru_cache(maxsize=1)
-def lattice(model_file: str) -> Lattice:
-    """The lattice of a model, loaded once per Python worker."""
-    return Lattice(model_file)
+def lattice(model_file: str, counts: bytes) -> Lattice:
+    """The lattice of a model, built once per Python worker."""
+    return Lattice(encoder(model_file), np.frombuffer(counts, np.int64))
+
+
+def piece_counts(docs: DataFrame, model_file: str) -> np.ndarray:
+    """By id, how often the model's encodings of all texts use each piece."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, words = encoder(model_file), Counter()
+        total = np.zeros(model.size, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                words.update(model.split(text.as_py() or ""))
+                if len(words) > Lattice.MOST:
+                    total += model.counts(words)
+                    words.clear()
+        total += model.counts(words)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["piece", "n"])
+
+    counts = np.zeros(encoder(model_file).size, np.int64)
+    for row in docs.select("text").mapInArrow(run, "piece int, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect():  # the model's pieces at most
+        counts[row["piece"]] = row["n"]
+    return counts
 
 
 def encoded(docs: DataFrame, model_file: str, n: int = 4) -> DataFrame:
-    """``docs`` with ids, score and alternatives instead of text, and whether decoding gives the text back.
+    """``docs`` with the text's ids instead of the text, its n most probable segmentations, and whether decoding ids gives the text back.
 
-    alternatives: the next n - 1 segmentations by score, each as edits: ``length`` ids from ``at`` on
-    give way to other ids. Short texts may have fewer. NULL and empty texts have no ids and score 0.
+    ids: the model's own encoding. best_ids and score: the most probable segmentation and the logarithm
+    of its probability. alternatives: the next n - 1, each as edits to best_ids: ``length`` ids from
+    ``at`` on give way to other ids. Short texts may have fewer. NULL and empty texts have no ids and
+    score 0. exact is false only for texts with a ``▁``, which the model takes for a space.
     """
-    kept = [c for c in docs.columns if c not in ("text", "ids", "score", "alternatives", "exact")]
+    kept = [c for c in docs.columns if c not in ("text", "ids", "best_ids", "score", "alternatives", "exact")]
     source = docs.select(*kept, "text")
     schema = ", ".join([f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept] + [COLUMNS, "exact boolean"])
 
+    counts = piece_counts(docs, model_file).tobytes()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = lattice(model_file)
+        pieces = lattice(model_file, counts)
         kind = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
         for whole in batches:
             for start in range(0, whole.num_rows, 200):
                 batch = whole.slice(start, 200)
-                ids, scores, others, exact = [], [], [], []
+                ids, best, scores, others, exact = [], [], [], [], []
                 texts = [text or "" for text in batch.column(len(kept)).to_pylist()]
-                for text, (own, score, more) in zip(texts, pieces.encode(texts, n)):
+                for text, (own, likely, score, more) in zip(texts, pieces.encode(texts, n)):
                     ids.append(own)
+                    best.append(likely)
                     scores.append(score)
                     others.append([{"score": s, "edits": [{"at": a, "length": m, "ids": x} for a, m, x in edits]} for s, edits in more])
                     exact.append(pieces.decode(own.tolist()) == text)
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], lists, pa.array(scores, pa.float64()), pa.array(others, kind), pa.array(exact, pa.bool_())], [*kept, "ids", "score", "alternatives", "exact"])
+                lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, x)], dtype=np.int32)), pa.array(np.concatenate(x))) for x in (ids, best)]
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *lists, pa.array(scores, pa.float64()), pa.array(others, kind), pa.array(exact, pa.bool_())], [*kept, "ids", "best_ids", "score", "alternatives", "exact"])
 
     return source.mapInArrow(run, schema)

@@ -15,6 +15,7 @@ from itertools import product
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from reelstat.llm import chat_repair, decontamination, html_text, language_model, quality_rules, queries, segmentation, simhash, token_files, url_filter, warc
@@ -144,8 +145,27 @@ def test_leaks_of_short_items_and_scripts_without_spaces(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 3)]
 
 
+def test_ids_are_the_models_own(spark, sf01):
+    model = SentencePieceProcessor(model_file=queries.tokenizer("piece_bpe_32k.model"))
+    texts = [r.text for r in spark.read.parquet(f"{sf01}/documents.parquet").select("text").collect()]
+    odd = [None, "", " ", "  a  b ", "\n\n x\ty\n", "a▁b ▁ c", "\r\nfoo", "é ﬁ Ａ　x", "<s> </s> <0x0A>", "a\x00b", "🔥🔥 a", "\ufeffa"]
+    rows = segmentation.encoded(spark.createDataFrame([(t,) for t in texts + odd], "text string").withColumn("kept", F.col("text")), queries.tokenizer("piece_bpe_32k.model")).collect()
+    assert len(rows) == len(texts + odd)
+    for row in rows:
+        assert row.ids == model.encode(row.kept or "") and row.exact == ("▁" not in (row.kept or ""))
+
+
+def test_pieces_are_counted_over_all_texts(docs):
+    path = queries.tokenizer("piece_bpe_32k.model")
+    model, want = SentencePieceProcessor(model_file=path), Counter()
+    for row in docs.collect():
+        want.update(model.encode(row.text or ""))
+    assert {i: n for i, n in enumerate(segmentation.piece_counts(docs, path).tolist()) if n} == want
+
+
 def test_segmentations_against_all(docs):
-    pieces = segmentation.Lattice(queries.tokenizer("piece_bpe_32k.model"))
+    path = queries.tokenizer("piece_bpe_32k.model")
+    pieces = segmentation.Lattice(segmentation.encoder(path), segmentation.piece_counts(docs, path))
 
     def every(word):
         if not word:
@@ -157,7 +177,7 @@ def test_segmentations_against_all(docs):
         return found
 
     for text in ("the cat", "a  b\nc", " x", "the the", "▁x 一ab"):
-        ids, score, others = pieces.encode([text], 4)[0]
+        _, ids, score, others = pieces.encode([text], 4)[0]
         best = list(np.frombuffer(ids, np.int32))
         got = [(score, best)]
         for s, edits in others:

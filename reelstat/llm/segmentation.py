@@ -23,10 +23,13 @@ from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from reelstat.llm.words import chunks
+
 BYTE_COST = 10.0  # on top of the rarest piece
 COLUMNS = "ids array<int>, best_ids array<int>, score double, alternatives array<struct<score: double, edits: array<struct<at: int, length: int, ids: array<int>>>>>"
 
@@ -55,12 +58,25 @@ class Encoder:
             raise ValueError("a piece of this model runs on over a space")
         joined = {c for p in self.pieces.values() if len(p) > 1 for c in p}
         alone = "".join(c for c in "\n\t\r" if c not in joined)
-        self._words = re.compile(rf"[{alone}]| *[^ {alone}]+| +" if alone else " *[^ ]+| +").findall
+        self.words = re.compile(rf"[{alone}]| *[^ {alone}]+| +" if alone else " *[^ ]+| +").findall
         self._break = len(model.encode("\n"))
 
-    def split(self, text: str) -> list[str]:
-        """The words of a text, each with the spaces before it; the model puts one space before the text."""
-        return self._words(" " + text) if text else []
+    def split(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The distinct runs of the texts, each up to the next space and with the spaces before it; the number of each run in order, and the text it stands in.
+
+        The model puts one space before every text. A run has one word, or several around line breaks and tabs.
+        """
+        split = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        parts = split.flatten().dictionary_encode()
+        codes, of = parts.indices.to_numpy().astype(np.int64), np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
+        blank = pc.index(parts.dictionary, "").as_py()  # between two spaces, or at an end of a text
+        kept = np.flatnonzero((codes != blank) | np.append(of[1:] != of[:-1], True)) if len(of) else np.empty(0, np.int64)
+        spaces = np.diff(kept, prepend=-1)
+        real = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)[of[kept]] > 0
+        kept, spaces = kept[real], spaces[real]
+        runs = pa.array(spaces * len(parts.dictionary) + codes[kept]).dictionary_encode()
+        before, code = np.divmod(runs.dictionary.to_numpy(), max(len(parts.dictionary), 1))
+        return [" " * n + part for n, part in zip(before.tolist(), parts.dictionary.to_numpy(zero_copy_only=False)[code])], runs.indices.to_numpy(), of[kept]
 
     def encode(self, words: list[str]) -> list[list[int]]:
         """The model's ids of each word."""
@@ -96,9 +112,11 @@ class Lattice:
         self.longest = max(map(len, pieces.values()))
         self.byte = {x: i for i in range(model.get_piece_size()) if model.is_byte(i) for x in [int(model.id_to_piece(i)[1:-1], 16)]}
         self.byte_score = -total - BYTE_COST
-        self.bytes_of = [pieces[i].encode() if i in pieces else b"" for i in range(model.get_piece_size())]
+        bytes_of = [pieces[i].encode() if i in pieces else b"" for i in range(model.get_piece_size())]
         for x, i in self.byte.items():
-            self.bytes_of[i] = bytes([x])
+            bytes_of[i] = bytes([x])
+        self.written, self.written_size = np.frombuffer(b"".join(bytes_of), np.uint8), np.array([*map(len, bytes_of)])
+        self.written_at = np.cumsum(self.written_size) - self.written_size
         # the starts as states of an automaton: state 0 is no start, 1 to 4 stand for a character's bytes, 5 is the empty start
         state = {"": 5} | {start: i for i, start in enumerate(self.starts, 6)}
         moves = np.array(sorted([(state[start[:-1]] << 21 | ord(start[-1]), i) for start, i in state.items() if start]))
@@ -111,7 +129,8 @@ class Lattice:
 
     def _forget(self) -> None:
         """Empties the table of words: of each its place among ``ids``, their number, their score, and what the second choice costs."""
-        self.row = _Rows()
+        self.row, self.words = _Rows(), []
+        self.searched: dict[tuple[str, int], list[tuple[float, list[int]]]] = {}
         self.ids, self.at, self.size = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
         self.score, self.cost = np.empty(0), np.empty(0)
         self.own, self.own_at, self.own_size = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)  # the model's ids
@@ -138,7 +157,12 @@ class Lattice:
         return into, best
 
     def search(self, word: str, n: int) -> list[tuple[float, list[int]]]:
-        """The n best segmentations as (score, ids), best first, by A* from the end."""
+        """The n best segmentations as (score, ids), best first, by A* from the end; kept, since the same words are often the cheapest to change."""
+        if (word, n) not in self.searched:
+            self.searched[word, n] = self._search(word, n)
+        return self.searched[word, n]
+
+    def _search(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         into, best = self.arcs(word)
         order, found = count(), []
         heap = [(-best[-1], next(order), len(word), 0.0, None)]
@@ -161,6 +185,7 @@ class Lattice:
             self._forget()
         rows = np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))
         new, self.row.new = self.row.new, []
+        self.words += new
         start, parts = 0, []
         while start < len(new):  # some words at a time, so that memory follows the longest word and not the batch
             end, chars = start, 0
@@ -237,34 +262,35 @@ class Lattice:
 
     def encode(self, texts: list[str], n: int) -> list[tuple[np.ndarray, np.ndarray, float, list[tuple[float, list[tuple[int, int, list[int]]]]]]]:
         """Of each text the model's ids, the most probable ids, their score, and the next n - 1 segmentations as edits to these."""
-        split = [self.encoder.split(text) for text in texts]
-        rows, done, found = self.rows([word for words in split for word in words]), 0, []
-        for words in split:
-            here = rows[done : done + len(words)]
-            found.append((_joined(self.own, self.own_at[here], self.own_size[here]), *self._chosen(words, here, n)))
-            done += len(words)
-        return found
-
-    def _chosen(self, words: list[str], rows: np.ndarray, n: int) -> tuple[np.ndarray, float, list[tuple[float, list[tuple[int, int, list[int]]]]]]:
-        size, cost = self.size[rows], self.cost[rows]
-        ends = np.cumsum(size)
-        ids = _joined(self.ids, self.at[rows], size)
-        score = float(self.score[rows].sum())
+        runs, which, of = self.encoder.split(pa.array(texts, pa.string()))
+        words = [*map(self.encoder.words, runs)]
+        length = np.fromiter(map(len, words), np.int64, len(words))
+        rows = _joined(self.rows([*chain.from_iterable(words)]), (np.cumsum(length) - length)[which], length[which])
+        size, own_size = self.size[rows], self.own_size[rows]
+        likely, own = _joined(self.ids, self.at[rows], size), _joined(self.own, self.own_at[rows], own_size)
+        at, own_at = np.append(0, np.cumsum(size)), np.append(0, np.cumsum(own_size))
+        ends = np.cumsum(np.bincount(of, length[which], len(texts)).astype(np.int64)).tolist()
+        return [(own[own_at[a] : own_at[b]], ids := likely[at[a] : at[b]], *self._chosen(ids, rows[a:b], at[a:b] - at[a], n)) for a, b in zip([0, *ends], ends)]
+
+    def _chosen(self, ids: np.ndarray, rows: np.ndarray, starts: np.ndarray, n: int) -> tuple[float, list[tuple[float, list[tuple[int, int, list[int]]]]]]:
+        """The score of a text's most probable ids, and the next n - 1 segmentations; its words' ids begin at ``starts``."""
+        cost, score = self.cost[rows], float(self.score[rows].sum())
         open_ = np.flatnonzero(cost < math.inf)
         if len(open_) >= n:
             open_ = open_[cost[open_] <= np.partition(cost[open_], n - 1)[n - 1]]
         cheapest = open_[np.argsort(cost[open_], kind="stable")][: n - 1]
         choices: list[tuple[float, list[tuple[int, int, list[int]]]]] = [(0.0, [])]
         for i in sorted(cheapest.tolist()):
-            at, length = int(ends[i] - size[i]), int(size[i])
+            at, length = int(starts[i]), int(self.size[rows[i]])
             chosen = ids[at : at + length].tolist()
-            own = [(float(self.score[rows[i]]), chosen), *(x for x in self.search(words[i], n) if x[1] != chosen)]
+            own = [(float(self.score[rows[i]]), chosen), *(x for x in self.search(self.words[rows[i]], n) if x[1] != chosen)]
             choices = heapq.nsmallest(n, [(cost + own[0][0] - s, [*edits, (at, length, other)] if k else edits) for cost, edits in choices for k, (s, other) in enumerate(own)], key=lambda x: x[0])
-        return ids, score, [(score - cost, edits) for cost, edits in choices[1:]]
+        return score, [(score - cost, edits) for cost, edits in choices[1:]]
 
     def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text of these ids."""
-        return b"".join([self.bytes_of[i] for i in ids])[1:].decode("utf-8", "replace")
+        ids = np.asarray(ids, np.int64)
+        return _joined(self.written, self.written_at[ids], self.written_size[ids])[1:].tobytes().decode("utf-8", "replace")
 
 
 def _joined(ids: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -291,8 +317,9 @@ def piece_counts(docs: DataFrame, model_file: str) -> np.ndarray:
         model, words = encoder(model_file), Counter()
         total = np.zeros(model.size, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                words.update(model.split(text.as_py() or ""))
+            for part in chunks(batch, 0):
+                runs, which, _ = model.split(part.column(0))
+                words.update(dict(zip(runs, np.bincount(which, minlength=len(runs)).tolist())))
                 if len(words) > Lattice.MOST:
                     total += model.counts(words)
                     words.clear()
@@ -324,8 +351,7 @@ def encoded(docs: DataFrame, model_file: str, n: int = 4) -> DataFrame:
         pieces = lattice(model_file, counts)
         kind = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
         for whole in batches:
-            for start in range(0, whole.num_rows, 200):
-                batch = whole.slice(start, 200)
+            for batch in chunks(whole, len(kept)):
                 ids, best, scores, others, exact = [], [], [], [], []
                 texts = [text or "" for text in batch.column(len(kept)).to_pylist()]
                 for text, (own, likely, score, more) in zip(texts, pieces.encode(texts, n)):
@@ -333,7 +359,7 @@ def encoded(docs: DataFrame, model_file: str, n: int = 4) -> DataFrame:
                     best.append(likely)
                     scores.append(score)
                     others.append([{"score": s, "edits": [{"at": a, "length": m, "ids": x} for a, m, x in edits]} for s, edits in more])
-                    exact.append(pieces.decode(own.tolist()) == text)
+                    exact.append(pieces.decode(own) == text)
                 lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, x)], dtype=np.int32)), pa.array(np.concatenate(x))) for x in (ids, best)]
                 yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *lists, pa.array(scores, pa.float64()), pa.array(others, kind), pa.array(exact, pa.bool_())], [*kept, "ids", "best_ids", "score", "alternatives", "exact"])
 

@@ -163,6 +163,15 @@ def test_pieces_are_counted_over_all_texts(docs):
     assert {i: n for i, n in enumerate(segmentation.piece_counts(docs, path).tolist()) if n} == want
 
 
+def test_repeated_words_are_searched_once(docs):
+    path = queries.tokenizer("piece_bpe_32k.model")
+    pieces, searched = segmentation.Lattice(segmentation.encoder(path), segmentation.piece_counts(docs, path)), []
+    arcs = pieces.arcs
+    pieces.arcs = lambda word: searched.append(word) or arcs(word)
+    found = pieces.encode(["the cat  sat\n", "sat the cat"] * 20, 4)
+    assert len(found) == 40 and searched and len(searched) == len(set(searched))
+
+
 def test_segmentations_against_all(docs):
     path = queries.tokenizer("piece_bpe_32k.model")
     pieces = segmentation.Lattice(segmentation.encoder(path), segmentation.piece_counts(docs, path))

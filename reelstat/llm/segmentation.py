@@ -121,6 +121,7 @@ class Lattice:
         state = {"": 5} | {start: i for i, start in enumerate(self.starts, 6)}
         moves = np.array(sorted([(state[start[:-1]] << 21 | ord(start[-1]), i) for start, i in state.items() if start]))
         self.moves, self.leads = np.append(moves[:, 0], 1 << 62), np.append(moves[:, 1], 0).astype(np.int32)
+        self.opening = np.searchsorted(self.moves, 5 << 21 | np.arange(0x110000)).astype(np.int32)  # by character: its move from the empty start
         found = [self.starts.get(start) or (-1, -math.inf) for start in state]
         self.piece = np.array([-1] * 5 + [i for i, _ in found], np.int32)
         self.gain = np.array([-math.inf, *(k * self.byte_score for k in range(1, 5)), *(gain for _, gain in found)])
@@ -215,35 +216,46 @@ class Lattice:
         last_node = first_node + length
         inner = np.ones(len(chars), bool)
         inner[first_node] = False
-        # reach[end, -k]: the state after the k characters before a position
+        # positions by their distance from the word's start, longer words first: those of one step lie together
+        by_length = np.argsort(-length, kind="stable")
+        rank = np.empty(len(words), np.int64)
+        rank[by_length] = np.arange(len(words))
+        going = np.searchsorted(-length[by_length], -np.arange(1, int(length.max()) + 1), "right")  # words that have a first, second ... character
+        begin = np.append(0, np.cumsum(going))
+        place = np.zeros(len(chars), np.int64)
+        place[inner] = begin[np.arange(len(chars))[inner] - np.repeat(first_node, length) - 1] + np.repeat(rank, length)
+        # reach[end, -k]: the state after the k characters before a position; gain[-k]: its score, in order of ``place``
         reach = np.zeros((len(chars), self.longest), np.int32)
+        gain = np.full((self.longest, begin[-1]), -math.inf)
         end, state, stop = np.flatnonzero(inner), 5, np.repeat(last_node, length)
         for k in range(1, self.longest + 1):
             key = np.left_shift(state, 21, dtype=np.int64) | chars[end]
-            move = np.searchsorted(self.moves, key)
+            move = np.searchsorted(self.moves, key) if k > 1 else self.opening[chars[end]]
             fits = self.moves[move] == key
             end, stop, state = end[fits], stop[fits], self.leads[move[fits]]
             reach[end, -k] = state
+            gain[-k, place[end]] = self.gain[state]
             further = end < stop
             end, stop, state = end[further] + 1, stop[further], state[further]
         raw = np.flatnonzero(inner & (self.piece[reach[:, -1]] < 0))  # characters that are no piece: their bytes
         reach[raw, -1] = 1 + (chars[raw] > 0x7F) + (chars[raw] > 0x7FF) + (chars[raw] > 0xFFFF)
 
-        first, second = np.where(inner, -math.inf, 0.0), np.full(len(chars), -math.inf)
-        came = np.zeros(len(chars), np.int64)  # the length of the last piece of the best way to a position
-        by_length = np.argsort(-length, kind="stable")
-        nodes, lengths = first_node[by_length], -length[by_length]
-        for step in range(1, int(length.max()) + 1):
-            node = nodes[: np.searchsorted(lengths, -step, "right")] + step
-            back = np.arange(min(step, self.longest), 0, -1)
-            gain, before = self.gain[reach[node, -len(back) :]], node[:, None] - back
-            one, two = first[before] + gain, second[before] + gain
-            chosen = one.argmax(1)
-            came[node] = back[chosen]
-            each = np.arange(len(node))
-            first[node] = one[each, chosen]
-            one[each, chosen] = -math.inf
-            second[node] = np.maximum(one.max(1), two.max(1))
+        gain[-1, place[raw]] = self.gain[reach[raw, -1]]
+
+        firsts, seconds = [np.zeros(len(words))], [np.full(len(words), -math.inf)]  # of the last steps
+        length_of, score, cost = np.empty(begin[-1], np.int64), np.zeros(len(words)), np.full(len(words), math.inf)  # length_of: the last piece's on the best way
+        for n, start in zip(going.tolist(), begin.tolist()):
+            back = len(firsts)
+            own = gain[-back:, start : start + n]
+            one, two = np.array([x[:n] for x in firsts]) + own, np.array([x[:n] for x in seconds]) + own
+            chosen, each = one.argmax(0), np.arange(n)
+            length_of[start : start + n] = back - chosen
+            first = one[chosen, each]
+            one[chosen, each] = -math.inf
+            second = np.maximum(one, two).max(0)
+            score[:n], cost[:n] = first, first - second  # stays with a word's last step
+            firsts, seconds = [*firsts, first][-self.longest :], [*seconds, second][-self.longest :]
+        came = np.where(inner, length_of[place], 0)
 
         on_path, node = np.zeros(len(chars), bool), last_node
         while len(node):
@@ -258,7 +270,7 @@ class Lattice:
         written = chars[path[as_bytes]].astype(np.uint32).tobytes().decode("utf-32-le").encode()
         ids[np.repeat(as_bytes, sizes)] = self.byte_ids[np.frombuffer(written, np.uint8)]
         size = np.add.reduceat(sizes, np.searchsorted(path, first_node))
-        return ids, size, first[last_node], first[last_node] - second[last_node]
+        return ids, size, score[rank], cost[rank]
 
     def encode(self, texts: list[str], n: int) -> list[tuple[np.ndarray, np.ndarray, float, list[tuple[float, list[tuple[int, int, list[int]]]]]]]:
         """Of each text the model's ids, the most probable ids, their score, and the next n - 1 segmentations as edits to these."""

@@ -19,7 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, count
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ from sentencepiece import SentencePieceProcessor
 from reelstat.llm.words import chunks
 
 BYTE_COST = 10.0  # on top of the rarest piece
+CHUNK = 1 << 20  # bytes of text encoded together: their ids and segmentations take many times as much memory
 COLUMNS = "ids array<int>, best_ids array<int>, score double, alternatives array<struct<score: double, edits: array<struct<at: int, length: int, ids: array<int>>>>>"
 
 
@@ -49,6 +50,8 @@ class _Rows(dict):
 class Encoder:
     """A model that encodes texts word by word, which gives the ids of whole texts since no piece runs on over a space."""
 
+    TOGETHER = 20_000  # words whose ids are held as lists at a time
+
     def __init__(self, model_file: str) -> None:
         self.model = model = SentencePieceProcessor(model_file=model_file)
         self.size = model.get_piece_size()
@@ -87,9 +90,12 @@ class Encoder:
 
     def counts(self, words: Counter[str]) -> np.ndarray:
         """How often the encodings of these words use each piece."""
-        ids = self.encode(list(words))
-        times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), np.fromiter(map(len, ids), np.int64, len(ids)))
-        return np.bincount(np.fromiter(chain.from_iterable(ids), np.int64, len(times)), times, self.size).astype(np.int64)
+        total, left = np.zeros(self.size, np.int64), iter(words.items())
+        while part := dict(islice(left, self.TOGETHER)):
+            ids = self.encode(list(part))
+            times = np.repeat(np.fromiter(part.values(), np.int64, len(part)), np.fromiter(map(len, ids), np.int64, len(ids)))
+            total += np.bincount(np.fromiter(chain.from_iterable(ids), np.int64, len(times)), times, self.size).astype(np.int64)
+        return total
 
 
 class Lattice:
@@ -192,15 +198,14 @@ class Lattice:
             end, chars = start, 0
             while end < len(new) and (chars < self.TOGETHER or end == start):
                 chars, end = chars + len(new[end]), end + 1
-            parts.append(self.best(new[start:end]))
+            found = self.encoder.encode(new[start:end])
+            own_size = np.fromiter(map(len, found), np.int64, len(found))
+            parts.append((*self.best(new[start:end]), np.fromiter(chain.from_iterable(found), np.int32, own_size.sum()), own_size))
             start = end
         if parts:
-            ids, size, score, cost = map(np.concatenate, zip(*parts))
-            found = self.encoder.encode(new)
-            own_size = np.fromiter(map(len, found), np.int64, len(found))
+            ids, size, score, cost, own, own_size = map(np.concatenate, zip(*parts))
             self.own_at = np.append(self.own_at, len(self.own) + np.cumsum(own_size) - own_size)
-            self.own_size = np.append(self.own_size, own_size)
-            self.own = np.append(self.own, np.fromiter(chain.from_iterable(found), np.int32, own_size.sum()))
+            self.own_size, self.own = np.append(self.own_size, own_size), np.append(self.own, own)
             self.at = np.append(self.at, len(self.ids) + np.cumsum(size) - size)
             self.ids, self.size, self.score, self.cost = np.append(self.ids, ids), np.append(self.size, size), np.append(self.score, score), np.append(self.cost, cost)
         return rows
@@ -335,6 +340,7 @@ def piece_counts(docs: DataFrame, model_file: str) -> np.ndarray:
                 if len(words) > Lattice.MOST:
                     total += model.counts(words)
                     words.clear()
+                pa.default_memory_pool().release_unused()  # the worker lives on, and its next steps need the memory
         total += model.counts(words)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["piece", "n"])
@@ -363,7 +369,7 @@ def encoded(docs: DataFrame, model_file: str, n: int = 4) -> DataFrame:
         pieces = lattice(model_file, counts)
         kind = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
         for whole in batches:
-            for batch in chunks(whole, len(kept)):
+            for batch in chunks(whole, len(kept), CHUNK):
                 ids, best, scores, others, exact = [], [], [], [], []
                 texts = [text or "" for text in batch.column(len(kept)).to_pylist()]
                 for text, (own, likely, score, more) in zip(texts, pieces.encode(texts, n)):
@@ -374,5 +380,6 @@ def encoded(docs: DataFrame, model_file: str, n: int = 4) -> DataFrame:
                     exact.append(pieces.decode(own) == text)
                 lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, x)], dtype=np.int32)), pa.array(np.concatenate(x))) for x in (ids, best)]
                 yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *lists, pa.array(scores, pa.float64()), pa.array(others, kind), pa.array(exact, pa.bool_())], [*kept, "ids", "best_ids", "score", "alternatives", "exact"])
+                pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)

@@ -12,10 +12,10 @@ import pyarrow.compute as pc
 CHUNK = 4 << 20  # bytes of text split together
 
 
-def chunks(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch whose texts in this column have about CHUNK bytes; a longer text stands alone."""
+def chunks(batch: pa.RecordBatch, column: int, size: int = CHUNK) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose texts in this column have about ``size`` bytes; a longer text stands alone."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    of = np.cumsum(sizes, dtype=np.int64) // CHUNK
+    of = np.cumsum(sizes, dtype=np.int64) // size
     starts = np.flatnonzero(np.append(True, of[1:] != of[:-1])) if len(of) else []
     for start, end in zip(starts, [*starts[1:], len(of)]):
         yield batch.slice(start, end - start)

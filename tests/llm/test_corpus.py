@@ -172,6 +172,20 @@ def test_repeated_words_are_searched_once(docs):
     assert len(found) == 40 and searched and len(searched) == len(set(searched))
 
 
+def test_few_words_are_encoded_at_a_time(monkeypatch):
+    path = queries.tokenizer("piece_bpe_32k.model")
+    words = Counter({f" w{i}x": i % 3 + 1 for i in range(50_000)})
+    model, sizes = segmentation.Encoder(path), []
+    whole = np.bincount([x for word, ids in zip(words, model.encode([*words])) for x in ids * words[word]], minlength=model.size)
+    encode = model.encode
+    monkeypatch.setattr(model, "encode", lambda part: sizes.append(len(part)) or encode(part))
+    assert (model.counts(words) == whole).all()
+    pieces = segmentation.Lattice(model, whole)
+    rows = pieces.rows([*words])
+    assert [pieces.own[pieces.own_at[r] :][: pieces.own_size[r]].tolist() for r in rows[::997]] == encode([*words][::997])
+    assert max(sizes) <= 20_000 and sum(sizes) == 2 * len(words)
+
+
 def test_segmentations_against_all(docs):
     path = queries.tokenizer("piece_bpe_32k.model")
     pieces = segmentation.Lattice(segmentation.encoder(path), segmentation.piece_counts(docs, path))

@@ -99,7 +99,7 @@ class Encoder:
 
 
 class Lattice:
-    """The pieces of a model, and the searches over words; keeps the words met, up to ``MOST`` of them.
+    """The pieces of a model, and the searches over words; keeps the words met, up to ``MOST`` of them, then those met most often.
 
     counts: how often each piece is used, by id, for its probability.
     """
@@ -127,21 +127,33 @@ class Lattice:
         state = {"": 5} | {start: i for i, start in enumerate(self.starts, 6)}
         moves = np.array(sorted([(state[start[:-1]] << 21 | ord(start[-1]), i) for start, i in state.items() if start]))
         self.moves, self.leads = np.append(moves[:, 0], 1 << 62), np.append(moves[:, 1], 0).astype(np.int32)
-        self.opening = np.searchsorted(self.moves, 5 << 21 | np.arange(0x110000)).astype(np.int32)  # by character: its move from the empty start
+        self.near = np.zeros((len(state) + 5, 128), np.int32)  # the same moves by state and ASCII character
+        ascii_ = np.flatnonzero(moves[:, 0] & 0x1FFFFF < 128)
+        self.near[moves[ascii_, 0] >> 21, moves[ascii_, 0] & 127] = moves[ascii_, 1]
         found = [self.starts.get(start) or (-1, -math.inf) for start in state]
         self.piece = np.array([-1] * 5 + [i for i, _ in found], np.int32)
         self.gain = np.array([-math.inf, *(k * self.byte_score for k in range(1, 5)), *(gain for _, gain in found)])
         self.byte_ids = np.array([self.byte[x] for x in range(256)], np.int32)
-        self._forget()
-
-    def _forget(self) -> None:
-        """Empties the table of words: of each its place among ``ids``, their number, their score, and what the second choice costs."""
+        # the table of words: of each its place among ``ids``, their number, their score, what the second choice costs, and how often it was met
         self.row, self.words = _Rows(), []
         self.searched: dict[tuple[str, int], list[tuple[float, list[int]]]] = {}
         self.ids, self.at, self.size = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
-        self.score, self.cost = np.empty(0), np.empty(0)
+        self.score, self.cost, self.used = np.empty(0), np.empty(0), np.empty(0, np.int64)
         self.own, self.own_at, self.own_size = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)  # the model's ids
 
+    def _forget(self) -> None:
+        """Makes room among the words, but keeps those that come again and again, up to half of ``MOST``."""
+        kept = np.flatnonzero(self.used > 1)
+        if len(kept) > self.MOST // 2:
+            kept = np.sort(kept[np.argpartition(-self.used[kept], self.MOST // 2)[: self.MOST // 2]])
+        self.words, self.row = [self.words[i] for i in kept.tolist()], _Rows()
+        self.row.update(zip(self.words, range(len(kept))))
+        self.searched = {key: found for key, found in self.searched.items() if key[0] in self.row}
+        self.ids, self.own = _joined(self.ids, self.at[kept], self.size[kept]), _joined(self.own, self.own_at[kept], self.own_size[kept])
+        self.size, self.own_size, self.score, self.cost = self.size[kept], self.own_size[kept], self.score[kept], self.cost[kept]
+        self.at, self.own_at = np.cumsum(self.size) - self.size, np.cumsum(self.own_size) - self.own_size
+        self.used = self.used[kept] // 2  # words that do not come again go next time
+
     def arcs(self, word: str) -> tuple[list[list[tuple[int, tuple[int, ...], float]]], list[float]]:
         """By end position: arcs (start, ids, score); and the best score up to every position."""
         into: list[list[tuple[int, tuple[int, ...], float]]] = [[] for _ in range(len(word) + 1)]
@@ -208,8 +220,19 @@ class Lattice:
             self.own_size, self.own = np.append(self.own_size, own_size), np.append(self.own, own)
             self.at = np.append(self.at, len(self.ids) + np.cumsum(size) - size)
             self.ids, self.size, self.score, self.cost = np.append(self.ids, ids), np.append(self.size, size), np.append(self.score, score), np.append(self.cost, cost)
+        self.used = np.bincount(rows, minlength=len(self.words)) + np.append(self.used, np.zeros(len(new), np.int64))
         return rows
 
+    def _moved(self, state: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """The states after one more character each; 0 where no piece starts so."""
+        moved = self.near[state, chars & 127]
+        far = np.flatnonzero(chars > 127)
+        if len(far):
+            key = np.left_shift(state[far], 21, dtype=np.int64) | chars[far]
+            place = np.searchsorted(self.moves, key)
+            moved[far] = np.where(self.moves[place] == key, self.leads[place], 0)
+        return moved
+
     def best(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The words' best ids one after another; per word their number, their score, and what the second choice costs.
 
@@ -232,16 +255,18 @@ class Lattice:
         # reach[end, -k]: the state after the k characters before a position; gain[-k]: its score, in order of ``place``
         reach = np.zeros((len(chars), self.longest), np.int32)
         gain = np.full((self.longest, begin[-1]), -math.inf)
-        end, state, stop = np.flatnonzero(inner), 5, np.repeat(last_node, length)
+        end, stop = np.flatnonzero(inner), np.repeat(last_node, length)
+        state = np.full(len(end), 5, np.int32)
         for k in range(1, self.longest + 1):
-            key = np.left_shift(state, 21, dtype=np.int64) | chars[end]
-            move = np.searchsorted(self.moves, key) if k > 1 else self.opening[chars[end]]
-            fits = self.moves[move] == key
-            end, stop, state = end[fits], stop[fits], self.leads[move[fits]]
+            state = self._moved(state, chars[end])
+            fits = np.flatnonzero(state)
+            end, stop, state = end[fits], stop[fits], state[fits]
             reach[end, -k] = state
             gain[-k, place[end]] = self.gain[state]
             further = end < stop
             end, stop, state = end[further] + 1, stop[further], state[further]
+            if not len(end):
+                break
         raw = np.flatnonzero(inner & (self.piece[reach[:, -1]] < 0))  # characters that are no piece: their bytes
         reach[raw, -1] = 1 + (chars[raw] > 0x7F) + (chars[raw] > 0x7FF) + (chars[raw] > 0xFFFF)
 

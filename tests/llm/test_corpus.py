@@ -172,6 +172,20 @@ def test_repeated_words_are_searched_once(docs):
     assert len(found) == 40 and searched and len(searched) == len(set(searched))
 
 
+def test_frequent_words_stay_when_the_table_is_full(docs, monkeypatch):
+    path = queries.tokenizer("piece_bpe_32k.model")
+    counts, searched = segmentation.piece_counts(docs, path), []
+    whole, small = (segmentation.Lattice(segmentation.encoder(path), counts) for _ in range(2))
+    monkeypatch.setattr(small, "MOST", 50)
+    best = small.best
+    monkeypatch.setattr(small, "best", lambda words: searched.extend(words) or best(words))
+    for i in range(20):
+        texts = [f"the cat sat on the mat {i}{j}x" for j in range(10)]
+        for one, other in zip(whole.encode(texts, 4), small.encode(texts, 4), strict=True):
+            assert one[0].tolist() == other[0].tolist() and one[1].tolist() == other[1].tolist() and one[2:] == other[2:]
+    assert len(small.words) <= 70 and len(searched) == len(set(searched)) == len(whole.words)
+
+
 def test_few_words_are_encoded_at_a_time(monkeypatch):
     path = queries.tokenizer("piece_bpe_32k.model")
     words = Counter({f" w{i}x": i % 3 + 1 for i in range(50_000)})

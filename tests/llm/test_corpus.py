@@ -301,6 +301,29 @@ def test_language_model_equals_a_plain_one(spark, docs, order):
         assert r.base_score == pytest.approx(sum(math.log10((words[w] + 1) / (words.total() + len(words) + 1)) for _, w in tokens))
 
 
+def test_language_model_in_parts_takes_little_disk(spark, sf001, monkeypatch):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    whole = {r.doc_id: r for r in language_model.scored(spark, docs, language_model.trained(spark, docs.select("text"))).collect()}
+    monkeypatch.setattr(language_model, "RANGE", 1 << 16)
+    files = language_model.trained(spark, docs.select("text"))
+    parts = {r.doc_id: r for r in language_model.scored(spark, docs, files).collect()}
+    assert files.first()["ranges"] % language_model.PARTS == 0 and parts.keys() == whole.keys()
+    for doc_id, row in parts.items():
+        assert row.score == pytest.approx(whole[doc_id].score, rel=1e-12) and row[:5] == whole[doc_id][:5]
+    counted = files.where("kind != 'words'").collect()
+    # single words included, an n-gram and its context take less than two full hashes
+    assert sum(os.path.getsize(r.file.removeprefix("file:")) for r in counted) < 16 * sum(r.once[4] for r in counted)
+
+
+def test_hashes_are_found_in_five_bytes():
+    rng = np.random.default_rng(5)
+    known = np.unique(np.append(rng.integers(0, 1 << 64, 5000, np.uint64), np.arange(7, dtype=np.uint64) << np.uint64(40)))
+    keys, other = language_model._keys(known), rng.integers(0, 1 << 64, 5000, np.uint64)
+    place, hit = language_model._found(keys, np.append(known[::-1], other))
+    assert hit.tolist() == list(range(len(known))) and place.tolist() == list(range(len(known)))[::-1]
+    assert not len(language_model._found(language_model._keys(known[:0]), other)[0])
+
+
 def test_language_model_without_texts(spark, docs, none):
     scores = language_model.scored(spark, docs, language_model.trained(spark, none.select("text"))).collect()
     assert len(scores) == docs.count() and {r.score for r in scores} == {0.0}
